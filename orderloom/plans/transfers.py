@@ -1,0 +1,47 @@
+"""Jobs that move data between the warehouse and other systems: an HTTP export, a snapshot, a database.
+
+Credentials are taken from the session's settings, so that they appear neither in code nor on a command line.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.jobs import database as database_jobs
+from orderloom.jobs import ingest
+from orderloom.sources.database import Database
+from orderloom.sources.endpoint import PAGE_SIZE, HttpTransport, fetch_pages
+from orderloom.sources.warehouse import Warehouse
+
+HEADER_SETTINGS = "spark.orderloom.secret.header."
+JDBC_SETTINGS = "spark.orderloom.secret.jdbc."
+
+
+def ingest_endpoint(
+    spark: SparkSession, url: str, output_dir: str, *, source_id: int = 0, page_size: int = PAGE_SIZE, readers: int = 8
+) -> DataFrame:
+    """Fetch a range-paged HTTP export with several readers and land it as the raw orders of `source_id`."""
+    transport = HttpTransport(url, _settings_under(spark, HEADER_SETTINGS))
+    with Warehouse(spark, output_dir).release() as release:
+        ingest.ingest(release, fetch_pages(spark, transport, source_id, page_size, readers))
+    return release.read("fetch_outcomes")
+
+
+def restore_snapshot(spark: SparkSession, snapshot: str, output_dir: str) -> None:
+    """Replace the raw orders with a snapshot: a folder of JSON lines, or one file that is a JSON array."""
+    with Warehouse(spark, output_dir).release() as release:
+        ingest.restore_snapshot(release, snapshot)
+
+
+def publish_to_database(spark: SparkSession, jdbc_url: str, split_by: str, *, connections: int = 8) -> dict[str, int]:
+    """Read the raw orders and rates from a database, and replace its clean, rate and total tables."""
+    database = Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
+    return database_jobs.rebuild_in_database(database, split_by)
+
+
+def export_to_database(spark: SparkSession, warehouse_dir: str, jdbc_url: str, *, connections: int = 8) -> dict[str, int]:
+    """Replace a database's clean, rate and total tables with those of a warehouse."""
+    database = Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
+    return database_jobs.export_tables(Warehouse(spark, warehouse_dir), database)
+
+
+def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

@@ -1,0 +1,67 @@
+"""Stored sums that are kept current by adding what enters and subtracting what it displaces."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.money import to_cents
+from orderloom.operators.cleaning import is_valid, typed_lines, with_line_total, with_typed_values
+from orderloom.operators.feed import ARRIVAL_ORDER, keyed_rows, latest_versions
+from orderloom.operators.joins import prefilter
+from orderloom.schemas import LINE_KEY
+from orderloom.sources.scratch import materialize
+from orderloom.sources.warehouse import Release, parts_of
+
+
+def latest_typed_versions(feed: DataFrame) -> DataFrame:
+    """Each line's latest version among the feed rows, typed, with `line_total` and whether it is `valid`."""
+    judged = with_typed_values(latest_versions(keyed_rows(feed))).withColumn("valid", is_valid())
+    return with_line_total(typed_lines(judged, *ARRIVAL_ORDER, "valid"))
+
+
+def contribution_changes(release: Release, table: str, latest: DataFrame, contribution: Column) -> DataFrame:
+    """What `latest` changes: the fields of each new `contribution` with `sign` 1, and of each displaced one with -1.
+
+    `contribution` is a struct, or null for a version that counts for nothing. `table` remembers every version that
+    took effect and is only appended to. A version older than the one in force changes nothing.
+    """
+    versions = latest.select(*LINE_KEY, *ARRIVAL_ORDER, contribution.alias("contribution"))
+    part_by = release.bucket(LINE_KEY)
+    if release.has(table):
+        versions = materialize(versions)
+        history = prefilter(release.read(table, parts_of(versions, part_by)), versions.select(*LINE_KEY))
+        in_force = latest_versions(history).select(
+            *LINE_KEY, F.struct(*ARRIVAL_ORDER).alias("since"), F.col("contribution").alias("displaced")
+        )
+        is_newer = F.col("since").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("since"))
+        effective = materialize(versions.join(in_force, list(LINE_KEY), "left").where(is_newer))
+        release.append(table, effective.select(*versions.columns), part_by)
+        signed = effective.selectExpr("stack(2, contribution, 1, displaced, -1) AS (contribution, sign)")
+    else:
+        signed = release.append(table, versions, part_by).selectExpr("contribution", "1 AS sign")
+    return signed.where("contribution IS NOT NULL").select("contribution.*", "sign")
+
+
+def add_to_tallies(
+    release: Release, table: str, changes: DataFrame, keys: Sequence[str], part_by: Column, total: str | None = None
+) -> None:
+    """Add lines, given as `keys`, `sign` and a nullable `amount`, to a table of sums. A key without lines is removed.
+
+    The stored `amount` is an exact decimal, so taking a line back leaves no residue. `total` names a column for its
+    published value, which is rounded, and null while no line has an amount.
+    """
+    tallies = changes.groupBy(*keys).agg(
+        F.expr("sum(sign) AS lines"),
+        F.expr("sum(if(amount IS NULL, 0, sign)) AS lines_with_amount"),
+        F.expr("sum(if(sign < 0, -amount, amount))").cast("decimal(38,16)").alias("amount"),
+    )
+    parts = set()
+    if release.has(table):
+        tallies = materialize(tallies)
+        parts = parts_of(tallies, part_by)
+        both = tallies.unionByName(release.read(table, parts).select(*tallies.columns))
+        tallies = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in tallies.columns[len(keys) :]))
+    if total:
+        tallies = tallies.withColumn(total, F.when(F.col("lines_with_amount") > 0, to_cents("amount")))
+    release.replace_parts(table, tallies.where("lines > 0"), part_by, parts)
