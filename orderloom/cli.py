@@ -19,6 +19,7 @@ from orderloom.plans import (
     estimates,
     feed,
     ingest,
+    operations,
     profiling,
     rates,
     refresh,
@@ -26,7 +27,6 @@ from orderloom.plans import (
     revenue,
     streams,
     totals,
-    transfers,
 )
 from orderloom.session import build_session
 from orderloom.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ _MODULES = (
     revenue,
     streams,
     estimates,
-    transfers,
+    operations,
 )
 
 PLANS: dict[str, Callable] = {

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import month_start
-from orderloom.jobs.totals import CUSTOMER_TABLE
+from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE
 from orderloom.jobs.updates import append_new
-from orderloom.operators import changes, feed as versions
+from orderloom.operators import changes
+from orderloom.operators import feed as versions
 from orderloom.operators.conversion import convert_to_eur
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.revenue import daily_revenue
@@ -15,13 +16,6 @@ from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release, parts_of
 
-DAILY_TABLE = "daily_revenue"
-
-
-def build_daily_revenue(release: Release, clean: DataFrame, rates: DataFrame) -> None:
-    """Replace the table of revenue per day and country. It is stored by month, so a month can be restated alone."""
-    release.replace(DAILY_TABLE, daily_revenue(convert_to_eur(clean, rates)), month_start("day"))
-
 
 def apply_feed(release: Release, feed: DataFrame) -> None:
     """Merge the feed into `orders_clean`, and set its rows without a key aside in `keyless_feed_rows`.

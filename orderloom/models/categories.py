@@ -57,4 +57,6 @@ def _labelled_skus(clean: DataFrame) -> DataFrame:
         leading_category().category.alias("label"),
         F.expr("min_by(name, struct(-lines, name)) FILTER (WHERE name <> '') AS name"),
     )
-    return skus.selectExpr("sku", "label", r"regexp_extract_all(lower(coalesce(name, '')), r'[\p{L}\p{M}]+', 0) AS words")
+    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # Having no word counts as a word, so that the vocabulary is never empty.
+    return skus.select("sku", "label", F.when(F.array_size(words) > 0, words).otherwise(F.lit([""])).alias("words"))

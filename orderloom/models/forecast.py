@@ -15,8 +15,6 @@ from orderloom.sources.scratch import materialize
 
 # A day counts for at most this many times its country's median day, so that one mistyped price cannot set the level.
 _MAX_DAY_TO_MEDIAN = 4
-# Lines credited to every weekday in advance. They keep the factors near 1 while there is little history.
-_PRIOR_LINES = 50
 
 
 def forecast_revenue(converted: DataFrame, start: date, days: int = 28, level_weeks: int = 12) -> DataFrame:
@@ -51,7 +49,6 @@ def _levels(history: DataFrame, span_days: int) -> DataFrame:
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """One row: an array, Monday first, of each weekday's lines relative to the mean weekday."""
-    mean_day = f"(sum(lines) / 7 + {_PRIOR_LINES})"
-    factors = (f"(sum(if(weekday(day) = {weekday}, lines, 0)) + {_PRIOR_LINES}) / {mean_day}" for weekday in range(7))
+    """One row: an array, Monday first, of each weekday's lines relative to the mean, with add-one smoothing."""
+    factors = (f"(sum(if(weekday(day) = {weekday}, lines, 0)) + 1) / (sum(lines) / 7 + 1)" for weekday in range(7))
     return history.selectExpr(f"array({', '.join(factors)})")

@@ -27,7 +27,8 @@ def segment_customers(converted: DataFrame, today: date, segments: int = 5, seed
     }
     measured = spend_lines(converted).groupBy("customer_id").agg(*(value.alias(name) for name, value in measures.items()))
     customers = materialize(measured.where("total_spend_eur IS NOT NULL"))
-    if customers.isEmpty():
+    # k-means needs at least two different points.
+    if not customers.select(F.greatest(*(F.min(name) < F.max(name) for name in measures))).first()[0]:
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("point", array_to_vector(F.array(*(F.log1p(name) for name in measures))))

@@ -27,15 +27,14 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 3, tile_width: int = 64)
     A basket counts as wide above `tile_width` skus. That only divides the work; the result is the same for any width.
     """
     items = materialize(completed_lines(lines).where(present(*LINE_KEY)).select(*LINE_KEY).distinct())
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("width"))
-    wide_baskets = materialize(sizes.where(F.col("width") > tile_width))
-    sized_items = lookup_join(items, wide_baskets, ["order_id"])
+    sized_items = lookup_join(items, _wide_baskets(items, tile_width), ["order_id"])
     skus = materialize(_frequent_skus(items, sized_items, min_orders))
 
     pairable = lookup_join(sized_items, skus, ["sku"], "inner").where(
         "held_back IS NULL OR NOT array_contains(held_back.order_id, order_id)"
     )
-    met = _count_in_tiles(pairable, tile_width)
+    still_wide = _wide_baskets(pairable.where("width IS NOT NULL"), tile_width)
+    met = _count_in_tiles(lookup_join(pairable.select(*LINE_KEY), still_wide, ["order_id"]), tile_width)
     for sku, side in zip(_PAIR, "ab"):
         met = lookup_join(met, skus.toDF(sku, f"orders_{side}", f"held_back_{side}"), [sku], "inner")
     # Without a wide basket on both sides, the count is final already.
@@ -44,11 +43,15 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 3, tile_width: int = 64)
     counts = candidates.join(_count_held_back(candidates, sized_items), list(_PAIR), "left").selectExpr(
         *_PAIR, "met + coalesce(found, 0) AS pair_orders", "orders_a", "orders_b"
     )
-    baskets = sizes.selectExpr("double(count(*))").scalar()
+    baskets = items.selectExpr("double(count(DISTINCT order_id))").scalar()
     lift = F.col("pair_orders") * baskets / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counts.where(F.col("pair_orders") >= min_orders).withColumn("lift", lift)
 
 
+def _wide_baskets(items: DataFrame, tile_width: int) -> DataFrame:
+    return materialize(items.groupBy("order_id").agg(F.count("*").alias("width")).where(F.col("width") > tile_width))
+
+
 def _frequent_skus(items: DataFrame, sized_items: DataFrame, min_orders: int) -> DataFrame:
     """Each sku of enough `orders` with the wide baskets it is `held_back` from, narrowest first; null if none."""
     orders = items.groupBy("sku").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)

@@ -9,6 +9,7 @@ from orderloom.defaults import BASE_CURRENCY, REVENUE_CATEGORIES, REVENUE_THRESH
 from orderloom.functions.money import eur_total
 from orderloom.operators.conversion import amount_in_eur, with_eur_amount, with_rate
 from orderloom.operators.totals import judged_revenue, revenue_lines, spend_lines
+from orderloom.sources.scratch import materialize
 
 
 def spend_revaluation(clean: DataFrame, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def revenue_by_payload(
     not grow with the orders, are converted once per payload.
     """
     payload = ("payload_id", "fetched_at")
-    positions = (
+    positions = materialize(
         revenue_lines(clean, categories)
         .groupBy("country", "currency", "fx_reference_date")
         .agg(F.sum("line_total").cast("decimal(24,4)").alias("line_total"))
@@ -42,8 +43,7 @@ def revenue_by_payload(
     foreign = with_rate(positions.where(f"currency <> '{BASE_CURRENCY}'"), quotes, by=payload)
     converted = foreign.where("payload_id IS NOT NULL").select(*payload, "country", amount_in_eur().alias("amount_eur"))
 
-    # Every country has a EUR position, be it null, and every payload values EUR at par. Joining the two gives each
-    # country its row under each payload, also where nothing converts.
+    # A country's EUR sum, be it null, holds under every payload. That gives it a row even where nothing converts.
     in_base = positions.groupBy("country").agg(
         F.expr(f"sum(line_total) FILTER (WHERE currency = '{BASE_CURRENCY}')").cast("decimal(24,4)").alias("amount_eur")
     )

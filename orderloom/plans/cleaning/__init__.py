@@ -12,7 +12,7 @@ from orderloom.sources.warehouse import Warehouse
 def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False) -> DataFrame:
     """Publish the typed, distinct, valid order lines. With `strict`, a value that cannot be typed stops the build."""
     with Warehouse(spark, output_dir).release() as release:
-        return build_clean_table(release, read_table(spark, input_dir, "orders_raw"), strict)
+        return build_clean_table(release, read_table(spark, input_dir, "orders_raw", spread=True), strict)
 
 
 def rejected_order_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def rejected_order_lines(spark: SparkSession, input_dir: str, output_dir: str |
 def strict_batch_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed batch by batch, refusing a whole batch for one value that cannot be typed; return the verdicts."""
     with Warehouse(spark, output_dir).release() as release:
-        load_batches_strictly(release, read_table(spark, input_dir, "order_feed"))
+        load_batches_strictly(release, read_table(spark, input_dir, "order_feed", spread=True))
     return release.read("batch_verdicts")
 
 
@@ -40,4 +40,4 @@ def clean_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cleaning_rule_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each combination of failed cleaning rules, to explain why the counts per rule exceed the rows dropped."""
-    return cleaning.rule_overlap(read_table(spark, input_dir, "orders_raw"))
+    return cleaning.rule_overlap(read_table(spark, input_dir, "orders_raw", spread=True))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs.feed import DAILY_TABLE, apply_feed, build_daily_revenue
-from orderloom.jobs.totals import CUSTOMER_TABLE, build_customer_spend
+from orderloom.jobs.feed import apply_feed
+from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE, build_customer_spend, build_daily_revenue
 from orderloom.operators.feed import line_history
 from orderloom.plans.inputs import warehouse_with
 from orderloom.sources.tables import read_table

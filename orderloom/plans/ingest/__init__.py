@@ -14,13 +14,13 @@ from orderloom.sources.warehouse import Warehouse
 def ingest_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each source's newest complete export as text; an empty or failed fetch leaves its earlier rows."""
     with Warehouse(spark, output_dir).release() as release:
-        ingest.ingest(release, read_table(spark, input_dir, "order_pages"))
+        ingest.ingest(release, read_table(spark, input_dir, "order_pages", spread=True))
     return release.read("orders_raw")
 
 
 def fetch_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every fetch whether it loaded, was empty or failed, and whether a short page left pages unread."""
-    return pages.fetch_outcomes(pages.walk_pages(pages.summarise_pages(read_table(spark, input_dir, "order_pages"))))
+    return pages.fetch_outcomes(pages.walk_pages(pages.summarise_pages(read_table(spark, input_dir, "order_pages", spread=True))))
 
 
 def snapshot_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,9 +33,9 @@ def snapshot_replay(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def snapshot_diff(spark: SparkSession, input_dir: str, *, min_ratio: float = 0.5) -> DataFrame:
     """Compare each loaded export with its source's previous one, to see what changed and catch a truncated load."""
-    return exports.snapshot_changes(read_table(spark, input_dir, "order_pages"), min_ratio)
+    return exports.snapshot_changes(read_table(spark, input_dir, "order_pages", spread=True), min_ratio)
 
 
 def page_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the keys and JSON types that the exports really carry, declared or not."""
-    return exports.key_census(read_table(spark, input_dir, "order_pages"))
+    return exports.key_census(read_table(spark, input_dir, "order_pages", spread=True))

@@ -15,7 +15,7 @@ def read_clean(spark: SparkSession, input_dir: str, stored: bool = False) -> Dat
     """The clean table if the folder has one, else its raw orders cleaned; `stored` if they will be read repeatedly."""
     if has_table(spark, input_dir, "orders_clean"):
         return read_table(spark, input_dir, "orders_clean")
-    clean = clean_lines(read_table(spark, input_dir, "orders_raw"))
+    clean = clean_lines(read_table(spark, input_dir, "orders_raw", spread=True))
     return materialize(clean) if stored else clean
 
 
@@ -32,7 +32,7 @@ def warehouse_with(spark: SparkSession, input_dir: str, output_dir: str | None,
         if has_table(spark, input_dir, table):
             release.replace(table, read_table(spark, input_dir, table))
         elif table == "orders_clean":
-            build_clean_table(release, read_table(spark, input_dir, "orders_raw"))
+            build_clean_table(release, read_table(spark, input_dir, "orders_raw", spread=True))
 
     published = warehouse.latest()
     if missing := [table for table in tables if not published.has(table)]:

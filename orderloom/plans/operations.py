@@ -1,4 +1,4 @@
-"""Jobs that move data between the warehouse and other systems: an HTTP export, a snapshot, a database.
+"""Moving data between a warehouse and other systems, and keeping the warehouse in shape.
 
 Credentials are taken from the session's settings, so that they appear neither in code nor on a command line.
 """
@@ -43,5 +43,16 @@ def export_to_database(spark: SparkSession, warehouse_dir: str, jdbc_url: str, *
     return database_jobs.export_tables(Warehouse(spark, warehouse_dir), database)
 
 
+def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
+    """Rewrite a table that many appends have scattered over small files. Run it while no other job writes."""
+    with Warehouse(spark, warehouse_dir).release() as release:
+        release.compact(table)
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str) -> str:
+    """List the table folders that the latest release no longer uses, for a retention policy to remove."""
+    return "\n".join(Warehouse(spark, warehouse_dir).latest().unused_folders())
+
+
 def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

@@ -47,7 +47,7 @@ def rebuild_from_sources(
 ) -> DataFrame:
     """Run ingest, clean, rates and totals, or one `stage` of these, resuming a stopped run; return the totals stacked."""
     warehouse = Warehouse(spark, output_dir)
-    rebuild(warehouse, read_table(spark, input_dir, "order_pages"), read_table(spark, input_dir, "rate_payloads"), stage)
+    rebuild(warehouse, read_table(spark, input_dir, "order_pages", spread=True), read_table(spark, input_dir, "rate_payloads"), stage)
     tables = warehouse.latest()
     return stacked_totals(tables) if tables.has(COUNTRY_TABLE) else empty_table(spark, STACKED_TOTALS)
 

@@ -31,6 +31,7 @@ PAGE_SIZE = 1000
 Transport = Callable[[int, int], tuple[int, str]]
 
 _RANGE_NOT_SATISFIABLE = 416
+_IMPOSSIBLY_MANY_ROWS = 2**48
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def fetch_pages(
     result is used. Raises `PageError` if a page fails or has another length than its position calls for, as when the
     server caps the page size or the export changes meanwhile.
     """
-    full_pages = count_present(lambda page_no: _has_row(transport, (page_no + 1) * page_size - 1))
+    full_pages, rest = divmod(count_present(lambda row: _has_row(transport, row)), page_size)
     tasks = min(readers or spark.sparkContext.defaultParallelism, full_pages + 1)
 
     def request_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +83,8 @@ def fetch_pages(
             "body",
         )
     )
-    fits = f"if(page_no < {full_pages}, objects = page_size, objects < page_size)"
-    for page in summarise_pages(pages).where(f"{fits} IS NOT TRUE").orderBy("page_no").take(1):
+    misfits = summarise_pages(pages).where(f"objects IS DISTINCT FROM if(page_no < {full_pages}, page_size, {rest})")
+    if page := misfits.orderBy("page_no").first():
         problem = "could not be read" if page.objects is None else f"holds {page.objects} rows, which does not fit"
         raise PageError(f"page {page.page_no} of pages 0 to {full_pages} {problem}")
     return pages
@@ -116,4 +117,6 @@ def _has_row(transport: Transport, row: int) -> bool:
         rows = None
     if not isinstance(rows, list) or len(rows) > 1:
         raise PageError(f"the request for row {row} gave status {status} and no array of at most one row")
+    if rows and row >= _IMPOSSIBLY_MANY_ROWS:
+        raise PageError("the endpoint ignores the range that it is asked for")
     return bool(rows)

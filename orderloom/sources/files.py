@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
@@ -39,9 +44,15 @@ class Files:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new name, which is removed when the application ends."""
+    def make_temporary_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder with a new name. It is removed when the application ends, or by the function returned."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+        made = self._path(folder)
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+
+        def remove() -> None:
+            self._system.delete(made, True)
+            self._system.cancelDeleteOnExit(made)
+
+        return folder, remove

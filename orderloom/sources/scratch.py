@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +12,31 @@ from orderloom.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It is removed when the application ends."""
+    """A new, empty folder that all executors can reach. It lasts for the application, or for the `scratch_scope`."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise PipelineError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return Files(spark, root).make_temporary_folder(root, "orderloom")
+    folder, remove = Files(spark, root).make_temporary_folder(root, "orderloom")
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a long-running job does not pile them up."""
+    with ExitStack() as removals:
+        token = _scope.set(removals)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -7,16 +7,32 @@ from orderloom.schemas import TABLES
 from orderloom.sources.files import Files
 from orderloom.sources.warehouse import Snapshot
 
+# Spark does not split input into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Less compressed input than this is not worth a task of its own.
+_SMALLEST_TASK_BYTES = 128 * 1024
+
 
 def has_table(spark: SparkSession, location: str, table: str) -> bool:
     return Files(spark, location).exists(_path(location, table)) or Snapshot(spark, location).has(table)
 
 
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A table with exactly its declared columns. A published table takes precedence over plain files."""
-    published = Snapshot(spark, location)
-    paths = published.folders(table) if published.has(table) else [_path(location, table)]
-    return spark.read.schema(TABLES[table]).parquet(*paths)
+def read_table(spark: SparkSession, location: str, table: str, spread: bool = False) -> DataFrame:
+    """A table with exactly its declared columns. A published table takes precedence over plain files.
+
+    Pass `spread` ahead of costly work per row: files too small to give every core a split are then dealt out row by
+    row. Larger inputs are never shuffled for this.
+    """
+    reader, published = spark.read.schema(TABLES[table]), Snapshot(spark, location)
+    if published.has(table):
+        return reader.parquet(*published.folders(table))
+    rows = reader.parquet(_path(location, table))
+    if spread:
+        size, cores = Files(spark, location).size(_path(location, table)), spark.sparkContext.defaultParallelism
+        splits, tasks = max(size // _SMALLEST_SPLIT_BYTES, 1), min(size // _SMALLEST_TASK_BYTES, cores)
+        if tasks > 2 * splits:
+            return rows.repartition(tasks, "_metadata.row_index")
+    return rows
 
 
 def stream_table(spark: SparkSession, location: str, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -12,19 +12,18 @@ readers of an earlier release are not disturbed and a stopped job leaves only un
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentRelease, MissingTable
 from orderloom.functions.keys import bucket
 from orderloom.search import count_present
-from orderloom.session import run_together
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import scratch_folder
 
@@ -64,6 +63,12 @@ class Snapshot:
         """A table, or some of its parts."""
         return self._read_folders(table, self.folders(table, parts))
 
+    def unused_folders(self) -> list[str]:
+        """Folders of the tables that this release does not use: superseded, or left by a stopped or running job."""
+        used = {name.partition(f"/{_PART}=")[0] for table in self._tables.values() for name in table["folders"]}
+        present = (f"{table}/{name}" for table in self._tables for name in self._files.names_in(f"{self._root}/{table}"))
+        return [f"{self._root}/{folder}" for folder in present if folder not in used]
+
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"])).parquet(*folders)
 
@@ -78,10 +83,6 @@ class Release(Snapshot):
         """Replace a whole table and return it as stored."""
         return self._stage(table, rows, part_by, kept=[])
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables, writing them side by side."""
-        run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
-
     def replace_parts(self, table: str, rows: DataFrame, part_by: Column, parts: Collection[str]) -> None:
         """Replace the named parts of a table; one for which `rows` holds nothing disappears."""
         self._stage(table, rows, part_by, kept=[name for name in self._stored(table) if _part_of(name) not in parts])
@@ -90,6 +91,12 @@ class Release(Snapshot):
         """Add rows to a table, creating it if absent, and return the added rows as stored."""
         return self._stage(table, rows, part_by, kept=self._stored(table))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have scattered over small folders. Its rows keep their parts."""
+        if folders := self.folders(table):
+            part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
+            self.replace(table, self.read(table), part if _part_of(folders[0]) else None)
+
     def new_folder(self, kind: str) -> str:
         """An unused path in the warehouse for files that are not a table."""
         return f"{self._root}/{kind}/{uuid4().hex}"

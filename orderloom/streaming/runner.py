@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.errors import PipelineError
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.tables import empty_table
 from orderloom.sources.warehouse import Release, Warehouse
 
@@ -55,7 +56,7 @@ class StreamJob:
             return
         batch.persist()
         try:
-            with warehouse.release() as release:
+            with scratch_scope(), warehouse.release() as release:
                 self.apply_batch(release, batch)
                 release.notes[self._marker] = number
         finally:

@@ -2,9 +2,12 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +82,14 @@ def payload(payload_id: int, body, fetched_at: datetime | None = None, status=20
     }
 
 
+def corrupted(random: Random, text: str, alphabet: str) -> str:
+    """The text with one or two characters inserted, replaced or left out."""
+    for _ in range(random.randint(1, 2)):
+        place = random.randrange(len(text) + 1)
+        text = text[:place] + random.choice(["", *random.sample(alphabet, 3)]) + text[place + random.choice([0, 1, 1]) :]
+    return text
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     columns = (column.split(" ") for column in TABLES[table].split(", "))
     return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns}))
@@ -92,7 +103,10 @@ def add_file(folder, table: str, rows: list[dict]) -> None:
     """Deliver one more file of an input table."""
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), directory / f"{len(list(directory.iterdir())):04d}.parquet")
+    name = f"{len(list(directory.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(table, rows), directory / f".{name}")
+    (directory / f".{name}").rename(directory / name)
 
 
 def write_tables(folder, **tables: list[dict]) -> str:
@@ -111,6 +125,11 @@ def run_sql(folder: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def evaluate(spark, expression, texts: list[str | None]) -> list:
+    """An expression's value for each of the texts, which it sees as the column `text`."""
+    return spark.createDataFrame(pa.table({"text": texts})).select(expression).toArrow().column(0).to_pylist()
+
+
 def rows_of(result, *columns: str) -> Counter:
     """The rows of a DataFrame, or some of its columns, as a multiset of tuples."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -137,9 +156,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def physical_plan(result) -> str:
-    """The plan that a DataFrame was finally executed with."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for whatever may stop a job midway."""
+
+
+@contextmanager
+def stopping(module, function: str, at_call: int = 1):
+    """Expect the block to be stopped when it makes that call to the module's function."""
+    original, calls = getattr(module, function), count(1)
+
+    def stop_or_call(*arguments, **options):
+        if next(calls) == at_call:
+            raise Stop("stopped for the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(module, function, stop_or_call)
+        yield
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
