@@ -5,22 +5,33 @@ import logging
 from pyspark.sql import DataFrame
 
 from orderloom.operators import cleaning
+from orderloom.operators.feed import merged_lines
 from orderloom.operators.joins import lookup_join
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Release
+from orderloom.sources.warehouse import Release, Snapshot
 
 logger = logging.getLogger(__name__)
 
+PENDING_VERSIONS = "pending_line_versions"
+
+
+def current_lines(tables: Snapshot) -> DataFrame:
+    """The lines in force: `orders_clean` under the feed versions that have been applied but not yet merged into it."""
+    clean = tables.read("orders_clean")
+    return merged_lines(clean, tables.read(PENDING_VERSIONS)) if tables.has(PENDING_VERSIONS) else clean
+
 
 def build_clean_table(release: Release, raw: DataFrame, strict: bool = False) -> DataFrame:
     """Replace `orders_clean`, report what was kept and dropped, and return the stored table.
 
-    With `strict`, a value that cannot be typed raises `UnreadableValue` instead of counting as null.
+    With `strict`, a value that cannot be typed raises `UnreadableValue` instead of counting as null. The table
+    starts afresh: feeds that were applied to the old one must be applied again.
     """
     if strict:
         cleaning.require_readable(raw)
     clean = release.replace("orders_clean", cleaning.clean_lines(raw))
+    release.drop(PENDING_VERSIONS)
     release.report("orders_clean", **cleaning.cleaning_audit(raw, clean).first().asDict())
     return clean
 

@@ -1,14 +1,20 @@
-"""Applying the live feed to the stored clean table and to the tables derived from it."""
+"""Applying the live feed to the stored order lines and to the tables derived from them.
+
+Corrections reach lines of every age, so no layout of the clean table would spare much of it from being rewritten.
+Applying a feed therefore only notes its versions beside that table, and `current_lines` lays them over it on reading.
+`merge_pending_versions` does the rewrite, as rarely as the operator likes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import month_start
+from orderloom.jobs.clean import PENDING_VERSIONS, current_lines
 from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE
 from orderloom.jobs.updates import append_new
 from orderloom.operators import changes
-from orderloom.operators import feed as versions
 from orderloom.operators.conversion import convert_to_eur
+from orderloom.operators.feed import displaced_lines, entering_lines, keyed_rows, keyless_rows, latest_versions
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.revenue import daily_revenue
 from orderloom.operators.totals import completed_lines, customer_spend
@@ -18,41 +24,57 @@ from orderloom.sources.warehouse import Release, parts_of
 
 
 def apply_feed(release: Release, feed: DataFrame) -> None:
-    """Merge the feed into `orders_clean`, and set its rows without a key aside in `keyless_feed_rows`.
+    """Put the feed's versions in force, and set its rows without a key aside in `keyless_feed_rows`.
 
     The customer and daily tables, where the warehouse has them, are brought up to date in the same release at its
-    `fx_rates`: only the merge knows which lines were displaced. `customer_spend_changes` and `daily_revenue_changes`
-    then say what changed. Applying the same feed again changes nothing.
+    `fx_rates`; `customer_spend_changes` and `daily_revenue_changes` then say what changed. Applying the same feed
+    again changes nothing.
     """
-    clean = release.read("orders_clean")
-    latest = materialize(versions.latest_versions(versions.keyed_rows(feed)))
-    merged, _ = run_together(
+    has_derived_tables = release.has(CUSTOMER_TABLE) or release.has(DAILY_TABLE)
+    lines_before = current_lines(release) if has_derived_tables else None
+    taking_effect, _ = run_together(
         release.spark,
-        lambda: release.replace("orders_clean", versions.merged_lines(clean, latest)),
-        lambda: append_new(release, "keyless_feed_rows", versions.keyless_rows(feed), release.bucket(["feed_id"])),
+        lambda: _note_versions(release, keyed_rows(feed)),
+        lambda: append_new(release, "keyless_feed_rows", keyless_rows(feed), release.bucket(["feed_id"])),
     )
-    if not release.has(CUSTOMER_TABLE) and not release.has(DAILY_TABLE):
+    if not has_derived_tables:
         return
-    moved = versions.displaced_lines(clean, latest).unionByName(versions.entering_lines(latest))
+    moved = displaced_lines(lines_before, taking_effect).unionByName(entering_lines(taking_effect))
     touched = materialize(completed_lines(moved).select("customer_id", F.to_date("order_ts").alias("day")))
+    lines = current_lines(release)
     if release.has(CUSTOMER_TABLE):
-        _update_customers(release, merged, touched.select("customer_id").dropna().distinct())
+        _update_customers(release, lines, touched.select("customer_id").dropna().distinct())
     if release.has(DAILY_TABLE):
-        _restate_days(release, merged, touched.select("day").distinct())
+        _restate_days(release, lines, touched.select("day").distinct())
+
+
+def merge_pending_versions(release: Release) -> None:
+    """Rewrite `orders_clean` with the versions noted so far. Whatever feed is applied afterwards counts as newer."""
+    release.replace("orders_clean", current_lines(release))
+    release.drop(PENDING_VERSIONS)
+
+
+def _note_versions(release: Release, versions: DataFrame) -> DataFrame:
+    """Keep each line's latest of the pending and the given versions, and return those that are new."""
+    if not release.has(PENDING_VERSIONS):
+        return release.replace(PENDING_VERSIONS, latest_versions(versions))
+    pending = release.read(PENDING_VERSIONS)
+    in_force = release.replace(PENDING_VERSIONS, latest_versions(versions.unionByName(pending)))
+    return materialize(in_force.join(pending, "feed_id", "left_anti"))
 
 
-def _update_customers(release: Release, merged: DataFrame, customers: DataFrame) -> None:
+def _update_customers(release: Release, lines: DataFrame, customers: DataFrame) -> None:
     spend = release.read(CUSTOMER_TABLE)
-    their_lines = lookup_join(merged, customers, ["customer_id"], "left_semi")
+    their_lines = lookup_join(lines, customers, ["customer_id"], "left_semi")
     recomputed = customer_spend(convert_to_eur(their_lines, release.read("fx_rates")))
     before = spend.join(customers, "customer_id", "left_semi")
     changed = release.replace("customer_spend_changes", changes.spend_changes(before, recomputed))
     release.replace(CUSTOMER_TABLE, changes.apply_spend_changes(spend, changed))
 
 
-def _restate_days(release: Release, merged: DataFrame, days: DataFrame) -> None:
+def _restate_days(release: Release, lines: DataFrame, days: DataFrame) -> None:
     month = month_start("day")
-    their_lines = lookup_join(merged.withColumn("day", F.to_date("order_ts")), days, ["day"], "left_semi")
+    their_lines = lookup_join(lines.withColumn("day", F.to_date("order_ts")), days, ["day"], "left_semi")
     recomputed = daily_revenue(convert_to_eur(their_lines, release.read("fx_rates")))
     before = release.read(DAILY_TABLE).join(days, "day", "left_semi")
     changed = release.replace("daily_revenue_changes", changes.daily_revenue_changes(before, recomputed))

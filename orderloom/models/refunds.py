@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.defaults import COMPLETED, REFUNDED
 from orderloom.sources.scratch import materialize
 
+INPUT_COLUMNS = ("order_id", "sku", "order_ts", "status", "category", "channel", "currency", "unit_price")
+
 _FEATURES = ["category", "channel", "price_level"]
 _HASHED_FEATURES = 4096
 # The precision of the normal prior on each coefficient. It keeps rare values near the overall rate.

@@ -1,14 +1,17 @@
 """The live feed. Each row is a full version of the order line (order_id, sku); the one received last is in force."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.defaults import COMPLETED, REFUNDED
 from orderloom.functions.keys import present
-from orderloom.functions.times import MICROS_PER_HOUR, micros_between, seconds_between
+from orderloom.functions.times import MICROS_PER_HOUR, micros_between, seconds_between, utc_clock
 from orderloom.operators.cleaning import typed_lines, valid_lines, with_line_total, with_typed_values
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ordering import ordered_groups
+from orderloom.operators.totals import completed_lines
 from orderloom.schemas import CLEAN_COLUMNS, LINE_KEY
 
 ARRIVAL_ORDER = ("received_at", "feed_id")
@@ -65,6 +68,21 @@ def line_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def arrived_late(hours: int) -> Column:
+    """Over typed feed rows: whether the row came more than `hours` after its order time, taken as UTC."""
+    return utc_clock("received_at") > F.expr(f"order_ts + INTERVAL '1' HOUR * {hours}")
+
+
+def arrival_delays(feed: DataFrame, limits: Sequence[int] = (1, 6, 24, 48, 168, 720)) -> DataFrame:
+    """Per channel and limit in hours: the valid sales, re-sent ones too, that arrived within it and after it."""
+    late = (F.struct(F.lit(hours), F.count_if(arrived_late(hours))) for hours in limits)
+    sales = completed_lines(valid_lines(feed, "received_at"))
+    channels = sales.groupBy("channel").agg(F.count("*").alias("n_rows"), F.array(*late).alias("late"))
+    return channels.selectExpr("channel", "n_rows", "inline(late) AS (within_hours, late_rows)").selectExpr(
+        "channel", "within_hours", "n_rows - late_rows AS arrived_rows", "late_rows", "late_rows / n_rows AS late_share"
+    )
+
+
 def sales_and_refunds(feed: DataFrame) -> DataFrame:
     """The keyed rows that report a sale or a refund, valid or not, reduced to what matching needs."""
     events = keyed_rows(feed).where(F.col("status").isin(COMPLETED, REFUNDED))

@@ -20,16 +20,16 @@ from orderloom.schemas import ORDER_COLUMNS
 def date_coverage(clean: DataFrame, today: date) -> DataFrame:
     """The reference dates that the lines hold, overall and per currency, and how many lines are dated after today."""
     days = clean.groupBy("currency", F.col("fx_reference_date").alias("day")).count()
-    measures = [
-        F.coalesce(F.sum("count"), F.lit(0)).alias("lines"),
+    scopes = days.selectExpr("stack(2, 'all', NULL, 'currency', currency) AS (scope, currency)", "day", "count")
+    # The overall row must exist even without any line.
+    scopes = scopes.unionByName(clean.sparkSession.sql("SELECT 'all' AS scope, 0 AS count"), allowMissingColumns=True)
+    return scopes.groupBy("scope", "currency").agg(
+        F.sum("count").alias("lines"),
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
         F.count_distinct("day").alias("distinct_dates"),
         F.coalesce(F.sum(F.when(F.col("day") > today, F.col("count"))), F.lit(0)).alias("future_lines"),
-    ]
-    overall = days.agg(*measures).withColumn("scope", F.lit("all"))
-    per_currency = days.groupBy(F.lit("currency").alias("scope"), "currency").agg(*measures)
-    return per_currency.unionByName(overall, allowMissingColumns=True)
+    )
 
 
 def required_rate_windows(clean: DataFrame, rates: DataFrame, today: date) -> DataFrame:

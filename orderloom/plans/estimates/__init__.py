@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.defaults import TODAY
 from orderloom.models import categories, forecast, refunds, segments
 from orderloom.operators import sketches
-from orderloom.plans.inputs import read_clean, read_converted
+from orderloom.plans.inputs import read_clean, read_clean_stored, read_converted
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def predict_missing_category(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def refund_risk_scores(spark: SparkSession, input_dir: str, *, scored_from: date = date(2026, 5, 1)) -> DataFrame:
     """Learn from earlier lines which ones get refunded, and score the recent ones."""
-    return refunds.refund_risk(read_clean(spark, input_dir, stored=True), scored_from)
+    return refunds.refund_risk(read_clean_stored(spark, input_dir, *refunds.INPUT_COLUMNS), scored_from)
 
 
 def customer_segments(spark: SparkSession, input_dir: str, *, today: date = TODAY, count: int = 5) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs.feed import apply_feed
+from orderloom.jobs.clean import current_lines
+from orderloom.jobs.feed import apply_feed, merge_pending_versions
 from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE, build_customer_spend, build_daily_revenue
-from orderloom.operators.feed import line_history
+from orderloom.operators.feed import arrival_delays, line_history
 from orderloom.plans.inputs import warehouse_with
 from orderloom.sources.tables import read_table
 
@@ -13,6 +14,7 @@ def merge_order_feed(spark: SparkSession, input_dir: str, output_dir: str | None
     """Upsert new, corrected, refunded and voided lines from the feed into the clean table, and return that."""
     with warehouse_with(spark, input_dir, output_dir, "orders_clean", "fx_rates").release() as release:
         apply_feed(release, read_table(spark, input_dir, "order_feed"))
+        merge_pending_versions(release)
     return release.read("orders_clean")
 
 
@@ -20,7 +22,7 @@ def incremental_customer_spend(spark: SparkSession, input_dir: str, output_dir:
     """Apply the feed, recomputing only the customers it affects, and return the changes to the customer table."""
     with warehouse_with(spark, input_dir, output_dir, "orders_clean", "fx_rates").release() as release:
         if not release.has(CUSTOMER_TABLE):
-            build_customer_spend(release, release.read("orders_clean"), release.read("fx_rates"))
+            build_customer_spend(release, current_lines(release), release.read("fx_rates"))
         apply_feed(release, read_table(spark, input_dir, "order_feed"))
     return release.read("customer_spend_changes")
 
@@ -29,7 +31,7 @@ def restate_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str |
     """Apply the feed, restating only the days it affects, and return the changes to the daily revenue table."""
     with warehouse_with(spark, input_dir, output_dir, "orders_clean", "fx_rates").release() as release:
         if not release.has(DAILY_TABLE):
-            build_daily_revenue(release, release.read("orders_clean"), release.read("fx_rates"))
+            build_daily_revenue(release, current_lines(release), release.read("fx_rates"))
         apply_feed(release, read_table(spark, input_dir, "order_feed"))
     return release.read("daily_revenue_changes")
 
@@ -37,3 +39,8 @@ def restate_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str |
 def order_line_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give an auditable history of every feed line's customer, status, quantity and price."""
     return line_history(read_table(spark, input_dir, "order_feed"))
+
+
+def feed_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per channel how many sales each lateness limit would divert, to choose one for the hourly revenue."""
+    return arrival_delays(read_table(spark, input_dir, "order_feed"))

@@ -1,22 +1,33 @@
 """The input tables of the plans, and the forms of them that many plans start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs.clean import build_clean_table
+from orderloom.jobs.clean import build_clean_table, current_lines
 from orderloom.operators.cleaning import clean_lines
 from orderloom.operators.conversion import convert_to_eur
+from orderloom.schemas import CLEAN_COLUMNS
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import has_table, read_table
-from orderloom.sources.warehouse import Release, Warehouse
+from orderloom.sources.warehouse import Release, Snapshot, Warehouse
 
 
-def read_clean(spark: SparkSession, input_dir: str, stored: bool = False) -> DataFrame:
-    """The clean table if the folder has one, else its raw orders cleaned; `stored` if they will be read repeatedly."""
+def read_clean(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The folder's clean lines: its clean table with any feed applied to it, or else its raw orders, cleaned."""
+    published = Snapshot(spark, input_dir)
+    if published.has("orders_clean"):
+        return current_lines(published).select(*CLEAN_COLUMNS)
     if has_table(spark, input_dir, "orders_clean"):
         return read_table(spark, input_dir, "orders_clean")
-    clean = clean_lines(read_table(spark, input_dir, "orders_raw", spread=True))
-    return materialize(clean) if stored else clean
+    return clean_lines(read_table(spark, input_dir, "orders_raw", spread=True))
+
+
+def read_clean_stored(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
+    """Some columns of `read_clean`, in a form that can be read repeatedly without cleaning again."""
+    clean = read_clean(spark, input_dir).select(*columns)
+    return clean if has_table(spark, input_dir, "orders_clean") else materialize(clean)
 
 
 def read_converted(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,17 +36,18 @@ def read_converted(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def warehouse_with(spark: SparkSession, input_dir: str, output_dir: str | None, *tables: str) -> Warehouse:
-    """The warehouse at `output_dir`. Those of `tables` that it lacks are first filled from the inputs, if they can be."""
+    """The warehouse at `output_dir`. Those of `tables` that it lacks are first filled from the inputs, if possible."""
     warehouse = Warehouse(spark, output_dir)
 
     def fill(release: Release, table: str) -> None:
         if has_table(spark, input_dir, table):
-            release.replace(table, read_table(spark, input_dir, table))
+            rows = read_clean(spark, input_dir) if table == "orders_clean" else read_table(spark, input_dir, table)
+            release.replace(table, rows)
         elif table == "orders_clean":
             build_clean_table(release, read_table(spark, input_dir, "orders_raw", spread=True))
 
     published = warehouse.latest()
     if missing := [table for table in tables if not published.has(table)]:
         with warehouse.release() as release:
-            run_together(spark, *(lambda table=table: fill(release, table) for table in missing))
+            run_together(spark, *(partial(fill, release, table) for table in missing))
     return warehouse

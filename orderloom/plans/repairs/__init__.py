@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import identity, prices, products, repairs
+from orderloom.operators import identity, leakage, prices, products, repairs
 from orderloom.plans.inputs import read_clean, read_converted
 from orderloom.sources.tables import read_table
 
@@ -32,6 +32,16 @@ def resubmitted_orders(spark: SparkSession, input_dir: str, *, within_seconds: i
     return repairs.resubmitted_orders(read_clean(spark, input_dir), within_seconds)
 
 
+def double_counted_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find order lines that the totals count more than once because their copies differ in some value."""
+    return leakage.double_counted_lines(read_converted(spark, input_dir))
+
+
+def recoverable_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show what country revenue would be if padding, case, decimal commas and near-miss dates were put right."""
+    return leakage.recoverable_revenue(read_table(spark, input_dir, "orders_raw", spread=True), _rates(spark, input_dir))
+
+
 def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join customer ids that share e-mail addresses, directly or through others, and total each real buyer's spend."""
     return identity.identity_clusters(read_converted(spark, input_dir))
@@ -40,3 +50,7 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
 def product_name_resolution(spark: SparkSession, input_dir: str, *, max_edits: int = 2) -> DataFrame:
     """Decide which product names and skus are only other spellings of one product, and give each product one name."""
     return products.resolve_products(read_table(spark, input_dir, "orders_raw"), max_edits)
+
+
+def _rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "fx_rates")

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.defaults import REVENUE_CATEGORIES, REVENUE_THRESHOLD
 from orderloom.jobs.totals import COUNTRY_TABLE, CUSTOMER_TABLE, build_country_revenue, build_customer_spend
 from orderloom.operators import totals
-from orderloom.plans.inputs import read_clean, read_converted
+from orderloom.plans.inputs import read_clean, read_clean_stored, read_converted
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
 
 
 def customer_spend_eur(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each customer's spend in EUR, converting every line at the last rate known on its reference date."""
-    clean, rates = read_clean(spark, input_dir, stored=True), read_table(spark, input_dir, "fx_rates")
+    clean = read_clean_stored(spark, input_dir, "customer_id", "status", "currency", "fx_reference_date", "line_total")
     with Warehouse(spark, output_dir).release() as release:
-        build_customer_spend(release, clean, rates)
+        build_customer_spend(release, clean, read_table(spark, input_dir, "fx_rates"))
     return release.read(CUSTOMER_TABLE)
 
 

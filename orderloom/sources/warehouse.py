@@ -91,6 +91,10 @@ class Release(Snapshot):
         """Add rows to a table, creating it if absent, and return the added rows as stored."""
         return self._stage(table, rows, part_by, kept=self._stored(table))
 
+    def drop(self, table: str) -> None:
+        """Leave a table out of this release, if it has it. Earlier releases can still read it."""
+        self._tables.pop(table, None)
+
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have scattered over small folders. Its rows keep their parts."""
         if folders := self.folders(table):

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.defaults import COMPLETED, REVENUE_CATEGORIES, REVENUE_THRESHOLD
-from orderloom.functions.times import hour_start, month_start, utc_clock
+from orderloom.functions.times import hour_start, month_start
 from orderloom.jobs.rates import choose_payload, rates_of
 from orderloom.jobs.updates import append_new
 from orderloom.operators.cleaning import valid_lines, with_line_total
 from orderloom.operators.conversion import convert_to_eur, with_eur_amount
-from orderloom.operators.feed import ARRIVAL_ORDER
+from orderloom.operators.feed import ARRIVAL_ORDER, arrived_late
 from orderloom.operators.totals import completed_lines, judged_revenue
 from orderloom.schemas import ORDER_COLUMNS, TABLES
 from orderloom.session import run_together
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import empty_table
 from orderloom.sources.warehouse import Release
 from orderloom.streaming.runner import StreamJob
@@ -45,7 +46,7 @@ def hourly_revenue(feed: DataFrame, rates: DataFrame, late_after_hours: int = 48
 
     def apply(release: Release, batch: DataFrame) -> None:
         sales = completed_lines(valid_lines(batch, *ARRIVAL_ORDER))
-        is_late = utc_clock("received_at") > F.expr(f"order_ts + INTERVAL '1' HOUR * {late_after_hours}")
+        is_late = arrived_late(late_after_hours)
         in_time = sales.where(~is_late).select(*ORDER_COLUMNS).distinct()
         booked, _ = run_together(
             release.spark,
@@ -81,6 +82,7 @@ def revalued_revenue(
         add_to_tallies(release, "live_positions", changes, keys, release.bucket(["country"]))
 
     def adopt_rates(release: Release, responses: DataFrame) -> None:
+        responses = materialize(responses)
         newest = choose_payload(release, responses)
         if newest and list(newest) > release.notes.get("live_rates_payload", []):
             release.notes["live_rates_payload"] = list(newest)

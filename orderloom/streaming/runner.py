@@ -54,7 +54,9 @@ class StreamJob:
             # Spark commits the stream's own state only once the batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
+        if self.output_mode != "append":
+            # Plain rows are cheaper to read again than to cache, but an aggregate would reload its state each time.
+            batch.persist()
         try:
             with scratch_scope(), warehouse.release() as release:
                 self.apply_batch(release, batch)

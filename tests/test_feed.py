@@ -3,12 +3,12 @@
 from datetime import date
 
 from orderloom.jobs import feed
-from orderloom.jobs.totals import build_customer_spend, build_daily_revenue
+from orderloom.jobs.totals import build_customer_spend, build_daily_revenue, build_totals
 from orderloom.operators.revenue import daily_revenue
 from orderloom.operators.totals import customer_spend
-from orderloom.plans.feed import merge_order_feed, restate_daily_revenue
+from orderloom.plans.feed import incremental_customer_spend, merge_order_feed, restate_daily_revenue
 from orderloom.plans.inputs import read_converted, warehouse_with
-from tests.support import bag, feed_row, order, rows_of, stopping, write_tables
+from tests.support import bag, feed_row, frame, order, rows_of, stopping, write_tables
 
 
 def test_derived_tables_follow_the_merge_and_a_second_run_changes_nothing(spark, awkward_dir, tmp_path):
@@ -31,6 +31,27 @@ def test_derived_tables_follow_the_merge_and_a_second_run_changes_nothing(spark,
     assert warehouse.read("customer_spend_changes").isEmpty() and warehouse.read("daily_revenue_changes").isEmpty()
 
 
+def test_applied_feeds_are_in_force_for_all_readers_without_a_rewrite_of_the_clean_table(spark, tmp_path):
+    inputs = write_tables(tmp_path / "in", orders_raw=[order(), order(sku="S2")], order_feed=[feed_row(5, customer_id="2")])
+    warehouse = warehouse_with(spark, inputs, str(tmp_path / "out"), "orders_clean", "fx_rates")
+    clean_folders = warehouse.latest().folders("orders_clean")
+    changes = incremental_customer_spend(spark, inputs, warehouse.root)
+    assert rows_of(changes) == bag(("1", "updated", 20, 10), ("2", "inserted", None, 10))
+
+    def changes_after(row):
+        with warehouse.release() as release:
+            feed.apply_feed(release, frame(spark, "order_feed", [row]))
+        return rows_of(warehouse.read("customer_spend_changes"))
+
+    assert changes_after(feed_row(4, qty="0")) == bag()
+    assert changes_after(feed_row(6, customer_id="3")) == bag(("2", "deleted", 10, None), ("3", "inserted", None, 10))
+    with warehouse.release() as release:
+        build_totals(release)
+    assert rows_of(warehouse.read("customer_spend_eur")) == bag(("1", 10), ("3", 10))
+    assert rows_of(customer_spend(read_converted(spark, warehouse.root))) == bag(("1", 10), ("3", 10))
+    assert warehouse.latest().folders("orders_clean") == clean_folders
+
+
 def test_only_months_with_changes_are_rewritten(spark, tmp_path):
     stored = [order(order_id=f"o{month}", order_ts=f"2026-0{month}-05T10:00") for month in (1, 2, 3)]
     corrections = [feed_row(1, **{**stored[0], "status": "refunded"}), feed_row(2, **{**stored[1], "qty": "3"})]
