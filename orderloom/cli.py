@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
             else:
                 command.add_argument(parameter.name, nargs=None if parameter.default is parameter.empty else "?")
-        if [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY] == ["input_dir"]:
+        locations = [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
+        if locations == ["input_dir"]:
             command.add_argument("publish_to", nargs="?", metavar="output_dir", help=f"publish the result as {name}")
     return parser

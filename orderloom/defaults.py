@@ -1,4 +1,4 @@
-"""The shop's business rules. Functions use them as the defaults of their parameters."""
+"""The shop's business rules. They are stated once, so that batch jobs, streams and reports cannot disagree."""
 
 from datetime import date
 
@@ -7,8 +7,8 @@ COMPLETED = "completed"
 REFUNDED = "refunded"
 TEST_STATUS = "test"
 
-# The price that source systems send when they have none, and the category given to lines that lack one.
-SENTINEL_PRICE = 999999
+# The prices that source systems send when they have none, and the category given to lines that lack one.
+SENTINEL_PRICES = (999999,)
 UNKNOWN_CATEGORY = "Unknown"
 
 # Totals are reported in the base currency; every day of a rate payload must quote the required one.

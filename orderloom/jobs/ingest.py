@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs.updates import upsert
 from orderloom.schemas import FETCH_KEY
+from orderloom.session import run_together
 from orderloom.sources import pages as paged
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import read_snapshot, write_snapshot
@@ -43,8 +44,11 @@ def land(release: Release, pages: DataFrame, walk: DataFrame, fetches: DataFrame
     rows = paged.page_rows(paged.pages_read(pages, walk, fetches), *FETCH_KEY)
     saved = read_snapshot(release.spark, save_snapshot(release, rows), rows.schema)
     sources, part_by = fetches.select("source_id"), release.bucket(["source_id"])
-    upsert(release, "orders_raw", saved, sources, part_by)
-    upsert(release, "landed_fetches", fetches, sources, part_by)
+    run_together(
+        release.spark,
+        lambda: upsert(release, "orders_raw", saved, sources, part_by),
+        lambda: upsert(release, "landed_fetches", fetches, sources, part_by),
+    )
 
 
 def save_snapshot(release: Release, rows: DataFrame) -> str:

@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 
 def load_rates(release: Release, payloads: DataFrame) -> bool:
-    """Replace `fx_rates` with the valid payload fetched last. If none is valid the table stays, and the result is False."""
+    """Replace `fx_rates` with the valid payload fetched last. If none is valid, leave it and return False."""
     chosen = choose_payload(release, payloads)
     if chosen:
         release.replace("fx_rates", rates_of(payloads, chosen.payload_id))

@@ -1,7 +1,5 @@
 """Changing a stored table while reading and rewriting only the parts that the change falls into."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -26,7 +26,8 @@ def predict_categories(clean: DataFrame, test_endings: Sequence[str] = ("0", "5"
     skus = materialize(_labelled_skus(clean).withColumn("split", split))
     training, scored = skus.where("split = 'train'"), skus.where("split <> 'train'")
     if training.isEmpty():
-        return scored.selectExpr("sku", "split", "label", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        return scored.selectExpr("sku", "split", "label", *unknown)
 
     model = Pipeline(
         stages=[

@@ -31,7 +31,8 @@ def forecast_revenue(converted: DataFrame, start: date, days: int = 28, level_we
     )
     history = daily.withColumn("age", F.datediff(F.lit(start), "day")).where("age > 0")
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    grid = _levels(history, 7 * level_weeks).withColumn("day", horizon).withColumn("factors", _weekday_factors(history).scalar())
+    countries = _levels(history, 7 * level_weeks).withColumn("factors", _weekday_factors(history).scalar())
+    grid = countries.withColumn("day", horizon)
     return grid.join(daily, ["country", "day"], "left").selectExpr(
         "country", "day", "coalesce(actual_eur, 0) AS actual_eur", "level * factors[weekday(day)] AS forecast_eur"
     )

@@ -1,4 +1,4 @@
-"""The chance that a line is refunded, to judge how much recent revenue is at risk."""
+"""The chance that a line is refunded, to tell how much recent revenue is at risk."""
 
 from datetime import date
 
@@ -40,6 +40,8 @@ def refund_risk(clean: DataFrame, scored_from: date) -> DataFrame:
         # With one outcome or none there is nothing to tell apart, and the smoothed overall rate is the best guess.
         return scored.select(*shown, F.lit((refunds + 1) / (known + 2)).alias("risk"))
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / known, standardization=False, tol=1e-4)
+    penalty = _PRIOR_PRECISION / known
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     model = regression.fit(hasher.transform(counts))
-    return model.transform(hasher.transform(scored)).select(*shown, vector_to_array(F.col("probability"))[1].alias("risk"))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(hasher.transform(scored)).select(*shown, risk.alias("risk"))

@@ -25,7 +25,8 @@ def segment_customers(converted: DataFrame, today: date, segments: int = 5, seed
         "lines": F.count("*"),
         "total_spend_eur": eur_total(),
     }
-    measured = spend_lines(converted).groupBy("customer_id").agg(*(value.alias(name) for name, value in measures.items()))
+    purchases = spend_lines(converted).groupBy("customer_id")
+    measured = purchases.agg(*(value.alias(name) for name, value in measures.items()))
     customers = materialize(measured.where("total_spend_eur IS NOT NULL"))
     # k-means needs at least two different points.
     if not customers.select(F.greatest(*(F.min(name) < F.max(name) for name in measures))).first()[0]:

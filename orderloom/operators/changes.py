@@ -24,7 +24,7 @@ def apply_spend_changes(spend: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def daily_revenue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days and countries whose line count or revenue differs between two daily tables; an absent side has 0 lines."""
+    """The days and countries whose lines or revenue differ between two daily tables; an absent side has 0 lines."""
     before = old.selectExpr("day", "country", "lines AS old_lines", "revenue_eur AS old_revenue_eur")
     after = new.selectExpr("day", "country", "lines AS new_lines", "revenue_eur AS new_revenue_eur")
     return (

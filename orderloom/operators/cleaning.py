@@ -7,7 +7,7 @@ decide what counts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.defaults import REFUNDED, SENTINEL_PRICE, TEST_STATUS, UNKNOWN_CATEGORY
+from orderloom.defaults import REFUNDED, SENTINEL_PRICES, TEST_STATUS, UNKNOWN_CATEGORY
 from orderloom.errors import UnreadableValue
 from orderloom.functions.parsing import parse_date, parse_order_time, parse_price, parse_quantity, time_shape
 from orderloom.schemas import ORDER_COLUMNS
@@ -31,7 +31,7 @@ KEEP_RULES = {
     "status": f"status <> '{TEST_STATUS}'",
     "qty": "typed_qty > 0",
     "price": "typed_unit_price > 0",
-    "sentinel": f"typed_unit_price IS DISTINCT FROM {SENTINEL_PRICE}",
+    "sentinel": f"(typed_unit_price IN ({', '.join(map(str, SENTINEL_PRICES))})) IS NOT TRUE",
     "timestamp": "typed_order_ts IS NOT NULL",
     "total": "try_cast(typed_qty * typed_unit_price AS DECIMAL(20,4)) IS NOT NULL",
 }

@@ -28,7 +28,9 @@ def identity_clusters(converted: DataFrame) -> DataFrame:
     spend = accounts.groupBy("customer_id").agg(F.sum("amount_eur").alias("amount_eur"))
     customers = spend.join(members, "customer_id", "left")
     linked = customers.where("cluster_id IS NOT NULL")
-    clusters = linked.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), eur_total().alias("cluster_spend_eur"))
+    clusters = linked.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), eur_total().alias("cluster_spend_eur")
+    )
     alone = customers.where("cluster_id IS NULL").select(
         "customer_id",
         F.col("customer_id").alias("cluster_id"),

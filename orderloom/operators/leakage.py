@@ -41,14 +41,15 @@ def recoverable_revenue(
     Both forms of a row are cleaned together. Most rows need no mending, so their two forms merge before the shuffle.
     """
     forms = raw.withColumn("mended", F.explode(F.lit([False, True]))).withColumns(
-        {name: F.when(F.col("mended"), value).otherwise(F.col(name)) for name, value in mended_values(categories).items()}
+        {name: F.when(F.col("mended"), value).otherwise(raw[name]) for name, value in mended_values(categories).items()}
     )
     lines = (
         revenue_lines(valid_lines(forms, "mended"), categories)
         .groupBy(*ORDER_COLUMNS)
         .agg(F.expr("any(NOT mended) AS as_sent"), F.expr("any(mended) AS as_mended"))
     )
-    published, mended = F.expr("sum(amount_eur) FILTER (WHERE as_sent)"), F.expr("sum(amount_eur) FILTER (WHERE as_mended)")
+    published = F.expr("sum(amount_eur) FILTER (WHERE as_sent)")
+    mended = F.expr("sum(amount_eur) FILTER (WHERE as_mended)")
     change = F.zeroifnull(to_cents(mended)) - F.zeroifnull(to_cents(published))
     return (
         convert_to_eur(with_line_total(lines), rates)

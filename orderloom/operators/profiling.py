@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.defaults import SENTINEL_PRICE
+from orderloom.defaults import SENTINEL_PRICES
 from orderloom.functions.keys import content_hash
 from orderloom.functions.parsing import DATE, DECIMAL, DIGITS, parse_date, parse_order_time, parse_price, time_shape
 from orderloom.operators.joins import lookup_join
@@ -47,10 +47,12 @@ def quality_counts(raw: DataFrame) -> DataFrame:
         **{check: f"{column} IS NULL" for check, column in _NULL_CHECKS.items()},
         "nonpositive_qty": rf"qty RLIKE r'^(-{DIGITS}|0+)\z'",
         "nonpositive_price": rf"unit_price RLIKE r'^(-{DECIMAL}|0+(\.0+)?)\z'",
-        "sentinel_price": f"unit_price = '{SENTINEL_PRICE}'",
+        "sentinel_price": " OR ".join(f"unit_price = '{price}'" for price in SENTINEL_PRICES),
         "fx_after_order": "substr(order_ts, 11, 1) = 'T' AND rate_day > order_day",
     }
-    dated = raw.withColumns({"order_day": parse_date("left(order_ts, 10)"), "rate_day": parse_date("fx_reference_date")})
+    dated = raw.withColumns(
+        {"order_day": parse_date("left(order_ts, 10)"), "rate_day": parse_date("fx_reference_date")}
+    )
     counts = dated.selectExpr(*(f"count_if({condition}) AS `{check}`" for check, condition in conditions.items()))
     repeated = _repeated_keys(raw, LINE_KEY).selectExpr("'duplicate_key_groups' AS check_name", "count(*) AS n")
     return counts.unpivot([], list(conditions), "check_name", "n").union(repeated)
@@ -87,7 +89,7 @@ def sample_rows(raw: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
 
 def malformed_values(raw: DataFrame, patterns: Mapping[str, str] = EXPECTED_PATTERNS) -> DataFrame:
     """Each distinct non-null value that breaks its column's pattern, with its number of rows."""
-    broken = raw.select(*(F.when(~raw[name].rlike(pattern), raw[name]).alias(name) for name, pattern in patterns.items()))
+    broken = raw.withColumns({name: F.when(~raw[name].rlike(pattern), raw[name]) for name, pattern in patterns.items()})
     return value_frequencies(broken, list(patterns)).where("value IS NOT NULL")
 
 

@@ -23,7 +23,8 @@ def rate_calendar(rates: DataFrame, end: date, by: Sequence[str] = ()) -> DataFr
     history = Window.partitionBy(*by, "currency").orderBy("rate_date")
     last_day = F.coalesce(F.date_sub(F.lead("rate_date").over(history), 1), F.lit(end))
     spans = usable_rates(rates).where(F.col("rate_date") <= end).withColumn("last_day", last_day)
-    days = spans.selectExpr(*by, "currency", "explode(sequence(rate_date, last_day)) AS day", "rate_date", "rate_to_eur")
+    day = F.explode(F.sequence("rate_date", "last_day")).alias("day")
+    days = spans.select(*by, "currency", day, "rate_date", "rate_to_eur")
     return days.withColumn("age_days", F.datediff("day", "rate_date"))
 
 

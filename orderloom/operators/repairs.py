@@ -44,7 +44,7 @@ def leading_category() -> Column:
 
 
 def propose_categories(converted: DataFrame) -> DataFrame:
-    """Per sku with lines of unknown category: the category that most of its other lines have, and the revenue at stake."""
+    """Per sku with lines of unknown category: the category of most of its other lines, and the revenue at stake."""
     is_unknown = f"category = '{UNKNOWN_CATEGORY}'"
     categories = (
         converted.where(present("sku"))
@@ -80,7 +80,8 @@ def resubmitted_orders(clean: DataFrame, within_seconds: int = 600) -> DataFrame
         .groupBy("customer_id", "order_id", *item)
         .agg(F.min("order_ts").alias("order_ts"))
     )
-    basket = F.struct(F.count("*").alias("items"), *(F.bit_xor(content_hash(item, n)).alias(f"half_{n}") for n in (1, 2)))
+    fingerprint = (F.bit_xor(content_hash(item, seed)).alias(f"half_{seed}") for seed in (1, 2))
+    basket = F.struct(F.count("*").alias("items"), *fingerprint)
     orders = items.groupBy("customer_id", "order_id").agg(F.min("order_ts").alias("order_ts"), basket.alias("basket"))
     repeats = ordered_groups(orders, ["customer_id", "basket"], ["order_ts", "order_id"]).with_previous(
         previous_order_id=F.col("order_id"), previous_ts=F.col("order_ts")

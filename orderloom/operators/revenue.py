@@ -128,7 +128,9 @@ def cohort_revenue(converted: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     offset = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS month_offset")
-    cohorts = months.groupBy("cohort_month", offset).agg(F.count("*").alias("customers"), eur_total().alias("revenue_eur"))
+    cohorts = months.groupBy("cohort_month", offset).agg(
+        F.count("*").alias("customers"), eur_total().alias("revenue_eur")
+    )
     founders = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("month_offset"))
     retention = (F.col("customers") / founders).alias("retention")
     return cohorts.select("cohort_month", "month_offset", "customers", retention, "revenue_eur")

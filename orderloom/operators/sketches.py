@@ -14,11 +14,15 @@ _LOG_REGISTERS = 14
 
 def column_cardinalities(raw: DataFrame) -> DataFrame:
     """Per column: the exact number of non-null rows and an estimate of its distinct values."""
-    summaries = raw.select(
-        *(F.struct(F.count(name).alias("rows"), _distinct_sketch(name).alias("sketch")).alias(name) for name in raw.columns)
-    )
-    return summaries.unpivot([], raw.columns, "column_name", "summary").select(
-        "column_name", F.col("summary.rows").alias("non_null_rows"), _estimate("summary.sketch").alias("approx_distinct")
+    summaries = [
+        F.struct(F.count(name).alias("rows"), _distinct_sketch(name).alias("sketch")).alias(name)
+        for name in raw.columns
+    ]
+    per_column = raw.select(summaries).unpivot([], raw.columns, "column_name", "summary")
+    return per_column.select(
+        "column_name",
+        F.col("summary.rows").alias("non_null_rows"),
+        _estimate("summary.sketch").alias("approx_distinct"),
     )
 
 

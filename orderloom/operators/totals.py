@@ -117,7 +117,8 @@ def reconciliation(converted: DataFrame, categories: Sequence[str] = REVENUE_CAT
                     WHEN '{REFUNDED}' THEN 'refunded'
                     ELSE 'other_status'
         END""")
-    return converted.groupBy("country", bucket.alias("bucket"), F.col("category").isin(*categories).alias("in_scope")).agg(
+    in_scope = F.col("category").isin(*categories)
+    return converted.groupBy("country", bucket.alias("bucket"), in_scope.alias("in_scope")).agg(
         F.count("*").alias("lines"),
         F.expr("count_if(amount_eur IS NULL) AS unconverted_lines"),
         eur_total().alias("amount_eur"),

@@ -9,7 +9,9 @@ from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
 
 
-def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def clean_orders(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Publish the typed, distinct, valid order lines. With `strict`, a value that cannot be typed stops the build."""
     with Warehouse(spark, output_dir).release() as release:
         return build_clean_table(release, read_table(spark, input_dir, "orders_raw", spread=True), strict)

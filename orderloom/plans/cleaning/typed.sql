@@ -7,7 +7,9 @@ WITH shaped AS (
              ELSE 'other'
         END AS shape,
         regexp_extract(
-            order_ts, '^(.{10}T(?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d:\d\d)?$', ['minute', 'rest']
+            order_ts,
+            '^(.{10}T(?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d:\d\d)?$',
+            ['minute', 'rest']
         ) AS iso
     FROM {rows}
 ), parsed AS (
@@ -18,8 +20,10 @@ WITH shaped AS (
             WHEN 'epoch' THEN try(make_timestamp(try_cast(order_ts AS BIGINT) * 1000000))
         END AS any_time,
         if(regexp_full_match(qty, ' *[+-]?\d+ *'), try_cast(trim(qty) AS INTEGER), NULL) AS typed_qty,
-        if(regexp_full_match(unit_price, ' *[+-]?\d+(\.\d+)? *'), try_cast(trim(unit_price) AS DECIMAL(38, 4)), NULL) AS any_price,
-        if(regexp_full_match(fx_reference_date, '\d{4}-\d\d-\d\d'), try_cast(fx_reference_date AS DATE), NULL) AS any_date
+        if(regexp_full_match(unit_price, ' *[+-]?\d+(\.\d+)? *'), try_cast(trim(unit_price) AS DECIMAL(38, 4)), NULL)
+            AS any_price,
+        if(regexp_full_match(fx_reference_date, '\d{4}-\d\d-\d\d'), try_cast(fx_reference_date AS DATE), NULL)
+            AS any_date
     FROM shaped
 ), limited AS (
     SELECT * EXCLUDE (any_time, any_price, any_date),

@@ -31,8 +31,9 @@ def approx_rolling_customers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, days: int = 30
 ) -> DataFrame:
     """Publish `daily_customer_sketches` and estimate from them each country's active customers over a rolling span."""
+    clean = read_clean(spark, input_dir)
     with Warehouse(spark, output_dir).release() as release:
-        daily = release.replace("daily_customer_sketches", sketches.daily_customer_sketches(read_clean(spark, input_dir)))
+        daily = release.replace("daily_customer_sketches", sketches.daily_customer_sketches(clean))
     return sketches.rolling_customers(daily, days)
 
 

@@ -20,14 +20,16 @@ def ingest_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def fetch_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every fetch whether it loaded, was empty or failed, and whether a short page left pages unread."""
-    return pages.fetch_outcomes(pages.walk_pages(pages.summarise_pages(read_table(spark, input_dir, "order_pages", spread=True))))
+    summaries = pages.summarise_pages(read_table(spark, input_dir, "order_pages", spread=True))
+    return pages.fetch_outcomes(pages.walk_pages(summaries))
 
 
 def snapshot_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the raw orders as a JSON snapshot, restore the raw table from it, and count the copies of each row."""
     with Warehouse(spark, output_dir).release() as release:
         path = ingest.save_snapshot(release, read_table(spark, input_dir, "orders_raw"))
-        restored = release.read("orders_raw") if ingest.restore_snapshot(release, path) else empty_table(spark, RAW_ORDERS)
+        has_rows = ingest.restore_snapshot(release, path)
+    restored = release.read("orders_raw") if has_rows else empty_table(spark, RAW_ORDERS)
     return restored.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
 
 

@@ -7,7 +7,9 @@ WITH pages AS (
         END AS objects
     FROM order_pages
 ), slots AS (
-    SELECT source_id, fetched_at, unnest(range(count(*) + 1))::INTEGER AS page_no FROM pages GROUP BY source_id, fetched_at
+    SELECT source_id, fetched_at, unnest(range(count(*) + 1))::INTEGER AS page_no
+    FROM pages
+    GROUP BY source_id, fetched_at
 ), stops AS (
     SELECT source_id, fetched_at, page_no AS stop_page,
         CASE WHEN page_size IS NULL THEN 'missing_page'
@@ -21,7 +23,8 @@ WITH pages AS (
     QUALIFY page_no = min(page_no) OVER (PARTITION BY source_id, fetched_at)
 ), counted AS (
     SELECT source_id, fetched_at, why, stop_page,
-        coalesce(sum(objects) FILTER (page_no BETWEEN 0 AND stop_page - (why <> 'end')::INTEGER), 0)::BIGINT AS rows_read,
+        coalesce(sum(objects) FILTER (page_no BETWEEN 0 AND stop_page - (why <> 'end')::INTEGER), 0)::BIGINT
+            AS rows_read,
         count(*) FILTER (page_no > stop_page) AS unread_pages
     FROM stops
     JOIN pages USING (source_id, fetched_at)

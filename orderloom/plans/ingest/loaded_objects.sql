@@ -1,6 +1,7 @@
 -- The JSON objects of all loaded fetches, numbered within their fetch.
 -- uses: fetch_outcomes
-SELECT source_id, fetched_at, row_number() OVER (PARTITION BY source_id, fetched_at ORDER BY page_no, place) AS row_no, item
+SELECT source_id, fetched_at, item,
+    row_number() OVER (PARTITION BY source_id, fetched_at ORDER BY page_no, place) AS row_no
 FROM (
     SELECT source_id, fetched_at, page_no, unnest(items) AS item, generate_subscripts(items, 1) AS place
     FROM (

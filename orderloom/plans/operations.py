@@ -37,7 +37,9 @@ def publish_to_database(spark: SparkSession, jdbc_url: str, split_by: str, *, co
     return database_jobs.rebuild_in_database(database, split_by)
 
 
-def export_to_database(spark: SparkSession, warehouse_dir: str, jdbc_url: str, *, connections: int = 8) -> dict[str, int]:
+def export_to_database(
+    spark: SparkSession, warehouse_dir: str, jdbc_url: str, *, connections: int = 8
+) -> dict[str, int]:
     """Replace a database's clean, rate and total tables with those of a warehouse."""
     database = Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
     return database_jobs.export_tables(Warehouse(spark, warehouse_dir), database)

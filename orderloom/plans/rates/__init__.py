@@ -43,7 +43,8 @@ def rates_window(
     today: date = TODAY,
 ) -> DataFrame:
     """List one currency's freshly fetched rates for a period up to today, with the rate in force at its start."""
-    return rates.rates_between(payloads.latest_valid_rates(_payloads(spark, input_dir)), currency, start, min(end, today))
+    fetched = payloads.latest_valid_rates(_payloads(spark, input_dir))
+    return rates.rates_between(fetched, currency, start, min(end, today))
 
 
 def rate_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:

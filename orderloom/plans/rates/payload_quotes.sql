@@ -10,7 +10,8 @@ WITH documents AS (
     LEFT JOIN json_each(if(json_type(document, '$.rates') = 'OBJECT', document -> 'rates', '{}')) AS day ON true
 )
 SELECT days.* EXCLUDE (quotes), json_keys(quotes) AS currencies, quote.key AS currency,
-    if(regexp_full_match(day_key, '\d{4}-\d\d-\d\d') AND day_key >= '0001', try_cast(day_key AS DATE), NULL) AS rate_date,
+    if(regexp_full_match(day_key, '\d{4}-\d\d-\d\d') AND day_key >= '0001', try_cast(day_key AS DATE), NULL)
+        AS rate_date,
     if(quote.type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(quote.value::VARCHAR AS DECIMAL(18, 6)), NULL) AS rate
 FROM days
 LEFT JOIN json_each(coalesce(quotes, '{}')) AS quote ON true

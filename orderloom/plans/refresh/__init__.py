@@ -45,9 +45,10 @@ def refresh_catch_up(spark: SparkSession, input_dir: str, output_dir: str | None
 def rebuild_from_sources(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, stage: str | None = None
 ) -> DataFrame:
-    """Run ingest, clean, rates and totals, or one `stage` of these, resuming a stopped run; return the totals stacked."""
+    """Run ingest, clean, rates and totals, or one `stage` of these, resuming a stopped run; return both totals."""
     warehouse = Warehouse(spark, output_dir)
-    rebuild(warehouse, read_table(spark, input_dir, "order_pages", spread=True), read_table(spark, input_dir, "rate_payloads"), stage)
+    pages = read_table(spark, input_dir, "order_pages", spread=True)
+    rebuild(warehouse, pages, read_table(spark, input_dir, "rate_payloads"), stage)
     tables = warehouse.latest()
     return stacked_totals(tables) if tables.has(COUNTRY_TABLE) else empty_table(spark, STACKED_TOTALS)
 

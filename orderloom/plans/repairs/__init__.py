@@ -39,7 +39,8 @@ def double_counted_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def recoverable_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what country revenue would be if padding, case, decimal commas and near-miss dates were put right."""
-    return leakage.recoverable_revenue(read_table(spark, input_dir, "orders_raw", spread=True), _rates(spark, input_dir))
+    raw = read_table(spark, input_dir, "orders_raw", spread=True)
+    return leakage.recoverable_revenue(raw, read_table(spark, input_dir, "fx_rates"))
 
 
 def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,7 +51,3 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
 def product_name_resolution(spark: SparkSession, input_dir: str, *, max_edits: int = 2) -> DataFrame:
     """Decide which product names and skus are only other spellings of one product, and give each product one name."""
     return products.resolve_products(read_table(spark, input_dir, "orders_raw"), max_edits)
-
-
-def _rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "fx_rates")

@@ -1,6 +1,7 @@
 -- uses: eur_lines
 WITH lacking AS (
-    SELECT sku, count(*) AS unknown_lines, (sum(eur) FILTER (status = 'completed'))::DECIMAL(25, 2) AS unknown_revenue_eur
+    SELECT sku, count(*) AS unknown_lines,
+        (sum(eur) FILTER (status = 'completed'))::DECIMAL(25, 2) AS unknown_revenue_eur
     FROM eur_lines
     WHERE sku <> '' AND category = 'Unknown'
     GROUP BY sku

@@ -5,7 +5,9 @@ WITH orders AS (
     GROUP BY ALL
     HAVING count(DISTINCT customer_id) = 1
 ), addresses AS (
-    SELECT address, min(customer_id) AS by_email FROM addressed_lines GROUP BY ALL HAVING count(DISTINCT customer_id) = 1
+    SELECT address, min(customer_id) AS by_email FROM addressed_lines
+    GROUP BY ALL
+    HAVING count(DISTINCT customer_id) = 1
 )
 SELECT order_id, sku, customer_email, currency, line_total, coalesce(by_order, by_email) AS recovered_customer_id,
     CASE WHEN by_order IS NOT NULL THEN 'order' WHEN by_email IS NOT NULL THEN 'email' ELSE 'none' END AS method

@@ -1,5 +1,6 @@
 -- uses: typed(rows=orders_raw)
-SELECT typed_price AS unit_price, count(*) AS odd_rows, count(DISTINCT sku) AS skus, count(DISTINCT category) AS categories
+SELECT typed_price AS unit_price, count(*) AS odd_rows,
+    count(DISTINCT sku) AS skus, count(DISTINCT category) AS categories
 FROM (
     SELECT *, typed_price::DECIMAL(28, 4) AS price, quantile_disc(price, 0.5) OVER (PARTITION BY sku, currency) AS usual
     FROM typed

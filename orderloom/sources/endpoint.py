@@ -52,7 +52,11 @@ class HttpTransport:
 
 
 def fetch_pages(
-    spark: SparkSession, transport: Transport, source_id: int = 0, page_size: int = PAGE_SIZE, readers: int | None = None
+    spark: SparkSession,
+    transport: Transport,
+    source_id: int = 0,
+    page_size: int = PAGE_SIZE,
+    readers: int | None = None,
 ) -> DataFrame:
     """One complete fetch in the layout of `order_pages`, through the first page that is not full.
 
@@ -98,7 +102,9 @@ def fetched_rows(pages: DataFrame) -> DataFrame:
 def page_ranges(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """Per page: the range requested, how many of `fetched_rows` came, and their least and greatest order id."""
     received = rows.groupBy("page_no").agg(
-        F.count("*").alias("n_rows"), F.min("order_id").alias("first_order_id"), F.max("order_id").alias("last_order_id")
+        F.count("*").alias("n_rows"),
+        F.min("order_id").alias("first_order_id"),
+        F.max("order_id").alias("last_order_id"),
     )
     return pages.join(received, "page_no", "left").selectExpr(
         "bigint(page_no) * page_size AS range_start",

@@ -4,7 +4,7 @@ A fetch, (source_id, fetched_at), reads one source's export page by page. It cou
 page 0 through the first that is not full; whatever was stored after that page is ignored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import json_text
@@ -83,22 +83,18 @@ def page_rows(pages: DataFrame, *keep: str) -> DataFrame:
 
     Columns are taken by name: other keys are dropped, and missing ones are null. Numbers keep their spelling.
     """
-    objects = pages.select(*keep, "rows_before", F.posexplode(_objects_as_text()).alias("place", "object"))
-    return objects.selectExpr(*keep, "rows_before + place + 1 AS row_no", "object.*")
-
-
-def _objects_as_text() -> Column:
     schema = f"array<struct<{RAW_ORDERS}>>"
-    spelled = json_text.parse(json_text.quote_numbers("body"), schema)
-
-    # Quoting also reaches the numbers inside a nested value, so such a value is taken from the untouched body.
-    def restore_nested(quoted: Column, untouched: Column) -> Column:
-        return F.struct(
-            *(
-                F.when(untouched[column].rlike(r"^[\[{]"), untouched[column]).otherwise(quoted[column]).alias(column)
-                for column in ORDER_COLUMNS
-            )
-        )
-
-    with_nested = F.zip_with(spelled, json_text.parse("body", schema), restore_nested)
-    return F.when(F.col("body").rlike(_MAY_HOLD_NESTED_VALUE), with_nested).otherwise(spelled)
+    # Quoting also reaches the numbers inside a nested value, so a page that may hold one is parsed untouched as well.
+    untouched_body = F.when(F.col("body").rlike(_MAY_HOLD_NESTED_VALUE), F.col("body")).otherwise("[]")
+    readings = F.arrays_zip(
+        json_text.parse(json_text.quote_numbers("body"), schema).alias("quoted"),
+        json_text.parse(untouched_body, schema).alias("untouched"),
+    )
+    objects = pages.select(*keep, "rows_before", F.posexplode(readings).alias("place", "readings")).selectExpr(
+        *keep, "rows_before + place + 1 AS row_no", "readings.*"
+    )
+    values = (
+        f"if(left(untouched.{column}, 1) IN ('[', '{{'), untouched.{column}, quoted.{column}) AS {column}"
+        for column in ORDER_COLUMNS
+    )
+    return objects.selectExpr(*keep, "row_no", *values)

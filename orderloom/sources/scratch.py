@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block when it ends, so that a long-running job does not pile them up."""
+    """Remove the scratch folders made within the block when it ends, so that a stream does not pile them up."""
     with ExitStack() as removals:
         token = _scope.set(removals)
         try:

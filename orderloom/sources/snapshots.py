@@ -17,7 +17,10 @@ def write_snapshot(rows: DataFrame, path: str, compression: str = "none") -> Non
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str | StructType = RAW_ORDERS) -> DataFrame:
-    """The rows of a snapshot folder, or of a single file that is one JSON array. Damage fails the read."""
+    """The rows of a snapshot folder, or of a single file that is one JSON array. Damage fails the read.
+
+    An array cannot be split, so one task reads it; that form is for the small snapshots that other tools write.
+    """
     files = Files(spark, path)
     one_array = files.is_file(path) and files.read(path, _BYTES_TO_TELL_LAYOUT).lstrip().startswith(b"[")
     return spark.read.schema(schema).json(path, multiLine=one_array, mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT)

@@ -50,7 +50,7 @@ class Snapshot:
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
     def has(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._tables and self._tables[table]["schema"] is not None
 
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its parts, for this or any other reader."""
@@ -66,7 +66,8 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders of the tables that this release does not use: superseded, or left by a stopped or running job."""
         used = {name.partition(f"/{_PART}=")[0] for table in self._tables.values() for name in table["folders"]}
-        present = (f"{table}/{name}" for table in self._tables for name in self._files.names_in(f"{self._root}/{table}"))
+        listed = {table: self._files.names_in(f"{self._root}/{table}") for table in self._tables}
+        present = (f"{table}/{name}" for table, names in listed.items() for name in names)
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
@@ -93,7 +94,8 @@ class Release(Snapshot):
 
     def drop(self, table: str) -> None:
         """Leave a table out of this release, if it has it. Earlier releases can still read it."""
-        self._tables.pop(table, None)
+        if self.has(table):
+            self._tables[table] = {"schema": None, "folders": []}
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have scattered over small folders. Its rows keep their parts."""

@@ -16,7 +16,7 @@ from orderloom.streaming.runner import StreamJob
 
 
 def refund_matching(feed: DataFrame, within_hours: int = 168) -> StreamJob:
-    """Keep `refund_matches` current. A refund is stored at once, unmatched if need be, and corrected if its sale follows.
+    """Keep `refund_matches` current. A refund is stored at once, and corrected if its sale is stored later.
 
     A row can affect only refunds up to `within_hours` after it, and those look back just as far. A micro-batch
     therefore reads no more of `sales_and_refunds` than the days around its own.

@@ -1,4 +1,4 @@
-"""A small set of input tables that is as awkward as possible. Everything in it is made up, and much is corrupt on purpose.
+"""Small input tables that are as awkward as possible. Everything is made up, and much is corrupted on purpose.
 
 Keys collide, times tie, values sit on the limits of their types, and one key or another holds a third of the rows.
 """
@@ -34,7 +34,10 @@ _ODD_VALUES = {
     ],
     "currency": [None, "", "eur", "RON ", "XXX", "ß"],
     "country": [None, "", "ro", "RO ", "É", "é"],
-    "fx_reference_date": [None, "", "open", "2026-02-30", "2026-8-1", "0000-01-01", "0001-01-01", "9999-12-31", "2026-08-24\n"],
+    "fx_reference_date": [
+        *(None, "", "open", "2026-02-30", "2026-8-1"),
+        *("0000-01-01", "0001-01-01", "9999-12-31", "2026-08-24\n"),
+    ],
 }
 
 
@@ -106,7 +109,7 @@ def _feed(random: Random) -> list[dict]:
 
 
 def _pages(random: Random) -> list[dict]:
-    faults = [{"status": 503}, {"status": None}, {"body": None}, {"body": '[{"qty": 1}'}, {"body": "{}"}, {"body": "[1, 2]"}]
+    faults = [{"status": 503}, {"status": None}, *({"body": body} for body in (None, '[{"qty": 1}', "{}", "[1, 2]"))]
     pages = []
     for source in range(16):
         export = [_line(random) for _ in range(240 if source == 0 else random.randrange(9))]
@@ -125,7 +128,8 @@ def _pages(random: Random) -> list[dict]:
 
 def _as_sent(random: Random, line: dict) -> dict:
     sent = {key: value for key, value in line.items() if value is not None or random.random() < 0.5}
-    extras = [{}, {}, {"qty": 2, "unit_price": 12.5}, {"gift": True, "QTY": 9}, {"voucher": {"tags": ["a]", 1.5]}}, {"": []}]
+    nested = [{"voucher": {"tags": ["a]", 1.5]}}, {"": []}]
+    extras = [{}, {}, {"qty": 2, "unit_price": 12.5}, {"gift": True, "QTY": 9}, *nested]
     return {**sent, **random.choice(extras)}
 
 
@@ -139,11 +143,13 @@ def _stored_rates(random: Random) -> list[dict]:
 def _payloads(random: Random) -> list[dict]:
     def quotes() -> dict:
         days = [f"2026-08-{day:02d}" for day in range(1, 32) if random.random() < 0.7]
-        return {day: {"RON": random.choice([5.2537, 5.25370004, 5.3]), **random.choice([{}, {"HUF": 391}])} for day in days}
+        values, others = [5.2537, 5.25370004, 5.3], [{}, {"HUF": 391}]
+        return {day: {"RON": random.choice(values), **random.choice(others)} for day in days}
 
     bodies = [quotes() for _ in range(5)]
-    bodies += [None, "[]", json.dumps({"rates": quotes()})[:-5], "{}", {}, {"2026-08-01": 5}, {"2026-02-30": {"RON": 5}}]
-    bodies += [{"2026-08-01": quoted} for quoted in ({}, {"ron": 5}, {"RON": "5"}, {"RON": None}, {"RON": 4e-7}, {"RON": 1e6})]
+    bodies += [None, "[]", json.dumps({"rates": quotes()})[:-5], "{}"]
+    bodies += [{}, {"2026-08-01": 5}, {"2026-02-30": {"RON": 5}}, {"2026-08-01": {}}, {"2026-08-01": {"ron": 5}}]
+    bodies += [{"2026-08-01": {"RON": value}} for value in ("5", None, 4e-7, 1e6)]
     bodies += ['{"rates": {"2026-08-01": {"RON": 5}, "2026-08-01": {"RON": 5}}}']
     payloads = [payload(100 - number, body, at(hours=number // 2)) for number, body in enumerate(bodies, start=1)]
     return [*payloads, payload(200, quotes(), status=500), payload(201, quotes(), status=None)]
@@ -160,7 +166,11 @@ def _run_history(random: Random) -> dict[str, list[dict]]:
         for number in random.sample(range(100), 30)
     ]
     counts = [
-        {"run_id": random.randrange(100), "table_name": random.choice("ab"), "row_count": random.choice([None, 0, 49, 50, 100])}
+        {
+            "run_id": random.randrange(100),
+            "table_name": random.choice("ab"),
+            "row_count": random.choice([None, 0, 49, 50, 100]),
+        }
         for _ in range(400)
     ]
     return {"refresh_runs": runs, "run_row_counts": counts}

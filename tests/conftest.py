@@ -12,16 +12,17 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    derby_home = f"-Dderby.system.home={home}"
     session = build_session(
         "orderloom tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # The tables are too small for the optimising compiler to pay for itself.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_home}",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.orderloom.buckets": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -86,7 +86,8 @@ def corrupted(random: Random, text: str, alphabet: str) -> str:
     """The text with one or two characters inserted, replaced or left out."""
     for _ in range(random.randint(1, 2)):
         place = random.randrange(len(text) + 1)
-        text = text[:place] + random.choice(["", *random.sample(alphabet, 3)]) + text[place + random.choice([0, 1, 1]) :]
+        written = random.choice(["", *random.sample(alphabet, 3)])
+        text = text[:place] + written + text[place + random.choice([0, 1, 1]) :]
     return text
 
 
@@ -142,7 +143,7 @@ def bag(*rows: tuple) -> Counter:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows. Only floating-point values may differ, in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
     ours, theirs = Counter(_tuples(actual.select(exact))), Counter(_tuples(expected.select(exact)))

@@ -10,8 +10,8 @@ from tests.support import bag, feed_row, frame, order, rows_of
 
 
 def test_lines_merge_only_if_they_are_equal_after_typing(spark):
-    same = [order(), order(unit_price="10.0"), order(qty=" +1"), order(order_ts="1787223486"), order(unit_price="9.99995")]
-    others = [order(customer_email="A@shop.example"), order(category=None), order(category="Unknown"), order(category="")]
+    same = [order(unit_price="10.0"), order(unit_price="9.99995"), order(qty=" +1"), order(order_ts="1787223486")]
+    others = [order(customer_email="A@shop.example"), *(order(category=name) for name in (None, "Unknown", ""))]
     clean = clean_lines(frame(spark, "orders_raw", same + others))
     assert rows_of(clean, "category", "line_total") == bag(("Books", 10), ("Books", 10), ("Unknown", 10), ("", 10))
 

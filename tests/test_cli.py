@@ -9,7 +9,9 @@ from tests.support import bag, order, page, payload, rows_of, write_tables
 def test_commands_chain_through_one_warehouse(spark, warehouse, tmp_path, capsys):
     orders = [order(currency="RON", unit_price="50"), order(category="Garden", country="HU"), order(qty="two")]
     inputs = write_tables(
-        tmp_path / "in", order_pages=[page(0, orders, page_size=9)], rate_payloads=[payload(1, {"2026-08-21": {"RON": 5}})]
+        tmp_path / "in",
+        order_pages=[page(0, orders, page_size=9)],
+        rate_payloads=[payload(1, {"2026-08-21": {"RON": 5}})],
     )
     home = warehouse.root
     assert main(["ingest_orders", inputs, home]) == 0

@@ -97,7 +97,8 @@ def test_held_out_skus_get_their_category_without_their_label_being_seen(spark,
     ids=["no training sku", "no name", "no word"],
 )
 def test_categories_with_next_to_nothing_to_learn_from(spark, tmp_path, training, expected):
-    inputs = write_tables(tmp_path, orders_raw=[*training, order(sku="S0", product_name=None), order(sku="S7", category="")])
+    scored = [order(sku="S0", product_name=None), order(sku="S7", category="")]
+    inputs = write_tables(tmp_path, orders_raw=training + scored)
     predictions = rows_of(estimates.predict_missing_category(spark, inputs))
     assert predictions == bag(("S0", "test", "Books", *expected), ("S7", "unlabelled", None, *expected))
 
@@ -142,9 +143,11 @@ def test_the_forecast_keeps_up_with_the_mean_of_the_last_four_weeks(spark, sampl
 
 def test_the_forecast_learns_weekdays_and_ignores_one_absurd_day(spark, tmp_path):
     days = [date(2026, 7, 19) - timedelta(back) for back in range(140)]
-    lines = [order(sku=str(n), order_ts=f"{day}T10:00") for day in days for n in range(10 if day.weekday() == 6 else 40)]
+    sales = {day: 10 if day.weekday() == 6 else 40 for day in days}
+    lines = [order(sku=str(n), order_ts=f"{day}T10:00") for day in days for n in range(sales[day])]
     inputs = write_tables(tmp_path, orders_raw=[*lines, order(order_ts="2026-07-15T10:00", unit_price="90000000")])
-    forecast = dict(rows_of(estimates.forecast_country_revenue(spark, inputs, days=7), "day", "forecast_eur").elements())
+    week = estimates.forecast_country_revenue(spark, inputs, days=7)
+    forecast = dict(rows_of(week, "day", "forecast_eur").elements())
     assert [forecast[day] for day in sorted(forecast)] == pytest.approx([400] * 6 + [100], rel=0.1)
 
 
@@ -158,7 +161,9 @@ def test_the_forecast_learns_weekdays_and_ignores_one_absurd_day(spark, tmp_path
     ],
     ids=["categories", "refunds", "segments", "forecast"],
 )
-def test_models_cope_with_awkward_tiny_and_empty_tables(strained_spark, awkward_dir, empty_dir, tmp_path, plan, in_range):
+def test_models_cope_with_awkward_tiny_and_empty_tables(
+    strained_spark, awkward_dir, empty_dir, tmp_path, plan, in_range
+):
     tiny_dir = write_tables(tmp_path, orders_raw=[order(order_ts="2026-01-01T10:00"), order(sku="S5")])
     for folder in (awkward_dir, tiny_dir):
         assert set(rows_of(plan(strained_spark, folder).selectExpr(in_range))) == {(True,)}

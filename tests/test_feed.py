@@ -32,7 +32,8 @@ def test_derived_tables_follow_the_merge_and_a_second_run_changes_nothing(spark,
 
 
 def test_applied_feeds_are_in_force_for_all_readers_without_a_rewrite_of_the_clean_table(spark, tmp_path):
-    inputs = write_tables(tmp_path / "in", orders_raw=[order(), order(sku="S2")], order_feed=[feed_row(5, customer_id="2")])
+    stored = [order(), order(sku="S2")]
+    inputs = write_tables(tmp_path / "in", orders_raw=stored, order_feed=[feed_row(5, customer_id="2")])
     warehouse = warehouse_with(spark, inputs, str(tmp_path / "out"), "orders_clean", "fx_rates")
     clean_folders = warehouse.latest().folders("orders_clean")
     changes = incremental_customer_spend(spark, inputs, warehouse.root)

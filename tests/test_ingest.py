@@ -10,9 +10,11 @@ from py4j.protocol import Py4JJavaError
 
 from orderloom.errors import PageError
 from orderloom.jobs.ingest import ingest, restore_snapshot
+from orderloom.plans import operations
 from orderloom.search import count_present
 from orderloom.sources import endpoint
 from orderloom.sources.endpoint import HttpTransport, fetch_pages, fetched_rows, page_ranges
+from orderloom.sources.tables import read_table
 from tests.support import at, bag, frame, order, page, rows_of
 
 
@@ -66,11 +68,20 @@ def test_every_row_is_read_once_whatever_the_last_page_holds(spark, size, reader
     )
 
 
-def test_a_fetch_from_an_endpoint_can_be_landed(spark, warehouse):
-    with warehouse.release() as release:
-        ingest(release, fetch_pages(spark, export_of(25), source_id=4, page_size=10))
+def test_an_endpoint_is_landed_and_can_be_restored_from_its_snapshot(spark, warehouse, tmp_path, monkeypatch):
+    connections = []
+    monkeypatch.setattr(operations, "HttpTransport", lambda *address: connections.append(address) or export_of(25))
+    session = spark.newSession()
+    # The address and the token are made up for the test.
+    session.conf.set("spark.orderloom.secret.header.token", "made-up")
+    operations.ingest_endpoint(session, "https://shop.example/orders", warehouse.root, source_id=4, page_size=10)
+    assert connections == [("https://shop.example/orders", {"token": "made-up"})]
     assert rows_of(warehouse.read("orders_raw"), "source_id", "row_no") == bag(*((4, n) for n in range(1, 26)))
 
+    operations.restore_snapshot(spark, warehouse.latest().notes["snapshot"], str(tmp_path))
+    restored, landed = (read_table(spark, folder, "orders_raw") for folder in (str(tmp_path), warehouse.root))
+    assert rows_of(restored) == rows_of(landed)
+
 
 @pytest.mark.parametrize(
     ("transport", "complaint"),

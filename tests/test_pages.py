@@ -9,7 +9,7 @@ from orderloom.operators.exports import key_census
 from orderloom.sources.pages import fetch_outcomes, page_rows, summarise_pages, walk_pages
 from tests.support import bag, corrupted, frame, page, rows_of
 
-TRICKY_BODY = r'[{"qty": -0, "unit_price": 12.50, "sku": "a\":1.50,\\", "x": [1e2, {}]}, {"unit_price":1E+2,"qty":true}]'
+TRICKY_BODY = r'[{"qty": -0, "unit_price": 12.50, "sku": "a\":1.50,\\", "x": [1e2,{}]},{"unit_price":1E+2,"qty":true}]'
 
 
 def objects_in(body):
@@ -32,7 +32,8 @@ def landed(spark, bodies, *columns):
 
 def test_a_page_is_sound_exactly_if_it_is_one_array_of_objects(spark):
     random = Random(2)
-    bodies = ["", " [ ] ", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]}", "{}", "[null]", "[{}, 1]", "[[{}]]", "null", '[""]']
+    bodies = ["", " [ ] ", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]}"]
+    bodies += ["{}", "[null]", "[{}, 1]", "[[{}]]", "null", '[""]']
     bodies += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', "[{1: 2}]", "[{},]", '[{"a": "\t"}]', '[{"a": 1, "a": 2}]']
     bodies += [corrupted(random, TRICKY_BODY, '[]{}",:\\ 1.e-n') for _ in range(3000)]
     summaries = summarise_pages(frame(spark, "order_pages", [page(number, body) for number, body in enumerate(bodies)]))
@@ -53,8 +54,10 @@ def test_numbers_keep_their_spelling_whatever_the_strings_hold(spark):
 
 
 def test_columns_are_taken_by_exact_name_and_the_last_repeat_counts(spark):
-    body = r'[{"qty": 1, "qty": 2.0, "SKU": "x", "status": "a", "status": null, "\u0063ountry": "\u00e9\n", "channel": false}]'
-    assert landed(spark, [body], "qty", "sku", "status", "country", "channel") == bag(("2.0", None, None, "é\n", "false"))
+    body = r"""[{"qty": 1, "qty": 2.0, "SKU": "x", "status": "a", "status": null,
+                 "\u0063ountry": "\u00e9\n", "channel": false}]"""
+    expected = {"qty": "2.0", "sku": None, "status": None, "country": "é\n", "channel": "false"}
+    assert landed(spark, [body], *expected) == bag(tuple(expected.values()))
 
 
 def test_a_nested_value_lands_as_its_json_text(spark):

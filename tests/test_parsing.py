@@ -60,7 +60,8 @@ def test_parsers_agree_with_python_in_any_zone_and_mode(spark, parse, read, seed
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.ansi.enabled", ansi)
     random = Random(1)
-    texts = seeds + [corrupted(random, random.choice(seeds), "0123456789" * 3 + " \n\t+-.,:/TZe２") for _ in range(3000)]
+    alphabet = "0123456789" * 3 + " \n\t+-.,:/TZe２"
+    texts = seeds + [corrupted(random, random.choice(seeds), alphabet) for _ in range(3000)]
     assert evaluate(session, parse("text"), texts) == [or_none(read, text) for text in texts]
 
 

@@ -32,7 +32,8 @@ def assert_bands_equal_brute_force(clean):
             if len(inside) == len(kept):
                 break
             kept, passes = inside, passes + 1
-        expected[offer] = (len(prices), len(prices) - len(kept), passes, min(kept), max(kept), pytest.approx(float(centre)))
+        band = (min(kept), max(kept), pytest.approx(float(centre)))
+        expected[offer] = (len(prices), len(prices) - len(kept), passes, *band)
     assert {row[:2]: row[2:] for row in rows_of(price_bands(clean))} == expected
     return expected
 
@@ -61,7 +62,8 @@ def test_price_bands_are_exact_on_the_limit_and_inside_a_bin(strained_spark):
 
 
 def basket_lines(spark, contents):
-    return frame(spark, "orders_raw", [order(order_id=str(n), sku=sku) for n, skus in enumerate(contents) for sku in skus])
+    lines = [order(order_id=str(number), sku=sku) for number, skus in enumerate(contents) for sku in skus]
+    return frame(spark, "orders_raw", lines)
 
 
 @pytest.mark.parametrize(("min_orders", "tile_width"), [(1, 4), (2, 1), (3, 5), (5, 3)])

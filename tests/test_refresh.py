@@ -69,7 +69,8 @@ def test_catching_up_logs_each_attempt_once_also_across_a_stop(spark, warehouse,
         (43, at(hours=3), "success"),
         (44, at(hours=5), "failure"),
     )
-    assert [detail and detail.split(": ")[0] for *_, detail in log_of(warehouse)] == [None] + ["", "InvalidRatePayload"] * 2
+    error_types = [detail and detail.split(": ")[0] for *_, detail in log_of(warehouse)]
+    assert error_types == [None, "", "InvalidRatePayload", "", "InvalidRatePayload"]
 
 
 def test_catching_up_on_an_empty_log_takes_every_payload(spark, tmp_path, empty_dir):

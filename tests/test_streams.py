@@ -14,7 +14,19 @@ from orderloom.sources.tables import read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import landing, revenue
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_table, at, bag, feed_row, order, page, rate, rows_of, run_sql, write_tables
+from tests.support import (
+    add_file,
+    assert_same_table,
+    at,
+    bag,
+    feed_row,
+    order,
+    page,
+    rate,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 STREAMS = [name for name in PLANS if name.startswith("stream_")]
 
@@ -97,7 +109,8 @@ def test_a_batch_that_stops_midway_leaves_no_trace_and_spend_is_taken_back(strai
 
 
 def test_a_running_stream_shows_no_row_of_an_incomplete_fetch(spark, warehouse, tmp_path):
-    inputs = write_tables(tmp_path / "in", order_pages=[page(0, [order(sku="old")] * 2), page(1, [], fetched_at=at(hours=1))])
+    halves = [page(0, [order(sku="old")] * 2), page(1, [], fetched_at=at(hours=1))]
+    inputs = write_tables(tmp_path / "in", order_pages=halves)
     query = landing.ingest_pages(stream_table(spark, inputs, "order_pages")).start(warehouse, every="100 milliseconds")
 
     def landed_after(*pages):

@@ -53,14 +53,16 @@ QUOTES = st.tuples(st.sampled_from(["RON", "HUF"]), DAYS)
 @given(rates=st.dictionaries(QUOTES, st.integers(-1, 9)), wanted=st.lists(QUOTES, min_size=20, max_size=40))
 def test_the_join_keeps_every_line_and_equals_a_search_through_all_rates(spark, rates, wanted):
     def search(currency, day):
-        return max((on for (of, on), value in rates.items() if of == currency and on <= day and value > 0), default=None)
+        usable = [on for (of, on), value in rates.items() if of == currency and value > 0]
+        return max((on for on in usable if on <= day), default=None)
 
     lines = converted(
         spark,
         *(order(currency=currency, fx_reference_date=str(day)) for currency, day in wanted),
         rates=[rate(str(day), str(value), currency) for (currency, day), value in rates.items()],
     )
-    assert rows_of(lines, "currency", "fx_reference_date", "rate_date") == bag(*((*one, search(*one)) for one in wanted))
+    expected = bag(*((currency, day, search(currency, day)) for currency, day in wanted))
+    assert rows_of(lines, "currency", "fx_reference_date", "rate_date") == expected
 
 
 def test_spend_counts_completed_lines_and_is_rounded_once(spark, warehouse):
@@ -77,8 +79,10 @@ def test_spend_counts_completed_lines_and_is_rounded_once(spark, warehouse):
     with warehouse.release() as release:
         report = build_customer_spend(release, clean, frame(spark, "fx_rates", RATES))
     cent = Decimal("0.01")
-    assert rows_of(warehouse.read("customer_spend_eur")) == bag(("7", 10), ("007", None), ("small", cent), ("half", cent))
-    assert (report["customers"], report["foreign_lines"], list(report["top_customers"])) == (4, 6, ["7", "half", "small"])
+    spend = warehouse.read("customer_spend_eur")
+    assert rows_of(spend) == bag(("7", 10), ("007", None), ("small", cent), ("half", cent))
+    assert (report["customers"], report["foreign_lines"]) == (4, 6)
+    assert list(report["top_customers"]) == ["7", "half", "small"]
 
 
 def test_the_threshold_is_tested_strictly_and_before_rounding(spark, warehouse):
@@ -108,9 +112,10 @@ def test_the_audit_sample_is_repeatable_and_draws_real_lines_from_every_stratum(
     lines = read_converted(spark, awkward_dir)
     sample = rate_audit.audit_sample(lines, TODAY)
     draws = defaultdict(list)
-    for currency, kind, size, draw_no in rows_of(sample, "currency", "match_kind", "stratum_lines", "draw_no").elements():
+    for currency, kind, draw_no, size, *_ in rows_of(sample).elements():
         draws[currency, kind, size].append(draw_no)
-    strata = rows_of(rate_audit.fallback_audit(lines, TODAY).where("match_kind <> 'base'"), "currency", "match_kind", "lines")
+    audit = rate_audit.fallback_audit(lines, TODAY).where("match_kind <> 'base'")
+    strata = rows_of(audit, "currency", "match_kind", "lines")
     assert {stratum: sorted(numbers) for stratum, numbers in draws.items()} == {
         stratum: list(range(1, min(stratum[2], 20) + 1)) for stratum in strata
     }

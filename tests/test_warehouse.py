@@ -48,6 +48,15 @@ def test_a_reader_keeps_its_release_and_the_slower_of_two_writers_fails(spark, w
     assert (ids(earlier), ids(warehouse.read("a"))) == ([0], [0, 1])
 
 
+def test_a_dropped_table_is_gone_but_its_files_are_only_listed(spark, warehouse):
+    with warehouse.release() as release:
+        earlier, folders = release.replace("a", spark.range(1)), release.folders("a")
+    with warehouse.release() as release:
+        release.drop("a")
+    assert not warehouse.latest().has("a")
+    assert (ids(earlier), warehouse.latest().unused_folders()) == ([0], folders)
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, warehouse):
     part = F.expr("id DIV 2")
     with warehouse.release() as release:
