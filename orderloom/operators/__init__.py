@@ -1 +1,8 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept.
+
+Most are lazy. Those that must measure a lookup, fix the boundaries of slices or iterate run Spark jobs when called,
+and keep what they computed in the shared scratch folder.
+
+Where a docstring asks for a "stored" frame, the frame is read more than once: pass one that comes straight from files,
+such as a warehouse table or the result of `materialize`.
+"""

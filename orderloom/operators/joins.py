@@ -13,8 +13,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from orderloom.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BYTES_PER_VALUE = 16
 
+_ALWAYS_SMALL_BYTES = 2 * 1024 * 1024
 _KEY_SAMPLE = 0.02
 _SHARES_PER_TASK = 4
 
@@ -24,9 +26,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    The lookup is broadcast only if it measures below the session's `spark.sql.autoBroadcastJoinThreshold`, and
-    joined with salted keys otherwise. Measuring evaluates it once more, so pass a stored or materialized frame, or
-    give a proven upper bound as `lookup_bytes`.
+    The lookup is broadcast only if it measures below `broadcast_limit`, and joined with salted keys otherwise.
+    Measuring evaluates it once more, so pass a stored frame, or give a proven upper bound as `lookup_bytes`.
     """
     size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= broadcast_limit(rows.sparkSession):
@@ -70,10 +71,16 @@ def measured_bytes(frame: DataFrame) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
+    """The most bytes that may be broadcast: `BROADCAST_SETTING`, or else Spark's own threshold.
+
+    That threshold is often switched off for fear of wrong estimates, which is no reason to shuffle all orders for a
+    table that has been measured to be tiny.
+    """
+    if chosen := spark.conf.get(BROADCAST_SETTING, None):
+        return int(chosen)
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return max(int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit), _ALWAYS_SMALL_BYTES)
 
 
 def _salts_of_busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

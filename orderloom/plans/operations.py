@@ -45,12 +45,6 @@ def export_to_database(
     return database_jobs.export_tables(Warehouse(spark, warehouse_dir), database)
 
 
-def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> None:
-    """Rewrite a table that many appends have scattered over small files. Run it while no other job writes."""
-    with Warehouse(spark, warehouse_dir).release() as release:
-        release.compact(table)
-
-
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> str:
     """List the table folders that the latest release no longer uses, for a retention policy to remove."""
     return "\n".join(Warehouse(spark, warehouse_dir).latest().unused_folders())

@@ -72,7 +72,9 @@ def _days(payloads: DataFrame, required_currency: str) -> DataFrame:
     """
     tagged = json_text.quote_numbers(json_text.tag_strings("body"))
     document = json_text.parse_whole(tagged, f"struct<{STRING_TAG}rates: string>")
-    documents = payloads.select("payload_id", "fetched_at", "http_status", document.alias("document"))
+    # Shuffling before the parse spreads its work, and spares every later step per payload a shuffle of its own.
+    spread = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
+    documents = spread.select("payload_id", "fetched_at", "http_status", document.alias("document"))
     calendars = documents.withColumn("days", json_text.parse(f"document.{STRING_TAG}rates", "map<string, string>"))
     # What holds for the whole payload is settled before its days are spread out, or it would be repeated for each.
     shapes = calendars.withColumns(

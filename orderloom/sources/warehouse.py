@@ -3,7 +3,7 @@
 Overwriting a folder in place leaves it empty when the write fails. Here every write goes to a new folder, and a
 small numbered manifest says which folders make up each table:
 
-    <root>/<table>/<random name>/[part=<value>/]*.parquet
+    <root>/<table>/<generation>-<random name>/[part=<value>/]*.parquet
     <root>/_releases/<number>.json
 
 Creating the next manifest publishes all tables of a release at once. Nothing is ever changed or removed, so
@@ -12,7 +12,8 @@ readers of an earlier release are not disturbed and a stopped job leaves only un
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -32,6 +33,7 @@ logger = logging.getLogger(__name__)
 BUCKETS_SETTING = "spark.orderloom.buckets"
 
 _PART = "part"
+_FOLDERS_PER_MERGE = 16
 
 
 class Snapshot:
@@ -56,8 +58,7 @@ class Snapshot:
         """The Parquet folders of a table, or of some of its parts, for this or any other reader."""
         if not self.has(table):
             raise MissingTable(f"{table} has not been published in {self._root}")
-        folders = self._tables[table]["folders"]
-        return [f"{self._root}/{folder}" for folder in folders if parts is None or _part_of(folder) in parts]
+        return self._paths(name for name in self._tables[table]["folders"] if parts is None or _part_of(name) in parts)
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
@@ -68,7 +69,10 @@ class Snapshot:
         used = {name.partition(f"/{_PART}=")[0] for table in self._tables.values() for name in table["folders"]}
         listed = {table: self._files.names_in(f"{self._root}/{table}") for table in self._tables}
         present = (f"{table}/{name}" for table, names in listed.items() for name in names)
-        return [f"{self._root}/{folder}" for folder in present if folder not in used]
+        return self._paths(name for name in present if name not in used)
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self._root}/{name}" for name in names]
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"])).parquet(*folders)
@@ -90,19 +94,15 @@ class Release(Snapshot):
 
     def append(self, table: str, rows: DataFrame, part_by: Column | None = None) -> DataFrame:
         """Add rows to a table, creating it if absent, and return the added rows as stored."""
-        return self._stage(table, rows, part_by, kept=self._stored(table))
+        added = self._stage(table, rows, part_by, kept=self._stored(table))
+        self._merge_small_folders(table)
+        return added
 
     def drop(self, table: str) -> None:
         """Leave a table out of this release, if it has it. Earlier releases can still read it."""
         if self.has(table):
             self._tables[table] = {"schema": None, "folders": []}
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have scattered over small folders. Its rows keep their parts."""
-        if folders := self.folders(table):
-            part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
-            self.replace(table, self.read(table), part if _part_of(folders[0]) else None)
-
     def new_folder(self, kind: str) -> str:
         """An unused path in the warehouse for files that are not a table."""
         return f"{self._root}/{kind}/{uuid4().hex}"
@@ -126,8 +126,23 @@ class Release(Snapshot):
     def _stored(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if self.has(table) else []
 
-    def _stage(self, table: str, rows: DataFrame, part_by: Column | None, kept: list[str]) -> DataFrame:
-        folder = f"{table}/{uuid4().hex}"
+    def _merge_small_folders(self, table: str, generation: int = 0) -> None:
+        """Where a part has many folders of one generation, merge them into one of the next.
+
+        After n appends a part has about log n folders, and each row has been rewritten about log n times.
+        """
+        peers = [name for name in self._stored(table) if name.startswith(f"{table}/{generation}-")]
+        per_part = Counter(map(_part_of, peers))
+        if crowded := {name for name in peers if per_part[_part_of(name)] >= _FOLDERS_PER_MERGE}:
+            part_by = None if "" in per_part else F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
+            kept = [name for name in self._stored(table) if name not in crowded]
+            self._stage(table, self._read_folders(table, self._paths(crowded)), part_by, kept, generation + 1)
+            self._merge_small_folders(table, generation + 1)
+
+    def _stage(
+        self, table: str, rows: DataFrame, part_by: Column | None, kept: list[str], generation: int = 0
+    ) -> DataFrame:
+        folder = f"{table}/{generation}-{uuid4().hex}"
         path = f"{self._root}/{folder}"
         if part_by is None:
             rows.write.parquet(path)
@@ -137,7 +152,7 @@ class Release(Snapshot):
             rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
             written = [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-        return self._read_folders(table, [f"{self._root}/{name}" for name in written])
+        return self._read_folders(table, self._paths(written))
 
 
 class Warehouse:

@@ -37,6 +37,7 @@ def strained_spark(spark):
     """A session in which small data takes the paths of large data, in a time zone with daylight saving."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.orderloom.broadcastBytes", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")

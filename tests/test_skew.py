@@ -35,9 +35,9 @@ def test_identical_rows_of_a_busy_key_reach_several_tasks(strained_spark, busy):
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3m")
     rows = skewed_rows(session, 300).selectExpr("string(key) AS key")
-    short, long = (session.range(100).selectExpr(f"repeat(id, {times}) AS key") for times in (1, 1000))
+    short, long = (session.range(100).selectExpr(f"repeat(id, {times}) AS key") for times in (1, 20000))
     assert "SortMergeJoin" not in physical_plan(lookup_join(rows, short, ["key"]))
     assert "SortMergeJoin" in physical_plan(lookup_join(rows, long, ["key"]))
     assert prefilter(rows, short).count() < prefilter(rows, long).count() == 300

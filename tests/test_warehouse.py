@@ -69,17 +69,25 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, warehouse):
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_only_new_rows_are_appended_and_compaction_keeps_them_in_their_parts(request, tmp_path, session):
+def test_only_new_rows_are_appended(request, tmp_path, session):
     spark = request.getfixturevalue(session)
     warehouse = Warehouse(spark, str(tmp_path))
     for size, added in ((2, [0, 1]), (2, []), (4, [2, 3])):
         with warehouse.release() as release:
             rows = spark.range(size).selectExpr("id", "string(NULL) AS note")
             assert ids(append_new(release, "a", rows, F.expr("id % 2"))) == added
+    assert ids(warehouse.read("a")) == [0, 1, 2, 3]
+
+
+def test_many_appends_are_merged_into_few_folders_and_keep_their_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.warehouse._FOLDERS_PER_MERGE", 2)
     with warehouse.release() as release:
-        release.compact("a")
-    assert len(warehouse.latest().folders("a")) == 2
-    assert ids(warehouse.latest().read("a", {"1"})) == [1, 3]
+        for number in range(5):
+            assert ids(release.append("whole", spark.range(number, number + 1))) == [number]
+            release.append("in_parts", spark.range(number, number + 1), F.expr("id % 2"))
+    assert (len(release.folders("whole")), ids(warehouse.read("whole"))) == (2, [0, 1, 2, 3, 4])
+    assert (len(release.folders("in_parts")), ids(warehouse.read("in_parts"))) == (3, [0, 1, 2, 3, 4])
+    assert ids(release.read("in_parts", {"1"})) == [1, 3]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
