@@ -82,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
     if isinstance(result, DataFrame):
-        result.show(truncate=40)
+        (result.orderBy("position") if result.columns[0] == "position" else result).show(truncate=40)
     elif result is not None:
         print(result)
     return 0

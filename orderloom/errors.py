@@ -6,7 +6,7 @@ class PipelineError(Exception):
 
 
 class MissingTable(PipelineError):
-    """A table that a step needs has not been published."""
+    """A table that a step needs is not there."""
 
 
 class ConcurrentRelease(PipelineError):

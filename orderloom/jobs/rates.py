@@ -1,11 +1,15 @@
 """Loading the provider's responses into the rate table."""
 
 import logging
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidRatePayload
+from orderloom.jobs.updates import next_id
+from orderloom.operators.rate_audit import needed_rate_dates
 from orderloom.operators.rates import merge_rates
 from orderloom.schemas import RATE_COLUMNS, TABLES
 from orderloom.sources.payloads import FAULTS, OK, payload_verdicts, valid_quotes
@@ -15,6 +19,28 @@ from orderloom.sources.warehouse import Release
 logger = logging.getLogger(__name__)
 
 
+def fetch_payload(
+    release: Release, clean: DataFrame, ask: Callable[[date, date], tuple[int, str]], today: date
+) -> DataFrame:
+    """Ask the provider for the dates that the foreign lines need, and add the response to `rate_payloads`.
+
+    Whatever comes is kept, also an error or no answer at all; it is judged when it is loaded. Returns the new row.
+    """
+    start, end = needed_rate_dates(clean, today).agg(F.min("start_date"), F.max("end_date")).first()
+    try:
+        status, body = ask(start or today, end or today)
+    except OSError as error:
+        logger.warning("the rate provider did not answer: %s", error)
+        status, body = None, None
+    response = release.spark.range(1, numPartitions=1).select(
+        F.lit(next_id(release, "rate_payloads", "payload_id")).cast("bigint").alias("payload_id"),
+        F.current_timestamp().alias("fetched_at"),
+        F.lit(status).cast("int").alias("http_status"),
+        F.lit(body).cast("string").alias("body"),
+    )
+    return release.append("rate_payloads", response)
+
+
 def load_rates(release: Release, payloads: DataFrame) -> bool:
     """Replace `fx_rates` with the valid payload fetched last. If none is valid, leave it and return False."""
     chosen = choose_payload(release, payloads)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from orderloom.jobs.updates import next_id
 from orderloom.operators.monitoring import FAILURE, SUCCESS
 from orderloom.sources.warehouse import Release, Warehouse
 
@@ -37,8 +38,7 @@ def failures_logged(warehouse: Warehouse) -> Iterator[None]:
 
 
 def _append_run(release: Release, status: str, detail: str, at_micros: int | None) -> int:
-    last_id = release.read(RUN_LOG).agg(F.max("id")).first()[0] if release.has(RUN_LOG) else None
-    run_id = (last_id or 0) + 1
+    run_id = next_id(release, RUN_LOG, "id")
     run = release.spark.range(1, numPartitions=1).select(
         F.lit(run_id).cast("bigint").alias("id"),
         (F.current_timestamp() if at_micros is None else F.timestamp_micros(F.lit(at_micros))).alias("run_at"),

@@ -9,6 +9,12 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release, parts_of
 
 
+def next_id(release: Release, table: str, column: str) -> int:
+    """One more than the table's greatest id, or 1. Two writers cannot both publish it, since one release would fail."""
+    greatest = release.read(table).agg(F.max(column)).first()[0] if release.has(table) else None
+    return (greatest or 0) + 1
+
+
 def upsert(release: Release, table: str, rows: DataFrame, keys: DataFrame, part_by: Column) -> None:
     """Put `rows` in place of the table's rows that match the stored frame `keys`, which determines their part."""
     if not release.has(table):

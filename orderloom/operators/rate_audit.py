@@ -32,9 +32,9 @@ def date_coverage(clean: DataFrame, today: date) -> DataFrame:
     )
 
 
-def required_rate_windows(clean: DataFrame, rates: DataFrame, today: date) -> DataFrame:
-    """Per foreign currency: the dates to fetch rates for, and whether a stored rate already covers the first."""
-    windows = (
+def needed_rate_dates(clean: DataFrame, today: date) -> DataFrame:
+    """Per foreign currency: its dated lines and the span of their reference dates, neither end after today."""
+    return (
         clean.where(f"currency <> '{BASE_CURRENCY}' AND fx_reference_date IS NOT NULL")
         .groupBy("currency")
         .agg(
@@ -43,6 +43,11 @@ def required_rate_windows(clean: DataFrame, rates: DataFrame, today: date) -> Da
             F.least(F.max("fx_reference_date"), F.lit(today)).alias("end_date"),
         )
     )
+
+
+def required_rate_windows(clean: DataFrame, rates: DataFrame, today: date) -> DataFrame:
+    """`needed_rate_dates`, and whether a stored rate already covers the first of them."""
+    windows = needed_rate_dates(clean, today)
     first_rates = usable_rates(rates).groupBy("currency").agg(F.min("rate_date").alias("first_rate_date"))
     return windows.join(first_rates, "currency", "left").selectExpr(
         *windows.columns, "(first_rate_date <= start_date) IS TRUE AS start_covered"

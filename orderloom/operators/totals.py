@@ -52,23 +52,28 @@ def countries_above_threshold(revenue: DataFrame) -> DataFrame:
     return revenue.where("above_threshold").select("country", "total_revenue_eur")
 
 
+def by_falling(total: str, key: str) -> list[Column]:
+    """The order in which totals are listed. Unknown totals come first, where they are noticed; ties go by key."""
+    return [F.desc_nulls_first(total), F.asc_nulls_last(key)]
+
+
 def ranked_countries(revenue: DataFrame) -> DataFrame:
-    """`country_revenue` with positions by falling total. Unknown totals come first, where they are noticed."""
-    order = [F.desc_nulls_first("total_revenue_eur"), F.asc_nulls_last("country")]
-    ranked = ordered_groups(revenue, [], order).with_sums_before(ahead=F.lit(1)).rows
+    """`country_revenue` with positions by falling total."""
+    countries = ordered_groups(revenue, [], by_falling("total_revenue_eur", "country"))
+    ranked = countries.with_sums_before(ahead=F.lit(1)).rows
     return ranked.selectExpr("int(ahead + 1) AS position", *revenue.columns)
 
 
 def top_customers(spend: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the highest known spend, from `customer_spend`."""
-    order = [F.desc("total_spend_eur"), F.asc("customer_id")]
+    order = by_falling("total_spend_eur", "customer_id")
     top = spend.where("total_spend_eur IS NOT NULL").orderBy(*order).limit(places)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "customer_id", "total_spend_eur")
 
 
 def spend_concentration(spend: DataFrame) -> DataFrame:
     """All customers of `customer_spend` ranked, with the share of all spend held down to each position."""
-    customers = ordered_groups(spend, [], [F.desc_nulls_first("total_spend_eur"), F.asc("customer_id")])
+    customers = ordered_groups(spend, [], by_falling("total_spend_eur", "customer_id"))
     all_spend = customers.rows.agg(F.sum("total_spend_eur").cast("double")).scalar()
     ranked = customers.with_sums_before(ahead=F.lit(1), spend_ahead=F.col("total_spend_eur")).rows.selectExpr(
         "ahead + 1 AS position",

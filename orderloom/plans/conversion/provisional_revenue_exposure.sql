@@ -8,8 +8,9 @@ WITH sums AS (
     GROUP BY country
 ), moved AS (
     SELECT *,
-        settled + (provisional / 1.05)::DECIMAL(38, 16) AS low,
-        settled + (provisional / 0.95)::DECIMAL(38, 16) AS high
+        (provisional::DECIMAL(38, 8) * 100000000)::HUGEINT AS scaled,
+        settled + (scaled * 100 // 105)::DECIMAL(38, 0) * 0.00000001 AS low,
+        settled + (scaled * 100 // 95)::DECIMAL(38, 0) * 0.00000001 AS high
     FROM sums
 )
 SELECT country, settled::DECIMAL(25, 2) AS settled_eur, provisional::DECIMAL(25, 2) AS provisional_eur,

@@ -1,17 +1,22 @@
 """Moving data between a warehouse and other systems, and keeping the warehouse in shape.
 
-Credentials are taken from the session's settings, so that they appear neither in code nor on a command line.
+Credentials are taken from the session's settings, which a properties file can hold and Spark hides in its logs.
 """
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import database as database_jobs
 from orderloom.jobs import ingest
+from orderloom.jobs.rates import fetch_payload
+from orderloom.plans.inputs import read_clean
 from orderloom.sources.database import Database
-from orderloom.sources.endpoint import PAGE_SIZE, HttpTransport, fetch_pages
+from orderloom.sources.endpoint import PAGE_SIZE, HttpTransport, fetch_pages, http_get
 from orderloom.sources.warehouse import Warehouse
 
 HEADER_SETTINGS = "spark.orderloom.secret.header."
+RATE_HEADER_SETTINGS = "spark.orderloom.secret.rateHeader."
 JDBC_SETTINGS = "spark.orderloom.secret.jdbc."
 
 
@@ -25,6 +30,19 @@ def ingest_endpoint(
     return release.read("fetch_outcomes")
 
 
+def fetch_rate_payload(spark: SparkSession, url: str, warehouse_dir: str) -> DataFrame:
+    """Ask the rate provider for the dates that the orders need, and keep its response for the next refresh.
+
+    `{start}` and `{end}` in the URL stand for the first and last day, which is never after the current UTC day.
+    """
+
+    def ask(start: date, end: date) -> tuple[int, str]:
+        return http_get(url.format(start=start, end=end), _settings_under(spark, RATE_HEADER_SETTINGS))
+
+    with Warehouse(spark, warehouse_dir).release() as release:
+        return fetch_payload(release, read_clean(spark, warehouse_dir), ask, datetime.now(UTC).date())
+
+
 def restore_snapshot(spark: SparkSession, snapshot: str, output_dir: str) -> None:
     """Replace the raw orders with a snapshot: a folder of JSON lines, or one file that is a JSON array."""
     with Warehouse(spark, output_dir).release() as release:

@@ -13,6 +13,7 @@ from orderloom.jobs.run_log import ROW_COUNTS, RUN_LOG
 from orderloom.jobs.totals import COUNTRY_TABLE, STACKED_TOTALS, stacked_totals
 from orderloom.operators import monitoring
 from orderloom.plans.inputs import warehouse_with
+from orderloom.schemas import TABLES
 from orderloom.sources.tables import empty_table, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ def refresh_catch_up(spark: SparkSession, input_dir: str, output_dir: str | None
     """After an outage, refresh once for each rate payload that came since the last logged run; return the log."""
     warehouse = warehouse_with(spark, input_dir, output_dir, "orders_clean", RUN_LOG)
     catch_up(warehouse, read_table(spark, input_dir, "rate_payloads"))
-    return warehouse.read(RUN_LOG)
+    return warehouse.read(RUN_LOG) if warehouse.latest().has(RUN_LOG) else empty_table(spark, TABLES[RUN_LOG])
 
 
 def rebuild_from_sources(

@@ -17,7 +17,7 @@ def customer_spend_eur(spark: SparkSession, input_dir: str, output_dir: str | No
     clean = read_clean_stored(spark, input_dir, "customer_id", "status", "currency", "fx_reference_date", "line_total")
     with Warehouse(spark, output_dir).release() as release:
         build_customer_spend(release, clean, read_table(spark, input_dir, "fx_rates"))
-    return release.read(CUSTOMER_TABLE)
+    return release.read(CUSTOMER_TABLE).orderBy(totals.by_falling("total_spend_eur", "customer_id"))
 
 
 def country_category_revenue(
@@ -32,7 +32,7 @@ def country_category_revenue(
     clean, rates = read_clean(spark, input_dir), read_table(spark, input_dir, "fx_rates")
     with Warehouse(spark, output_dir).release() as release:
         build_country_revenue(release, clean, rates, categories, threshold)
-    return release.read(COUNTRY_TABLE)
+    return release.read(COUNTRY_TABLE).orderBy(totals.by_falling("total_revenue_eur", "country"))
 
 
 def country_revenue_all(

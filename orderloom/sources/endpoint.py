@@ -43,12 +43,18 @@ class HttpTransport:
     timeout_seconds: float = 60
 
     def __call__(self, first: int, last: int) -> tuple[int, str]:
-        request = Request(self.url, headers={**self.headers, "Range-Unit": "items", "Range": f"{first}-{last}"})
-        try:
-            with urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.read().decode()
-        except HTTPError as error:
-            return (200, "[]") if error.code == _RANGE_NOT_SATISFIABLE else (error.code, str(error.reason))
+        headers = {**self.headers, "Range-Unit": "items", "Range": f"{first}-{last}"}
+        status, body = http_get(self.url, headers, self.timeout_seconds)
+        return (200, "[]") if status == _RANGE_NOT_SATISFIABLE else (status, body)
+
+
+def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float = 60) -> tuple[int, str]:
+    """The status and body of the answer, also for an error status. Raises `OSError` if no answer comes."""
+    try:
+        with urlopen(Request(url, headers=dict(headers)), timeout=timeout_seconds) as response:
+            return response.status, response.read().decode()
+    except HTTPError as error:
+        return error.code, str(error.reason)
 
 
 def fetch_pages(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.errors import MissingTable
 from orderloom.schemas import TABLES
 from orderloom.sources.files import Files
 from orderloom.sources.warehouse import Snapshot
@@ -26,9 +27,12 @@ def read_table(spark: SparkSession, location: str, table: str, spread: bool = Fa
     reader, published = spark.read.schema(TABLES[table]), Snapshot(spark, location)
     if published.has(table):
         return reader.parquet(*published.folders(table))
-    rows = reader.parquet(_path(location, table))
+    files, path = Files(spark, location), _path(location, table)
+    if not files.exists(path):
+        raise MissingTable(f"{location} holds neither a published {table} nor {table}.parquet")
+    rows = reader.parquet(path)
     if spread:
-        size, cores = Files(spark, location).size(_path(location, table)), spark.sparkContext.defaultParallelism
+        size, cores = files.size(path), spark.sparkContext.defaultParallelism
         splits, tasks = max(size // _SMALLEST_SPLIT_BYTES, 1), min(size // _SMALLEST_TASK_BYTES, cores)
         if tasks > 2 * splits:
             return rows.repartition(tasks, "_metadata.row_index")

@@ -34,6 +34,7 @@ BUCKETS_SETTING = "spark.orderloom.buckets"
 
 _PART = "part"
 _FOLDERS_PER_MERGE = 16
+_SALTS_PER_PART = 8
 
 
 class Snapshot:
@@ -148,8 +149,10 @@ class Release(Snapshot):
             rows.write.parquet(path)
             written = [folder]
         else:
-            # Rebalancing gathers a small part into one file and splits a large one over many tasks.
-            rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            # Gathering the parts keeps files few. The salt shares out a busy part, such as the current month, and
+            # rebalancing splits whatever is still too large for one task.
+            placed = rows.withColumns({_PART: part_by, "_salt": F.spark_partition_id() % _SALTS_PER_PART})
+            placed.hint("rebalance", _PART, "_salt").drop("_salt").write.partitionBy(_PART).parquet(path)
             written = [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
         return self._read_folders(table, self._paths(written))

@@ -14,6 +14,7 @@ def test_commands_chain_through_one_warehouse(spark, warehouse, tmp_path, capsys
         rate_payloads=[payload(1, {"2026-08-21": {"RON": 5}})],
     )
     home = warehouse.root
+    assert main(["clean_orders", home, home]) == 1
     assert main(["ingest_orders", inputs, home]) == 0
     assert main(["clean_orders", home, home, "--strict"]) == 1
     assert main(["clean_orders", home, home]) == 0

@@ -4,7 +4,9 @@ import pytest
 
 from orderloom.errors import InvalidRatePayload, SuspiciousRowCount
 from orderloom.jobs import rebuild, refresh, totals
+from orderloom.plans import operations
 from orderloom.plans import refresh as plans
+from orderloom.plans.cleaning import clean_orders
 from orderloom.sources.tables import read_table
 from tests.support import add_file, at, bag, frame, order, page, payload, rows_of, stopping, write_tables
 
@@ -79,6 +81,27 @@ def test_catching_up_on_an_empty_log_takes_every_payload(spark, tmp_path, empty_
     assert plans.refresh_catch_up(spark, empty_dir).isEmpty()
 
 
+def test_fetched_payloads_cover_the_orders_and_feed_the_refresh(spark, warehouse, tmp_path, monkeypatch):
+    asked = []
+
+    def answer_only_once(url, headers):
+        asked.append(url)
+        if len(asked) > 1:
+            raise TimeoutError
+        return 200, '{"rates": {"2025-01-03": {"RON": 5}}}'
+
+    monkeypatch.setattr(operations, "http_get", answer_only_once)
+    lines = [order(currency="RON", fx_reference_date=day) for day in ("2025-01-05", "2025-02-01")] + [order()]
+    clean_orders(spark, write_tables(tmp_path / "in", orders_raw=lines), warehouse.root)
+    for _ in range(2):
+        operations.fetch_rate_payload(spark, "https://rates.example/{start}/{end}", warehouse.root)
+    assert set(asked) == {"https://rates.example/2025-01-05/2025-02-01"}
+
+    log = plans.refresh_catch_up(spark, warehouse.root, warehouse.root)
+    assert rows_of(log, "id", "status") == bag((1, "success"), (2, "failure"))
+    assert published(warehouse) == [[5], [14], []]
+
+
 def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, warehouse):
     pages, payloads = frame(spark, "order_pages", [page(0, ORDERS)]), frame(spark, "rate_payloads", [quoting(1, 5)])
     with stopping(rebuild, "load_rates"):

@@ -14,7 +14,8 @@ from orderloom.operators import rate_audit, totals
 from orderloom.operators.cleaning import clean_lines
 from orderloom.operators.conversion import convert_to_eur
 from orderloom.plans.inputs import read_converted
-from tests.support import bag, frame, order, rate, rows_of
+from orderloom.plans.totals import customer_spend_eur
+from tests.support import bag, frame, order, rate, rows_of, write_tables
 
 RATES = [rate("2026-08-21", "5"), rate("2026-08-24", "5.25"), rate("2026-08-25", "0"), rate("2026-08-28", "3")]
 
@@ -85,6 +86,12 @@ def test_spend_counts_completed_lines_and_is_rounded_once(spark, warehouse):
     assert list(report["top_customers"]) == ["7", "half", "small"]
 
 
+def test_spend_is_listed_falling_with_unknown_totals_first(spark, tmp_path):
+    lines = [order(customer_id=name) for name in ("9", "10")] + [order(qty="2"), order(customer_id="2", currency="USD")]
+    spend = customer_spend_eur(spark, write_tables(tmp_path, orders_raw=lines))
+    assert spend.collect() == [("2", None), ("1", 20), ("10", 10), ("9", 10)]
+
+
 def test_the_threshold_is_tested_strictly_and_before_rounding(spark, warehouse):
     clean = converted(
         spark,
