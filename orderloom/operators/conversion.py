@@ -1,18 +1,21 @@
 """Conversion to EUR at the last rate known on a line's reference date.
 
 The as-of join is an equi-join against a calendar that carries each rate forward to the next one. A line costs one
-hash lookup however long the rate history is, and the lines are not shuffled while the calendar can be broadcast.
+hash lookup however long the rate history is. The calendar normally holds every day and is broadcast. If that would be
+too large, as after one mistyped year, it is built for just the days that the lines name. Only if even that cannot be
+broadcast are the lines shuffled.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.defaults import BASE_CURRENCY
-from orderloom.operators.joins import BYTES_PER_VALUE, lookup_join
+from orderloom.operators.joins import BYTES_PER_VALUE, broadcast_limit, lookup_join
 from orderloom.operators.rates import rate_calendar, usable_rates
+from orderloom.sources.scratch import materialize
 
 
 def with_rate(lines: DataFrame, rates: DataFrame, on: str = "fx_reference_date", by: Sequence[str] = ()) -> DataFrame:
@@ -22,11 +25,14 @@ def with_rate(lines: DataFrame, rates: DataFrame, on: str = "fx_reference_date",
     once for each table that has a rate for it.
     """
     last_date, calendar_bytes = _calendar_extent(rates, by)
-    calendar = rate_calendar(rates, last_date, by).drop("age_days").withColumnRenamed("day", "_day")
     # Every day after the newest rate has the same answer, so the calendar ends there however far dates reach.
-    day = F.when(F.col(on) > last_date, F.lit(last_date)).otherwise(F.col(on))
-    matched = lookup_join(lines.withColumn("_day", day), calendar, ["currency", "_day"], lookup_bytes=calendar_bytes)
-    return matched.drop("_day")
+    dated = lines.withColumn("_day", F.when(F.col(on) > last_date, F.lit(last_date)).otherwise(F.col(on)))
+    key = ["currency", "_day"]
+    if calendar_bytes <= broadcast_limit(lines.sparkSession):
+        calendar = rate_calendar(rates, last_date, by).drop("age_days").withColumnRenamed("day", "_day")
+        return lookup_join(dated, calendar, key, lookup_bytes=calendar_bytes).drop("_day")
+    calendar = materialize(_rates_on(dated.select(*key).distinct(), rates, by))
+    return lookup_join(dated, calendar, key).drop("_day")
 
 
 def convert_to_eur(lines: DataFrame, rates: DataFrame, on: str = "fx_reference_date") -> DataFrame:
@@ -58,6 +64,16 @@ def rate_age() -> Column:
     return F.datediff("fx_reference_date", "rate_date")
 
 
+def _rates_on(days: DataFrame, rates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The calendar of only the given (currency, `_day`). A history has at most a quote and a question per day."""
+    history = [*by, "currency"]
+    quotes = usable_rates(rates).selectExpr(*history, "rate_date AS _day", "struct(rate_date, rate_to_eur) AS quote")
+    questions = days.join(quotes.select(*history).distinct(), "currency")
+    in_force = F.max("quote").over(Window.partitionBy(*history).orderBy("_day"))
+    answered = quotes.unionByName(questions, allowMissingColumns=True).withColumn("in_force", in_force)
+    return answered.where("quote IS NULL AND in_force IS NOT NULL").select(*history, "_day", "in_force.*")
+
+
 def _calendar_extent(rates: DataFrame, by: Sequence[str]) -> tuple[date, int]:
     """The date of the newest usable rate, and an upper bound on the bytes of a calendar that ends there."""
     extent = (

@@ -15,7 +15,7 @@ from orderloom.operators.cleaning import clean_lines
 from orderloom.operators.conversion import convert_to_eur
 from orderloom.plans.inputs import read_converted
 from orderloom.plans.totals import customer_spend_eur
-from tests.support import bag, frame, order, rate, rows_of, write_tables
+from tests.support import bag, frame, order, physical_plan, rate, rows_of, write_tables
 
 RATES = [rate("2026-08-21", "5"), rate("2026-08-24", "5.25"), rate("2026-08-25", "0"), rate("2026-08-28", "3")]
 
@@ -46,6 +46,14 @@ def test_a_line_takes_the_last_usable_rate_on_or_before_its_reference_date(reque
     assert rows_of(lines, "order_id", "amount_eur") == bag(*((str(n), eur) for n, (_, eur) in enumerate(cases)))
 
 
+def test_rates_with_mistyped_years_neither_blow_up_the_calendar_nor_shuffle_the_lines(spark):
+    rates = [*RATES, rate("0026-08-21", "2"), rate("9026-08-21", "1")]
+    days = ("0025-01-01", "2026-01-01", "2026-08-21", "2026-08-23", "9026-08-20", "9999-01-01", None)
+    lines = converted(spark, *(in_ron("30", day) for day in days), rates=rates)
+    assert rows_of(lines, "order_id", "amount_eur") == bag(*zip("0123456", (None, 15, 6, 6, 10, 30, None)))
+    assert "sequence" not in physical_plan(lines) and "SortMergeJoin" not in physical_plan(lines)
+
+
 DAYS = st.integers(0, 40).map(lambda offset: date(2026, 7, 20) + timedelta(offset))
 QUOTES = st.tuples(st.sampled_from(["RON", "HUF"]), DAYS)
 
