@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A converted amount has 16 decimal places, the last of them inexact. Totals are judged on 12, so that three
+# A converted amount has 16 decimal places, the last of them inexact. Totals are read to 12, so that three
 # thirds of 40000 neither miss nor exceed 40000, and an exact half cent always rounds up.
 _TRUSTED_PLACES = 12
 

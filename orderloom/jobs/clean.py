@@ -40,13 +40,13 @@ def load_batches_strictly(release: Release, feed: DataFrame) -> None:
     """Load each delivered batch whole, or refuse it whole for one value that cannot be typed.
 
     Accepted batches add their lines to `batch_lines`, refused ones their faults to `batch_bad_values`, and all are
-    listed in `batch_verdicts`. A batch accepted before is skipped; one refused before is judged anew.
+    listed in `batch_verdicts`. A batch accepted before is skipped; one refused before is checked anew.
     """
     if release.has("batch_verdicts"):
         loaded = release.read("batch_verdicts").where("accepted").select("batch_id")
         feed = lookup_join(feed, loaded, ["batch_id"], "left_anti")
     verdicts = materialize(cleaning.batch_verdicts(feed))
-    judged = lookup_join(feed, verdicts.select("batch_id", "accepted"), ["batch_id"], "inner")
+    checked = lookup_join(feed, verdicts.select("batch_id", "accepted"), ["batch_id"], "inner")
 
     def supersede(table: str, rows: DataFrame) -> None:
         if release.has(table):
@@ -54,10 +54,10 @@ def load_batches_strictly(release: Release, feed: DataFrame) -> None:
             rows = rows.unionByName(earlier)
         release.replace(table, rows)
 
-    bad_values = cleaning.unreadable_values(judged.where("NOT accepted"), "batch_id", "feed_id")
+    bad_values = cleaning.unreadable_values(checked.where("NOT accepted"), "batch_id", "feed_id")
     *_, refused = run_together(
         release.spark,
-        lambda: release.append("batch_lines", cleaning.clean_lines(judged.where("accepted"), "batch_id")),
+        lambda: release.append("batch_lines", cleaning.clean_lines(checked.where("accepted"), "batch_id")),
         lambda: supersede("batch_bad_values", bad_values),
         lambda: supersede("batch_verdicts", verdicts),
         verdicts.where("NOT accepted").count,

@@ -24,7 +24,7 @@ def fetch_payload(
 ) -> DataFrame:
     """Ask the provider for the dates that the foreign lines need, and add the response to `rate_payloads`.
 
-    Whatever comes is kept, also an error or no answer at all; it is judged when it is loaded. Returns the new row.
+    Whatever comes is kept, also an error or no answer at all; it is checked when it is loaded. Returns the new row.
     """
     start, end = needed_rate_dates(clean, today).agg(F.min("start_date"), F.max("end_date")).first()
     try:

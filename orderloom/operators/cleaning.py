@@ -86,8 +86,8 @@ def clean_lines(raw: DataFrame, *extra: str) -> DataFrame:
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every row that cleaning drops as invalid, untouched, with the `reason`."""
-    judged = with_typed_values(raw).withColumn("reason", rejection_reason())
-    return judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
+    checked = with_typed_values(raw).withColumn("reason", rejection_reason())
+    return checked.where("reason IS NOT NULL").select(*raw.columns, "reason")
 
 
 def unreadable_values(raw: DataFrame, *identifiers: str) -> DataFrame:
@@ -107,9 +107,9 @@ def require_readable(raw: DataFrame) -> None:
 def batch_verdicts(feed: DataFrame) -> DataFrame:
     """Per delivered batch: its rows, those with an unreadable value, and its clean lines if there are none such."""
     unreadable = F.greatest(*(is_unreadable(column) for column in _PARSERS))
-    judged = with_typed_values(feed).withColumns({"valid": is_valid(), "bad": unreadable})
+    checked = with_typed_values(feed).withColumns({"valid": is_valid(), "bad": unreadable})
     lines = (
-        typed_lines(judged, "batch_id", "valid", "bad")
+        typed_lines(checked, "batch_id", "valid", "bad")
         .groupBy("batch_id", "valid", *ORDER_COLUMNS)
         .agg(F.count("*").alias("copies"), F.count_if("bad").alias("bad_copies"))
     )

@@ -22,7 +22,10 @@ Aggregate = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys`, in a fixed order. Make one with `ordered_groups`."""
+    """Rows grouped by `keys`, in a fixed order. Make one with `ordered_groups`.
+
+    `split_groups` holds the hashes of the groups that cross a slice boundary.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -71,13 +74,14 @@ class OrderedGroups:
         if self.split_groups:
             slices_passed = Window.partitionBy(_GROUP).orderBy(direction(_SLICE)).rowsBetween(*passed)
             carry = F.struct(*(scan(F.col(name)).over(slices_passed).alias(name) for name in values))
+            rows = rows.withColumn(_GROUP, _group(self.keys))
             summaries = (
-                rows.where(F.xxhash64(_group(self.keys)).isin(list(self.split_groups)))
-                .groupBy(_group(self.keys).alias(_GROUP), _SLICE)
+                rows.where(f"xxhash64({_GROUP}) IN ({', '.join(map(str, self.split_groups))})")
+                .groupBy(_GROUP, _SLICE)
                 .agg(*(summarise(value).alias(name) for name, value in values.items()))
                 .select(_GROUP, _SLICE, carry.alias("_carried"))
             )
-            rows = rows.withColumn(_GROUP, _group(self.keys)).join(F.broadcast(summaries), [_GROUP, _SLICE], "left")
+            rows = rows.join(F.broadcast(summaries), [_GROUP, _SLICE], "left")
             carried = {name: F.col("_carried")[name] for name in values}
         rows_passed = Window.partitionBy(_SLICE, *self.keys).orderBy(direction(_PLACE)).rowsBetween(*passed)
         scanned = {name: combine(scan(value).over(rows_passed), carried[name]) for name, value in values.items()}

@@ -41,7 +41,7 @@ _NULL_CHECKS = {
 
 def quality_counts(raw: DataFrame) -> DataFrame:
     """One row per check with the number of rows it finds. All row checks share one scan."""
-    # Signs are judged on the text, which is exact for numbers of any length.
+    # Signs are checked on the text, which is exact for numbers of any length.
     conditions = {
         "rows": "true",
         **{check: f"{column} IS NULL" for check, column in _NULL_CHECKS.items()},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.defaults import BASE_CURRENCY, REVENUE_CATEGORIES, REVENUE_THRESHOLD
 from orderloom.functions.money import eur_total
 from orderloom.operators.conversion import amount_in_eur, with_eur_amount, with_rate
-from orderloom.operators.totals import judged_revenue, revenue_lines, spend_lines
+from orderloom.operators.totals import revenue_against, revenue_lines, spend_lines
 from orderloom.sources.scratch import materialize
 
 
@@ -49,4 +49,4 @@ def revenue_by_payload(
     )
     payloads = quotes.select(F.struct(*payload).alias("payload")).distinct().agg(F.collect_list("payload")).scalar()
     at_par = in_base.withColumn("payloads", payloads).select(F.inline("payloads"), "country", "amount_eur")
-    return converted.unionByName(at_par).groupBy(*payload, "country").agg(*judged_revenue(threshold))
+    return converted.unionByName(at_par).groupBy(*payload, "country").agg(*revenue_against(threshold))

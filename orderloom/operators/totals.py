@@ -34,7 +34,7 @@ def customer_spend(converted: DataFrame) -> DataFrame:
     return spend_lines(converted).groupBy("customer_id").agg(eur_total().alias("total_spend_eur"))
 
 
-def judged_revenue(threshold: int = REVENUE_THRESHOLD) -> list[Column]:
+def revenue_against(threshold: int = REVENUE_THRESHOLD) -> list[Column]:
     """Aggregates: the revenue, and whether it exceeds the threshold before rounding."""
     total = F.sum("amount_eur")
     return [to_cents(total).alias("total_revenue_eur"), exceeds(total, threshold).alias("above_threshold")]
@@ -44,7 +44,7 @@ def country_revenue(
     converted: DataFrame, categories: Sequence[str] = REVENUE_CATEGORIES, threshold: int = REVENUE_THRESHOLD
 ) -> DataFrame:
     """Every country's revenue in the categories combined, and whether it exceeds the threshold."""
-    return revenue_lines(converted, categories).groupBy("country").agg(*judged_revenue(threshold))
+    return revenue_lines(converted, categories).groupBy("country").agg(*revenue_against(threshold))
 
 
 def countries_above_threshold(revenue: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sketches and models: results that are judged by their accuracy rather than stated exactly."""
+"""Sketches and models: results that are accurate rather than exact."""
 
 from datetime import date
 

@@ -12,7 +12,7 @@ from orderloom.sources.tables import read_table
 
 def merge_order_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert new, corrected, refunded and voided lines from the feed into the clean table, and return that."""
-    with warehouse_with(spark, input_dir, output_dir, "orders_clean", "fx_rates").release() as release:
+    with warehouse_with(spark, input_dir, output_dir, "orders_clean").release() as release:
         apply_feed(release, read_table(spark, input_dir, "order_feed"))
         merge_pending_versions(release)
     return release.read("orders_clean")

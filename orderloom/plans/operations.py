@@ -50,17 +50,28 @@ def restore_snapshot(spark: SparkSession, snapshot: str, output_dir: str) -> Non
 
 
 def publish_to_database(spark: SparkSession, jdbc_url: str, split_by: str, *, connections: int = 8) -> dict[str, int]:
-    """Read the raw orders and rates from a database, and replace its clean, rate and total tables."""
-    database = Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
-    return database_jobs.rebuild_in_database(database, split_by)
+    """Read the raw orders and rates from a database, and replace its clean, rate and total tables.
+
+    `split_by` is an integer column or expression over `orders_raw`, such as `hashtext(order_id)` in PostgreSQL, by
+    which the read is divided among the connections.
+    """
+    return database_jobs.rebuild_in_database(_database(spark, jdbc_url, connections), split_by)
+
+
+def import_from_database(
+    spark: SparkSession, jdbc_url: str, split_by: str, output_dir: str, *, connections: int = 8
+) -> None:
+    """Copy a database's raw orders and rates into a warehouse, where every report can run on them."""
+    with Warehouse(spark, output_dir).release() as release:
+        database_jobs.import_tables(release, _database(spark, jdbc_url, connections), split_by)
 
 
 def export_to_database(
     spark: SparkSession, warehouse_dir: str, jdbc_url: str, *, connections: int = 8
 ) -> dict[str, int]:
     """Replace a database's clean, rate and total tables with those of a warehouse."""
-    database = Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
-    return database_jobs.export_tables(Warehouse(spark, warehouse_dir), database)
+    published = Warehouse(spark, warehouse_dir).latest()
+    return database_jobs.export_tables(published, _database(spark, jdbc_url, connections))
 
 
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> str:
@@ -68,5 +79,9 @@ def unused_folders(spark: SparkSession, warehouse_dir: str) -> str:
     return "\n".join(Warehouse(spark, warehouse_dir).latest().unused_folders())
 
 
+def _database(spark: SparkSession, jdbc_url: str, connections: int) -> Database:
+    return Database(spark, jdbc_url, _settings_under(spark, JDBC_SETTINGS), connections)
+
+
 def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

@@ -28,7 +28,7 @@ FAULTS = {
 
 def payload_verdicts(payloads: DataFrame, required_currency: str = REQUIRED_CURRENCY) -> DataFrame:
     """Per payload: its `verdict` and, if that is 'ok', how many days and rates it quotes and its last day."""
-    judged = (
+    checked = (
         _days(payloads, required_currency)
         .groupBy("payload_id", "fetched_at")
         .agg(
@@ -40,7 +40,7 @@ def payload_verdicts(payloads: DataFrame, required_currency: str = REQUIRED_CURR
     )
     verdict = F.coalesce(F.get(F.lit(list(FAULTS)), "fault"), F.lit(OK)).alias("verdict")
     sizes = [F.expr(f"if(fault IS NULL, {size}, NULL) AS {size}") for size in ("n_days", "n_rates", "last_rate_date")]
-    return judged.select("payload_id", "fetched_at", verdict, *sizes)
+    return checked.select("payload_id", "fetched_at", verdict, *sizes)
 
 
 def valid_quotes(payloads: DataFrame, required_currency: str = REQUIRED_CURRENCY) -> DataFrame:

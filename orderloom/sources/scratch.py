@@ -42,7 +42,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the stored result.
 
-    Parquet is used rather than `checkpoint()` because it is about ten times smaller, lets later steps read single
+    Parquet is used rather than `checkpoint()` because it is several times smaller, lets later steps read single
     columns, and gives the planner the true size.
     """
     spark = frame.sparkSession

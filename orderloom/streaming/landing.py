@@ -18,7 +18,7 @@ from orderloom.streaming.runner import StreamJob
 def ingest_pages(pages: DataFrame) -> StreamJob:
     """Keep `orders_raw` at each source's newest complete fetch, and `source_status` at what each has delivered.
 
-    Pages wait in `received_pages` until their fetch is complete. Completeness is judged on `page_summaries`, so a
+    Pages wait in `received_pages` until their fetch is complete. Completeness is read from `page_summaries`, so a
     body is parsed once on arrival and once more only if it is landed.
     """
 

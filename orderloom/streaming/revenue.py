@@ -12,7 +12,7 @@ from orderloom.jobs.updates import append_new
 from orderloom.operators.cleaning import valid_lines, with_line_total
 from orderloom.operators.conversion import convert_to_eur, with_eur_amount
 from orderloom.operators.feed import ARRIVAL_ORDER, arrived_late
-from orderloom.operators.totals import completed_lines, judged_revenue
+from orderloom.operators.totals import completed_lines, revenue_against
 from orderloom.schemas import ORDER_COLUMNS, TABLES
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
@@ -98,6 +98,6 @@ def revalued_revenue(
         )
         positions = release.read("live_positions").withColumn("line_total", F.col("amount").cast("decimal(24,4)"))
         valued = convert_to_eur(positions, release.read("live_rates"))
-        release.replace("live_country_revenue", valued.groupBy("country").agg(*judged_revenue(threshold)))
+        release.replace("live_country_revenue", valued.groupBy("country").agg(*revenue_against(threshold)))
 
     return StreamJob("revalued_revenue", feed.unionByName(payloads, allowMissingColumns=True), apply)

@@ -38,7 +38,11 @@ class StreamJob:
 
     def run(self, warehouse: Warehouse, every: str | None = None) -> None:
         """Start and wait for the end. The job's tables exist afterwards even if there was no input."""
-        self.start(warehouse, every).awaitTermination()
+        query = self.start(warehouse, every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if self._marker not in warehouse.latest().notes:
             self._publish(warehouse, empty_table(warehouse.spark, self.stream.schema), -1)
 

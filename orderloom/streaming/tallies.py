@@ -16,8 +16,8 @@ from orderloom.sources.warehouse import Release, parts_of
 
 def latest_typed_versions(feed: DataFrame) -> DataFrame:
     """Each line's latest version among the feed rows, typed, with `line_total` and whether it is `valid`."""
-    judged = with_typed_values(latest_versions(keyed_rows(feed))).withColumn("valid", is_valid())
-    return with_line_total(typed_lines(judged, *ARRIVAL_ORDER, "valid"))
+    checked = with_typed_values(latest_versions(keyed_rows(feed))).withColumn("valid", is_valid())
+    return with_line_total(typed_lines(checked, *ARRIVAL_ORDER, "valid"))
 
 
 def contribution_changes(release: Release, table: str, latest: DataFrame, contribution: Column) -> DataFrame:
