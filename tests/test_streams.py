@@ -127,6 +127,14 @@ def test_a_running_stream_shows_no_row_of_an_incomplete_fetch(spark, warehouse,
         query.stop()
 
 
+def test_a_checkpoint_that_lags_behind_its_tables_stops_the_stream(spark, warehouse, tmp_path):
+    with warehouse.release() as release:
+        release.notes["last_batch_of_clean_orders"] = 5
+    inputs = write_tables(tmp_path / "in", order_feed=[feed_row(1)])
+    with pytest.raises(StreamingQueryException, match="is at batch 0, but its tables at 5"):
+        PLANS["stream_clean_orders"](spark, inputs, warehouse.root)
+
+
 def test_a_stream_without_any_file_still_creates_its_table(spark, tmp_path):
     (tmp_path / "order_feed.parquet").mkdir()
     assert PLANS["stream_quality_monitor"](spark, str(tmp_path)).isEmpty()
