@@ -44,6 +44,10 @@ class Files:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def make_temporary_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
         """Make a folder with a new name. It is removed when the application ends, or by the function returned."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
