@@ -25,3 +25,8 @@ def byte_size(text: Column | str) -> Column:
 def whole_row() -> Column:
     """All columns as the one column `row`, in which no name can clash with an operator's own columns."""
     return F.struct("*").alias("row")
+
+
+def word_count(text: Column | str) -> Column:
+    """The words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

@@ -59,3 +59,8 @@ def in_repeated_window(words: Words, width: int) -> np.ndarray:
     for offset in range(width):
         flags[starts + offset] = True
     return flags
+
+
+def stutters(words: Words) -> np.ndarray:
+    """Flags the words that equal the word before them in their text."""
+    return ~changes(words.ids) & ~changes(owners(words.bounds))
