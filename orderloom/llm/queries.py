@@ -1,10 +1,26 @@
 """Every operator applied to a whole table with its production parameters. Each takes the folder of the tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.llm import recipe
 from orderloom.llm.corpus import read_corpus_table
+from orderloom.llm.html_extraction import extract_pages
 from orderloom.llm.jaccard_join import jaccard_components
+from orderloom.llm.quality_classifier import ACCEPTED_SCORE, quality_score
+from orderloom.llm.quality_rules import judge_documents
+from orderloom.llm.sharding import shard_documents
 from orderloom.llm.substring_dedup import cut_repeats
+from orderloom.llm.warc import read_warc, write_warc
+from orderloom.sources.scratch import scratch_folder
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out from training."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    score = quality_score(recipe.quality_model(documents, input_dir))
+    scored = documents.select("doc_id", recipe.is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 
 def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -12,6 +28,11 @@ def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, input_dir, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's counts, and whether it is within the thresholds of its language and source."""
+    return judge_documents(read_corpus_table(spark, input_dir, "documents"))
+
+
 def repeated_passage_cuts(spark: SparkSession, input_dir: str) -> DataFrame:
     """What every document loses when 100-byte repeats are cut, with a digest of the bytes that remain."""
     return cut_repeats(read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")).selectExpr(
@@ -21,3 +42,39 @@ def repeated_passage_cuts(spark: SparkSession, input_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(coalesce(kept, X''), 256) AS kept_sha256",
     )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(read_corpus_table(spark, input_dir, "pages")).drop("html")
+
+
+def shard_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's place among 24 shards of near-equal bytes, with a checksum of its text."""
+    return shard_documents(read_corpus_table(spark, input_dir, "documents"), recipe.SHARDS).selectExpr(
+        "row.doc_id",
+        "size",
+        "crc32(coalesce(row.text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the 2048-token sequences, with a checksum of its ids."""
+    return recipe.pack(spark, read_corpus_table(spark, input_dir, "documents"), input_dir).drop("ids")
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words the mix takes of every document, beside its source's size and target."""
+    return recipe.mixture(read_corpus_table(spark, input_dir, "documents")).report()
+
+
+def archived_pages(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, by default in scratch space, and list the records read back from them."""
+    archive_dir = archive_dir or f"{scratch_folder(spark)}/archives"
+    write_warc(read_corpus_table(spark, input_dir, "pages"), archive_dir)
+    records = read_warc(spark, archive_dir)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
