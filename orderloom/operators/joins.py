@@ -7,11 +7,11 @@ on their partitioning, which is rarely so for a join against an aggregate. This
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, stored
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BYTES_PER_VALUE = 16
@@ -19,6 +19,8 @@ BYTES_PER_VALUE = 16
 _ALWAYS_SMALL_BYTES = 2 * 1024 * 1024
 _KEY_SAMPLE = 0.02
 _SHARES_PER_TASK = 4
+# A Bloom filter of this many 64-bit words passes about 1% of the other keys while it holds 25 million.
+_MOST_FILTER_WORDS = 1 << 22
 
 
 def lookup_join(
@@ -26,36 +28,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    The lookup is broadcast only if it measures below `broadcast_limit`, and joined with salted keys otherwise.
-    Measuring evaluates it once more, so pass a stored frame, or give a proven upper bound as `lookup_bytes`.
+    The lookup is broadcast only if it measures below `broadcast_limit`. Otherwise it is joined with salted keys, and
+    except in a left join a Bloom filter keeps most rows without a match out of the shuffle. Whatever `rows` computes
+    is computed once. Measuring evaluates the lookup once more, so pass a stored frame, or give a proven upper bound
+    as `lookup_bytes`.
     """
     size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join that spreads each busy key of `rows` over tasks in proportion to its share.
-
-    Only the lookup rows of busy keys are copied. A row's salt is the number of its input partition, which also
-    separates identical rows and is the same when a lost task is run again.
-    """
-    busy_keys = F.broadcast(_salts_of_busy_keys(rows, on))
-
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(busy_keys, "_key", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
-
-    spread = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Thin out `rows` to the keys in the stored frame `wanted` if that costs no shuffle; otherwise keep them all."""
-    fits = measured_bytes(wanted) <= broadcast_limit(rows.sparkSession)
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits else rows
+    lookup = stored(lookup)
+    if how == "left":
+        return _salted_join(stored(rows), lookup, on, how, size)
+    screened = _screened(stored(rows) if how == "left_anti" else rows, lookup, on, size)
+    joined = _salted_join(materialize(screened.where("_may_match").drop("_may_match")), lookup, on, how, size)
+    return joined.unionByName(screened.where("NOT _may_match").drop("_may_match")) if how == "left_anti" else joined
 
 
 def measured_bytes(frame: DataFrame) -> int:
@@ -83,12 +69,57 @@ def broadcast_limit(spark: SparkSession) -> int:
     return max(int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit), _ALWAYS_SMALL_BYTES)
 
 
-def _salts_of_busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _screened(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int) -> DataFrame:
+    """Add `_may_match`, by a Bloom filter of bounded size in which a key sets four bits of one word."""
+    words = min(lookup_bytes // (BYTES_PER_VALUE * len(lookup.columns)) // 2 + 1, _MOST_FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    key = _key_hash(rows, lookup, on)
+
+    def with_bits(side: DataFrame) -> DataFrame:
+        keyed = side.withColumn("_key", key)
+        return keyed.withColumns({"_word": F.pmod("_key", F.lit(words)), "_bits": F.expr(bits)}).drop("_key")
+
+    bloom = with_bits(lookup).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = with_bits(rows).join(F.broadcast(bloom), "_word", "left")
+    return probed.withColumn("_may_match", F.expr("(_bits & _set) <=> _bits")).drop("_word", "_bits", "_set")
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, lookup_bytes: int) -> DataFrame:
+    """A shuffle join of two stored frames that spreads each busy key of `rows` over tasks in proportion to its share.
+
+    Only the lookup rows of busy keys are copied. A row's salt is the number of its input partition, which also
+    separates identical rows and is the same when a lost task is run again. Nothing is sorted as long as a task's
+    share of the lookup is small enough for a hash table.
+    """
+    spark, key = rows.sparkSession, _key_hash(rows, lookup, on)
+    busy_keys = F.broadcast(_salts_of_busy_keys(rows, key))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", key).join(busy_keys, "_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+
+    spread = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    method = "shuffle_hash" if lookup_bytes <= broadcast_limit(spark) * _shuffle_tasks(spark) else "merge"
+    return spread.join(copied.hint(method), [*on, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types in which the join compares it, so that both sides agree on it."""
+    common = rows.select(*on).union(lookup.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_of_busy_keys(rows: DataFrame, key: Column) -> DataFrame:
     """Hashes of the keys that hold more than one of `shares` equal shares of the rows, so fewer than `shares` keys.
 
     The sample only steers where rows are joined; the result of the join does not depend on it.
     """
-    shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*on).alias("_key")).sample(_KEY_SAMPLE, seed=0).groupBy("_key").count()
+    shares = _SHARES_PER_TASK * _shuffle_tasks(rows.sparkSession)
+    counts = rows.select(key.alias("_key")).sample(_KEY_SAMPLE, seed=0).groupBy("_key").count()
     salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).cast("int")
     return materialize(counts.select("_key", salts.alias("_salts")).where("_salts > 1"))

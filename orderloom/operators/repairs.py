@@ -14,18 +14,18 @@ from orderloom.sources.scratch import materialize
 def recover_customers(clean: DataFrame) -> DataFrame:
     """Each line without a customer, with the only customer that its order, or else its e-mail address, names."""
     clues = {"order": F.when(present("order_id"), F.col("order_id")), "email": email_address("customer_email")}
-    lines = clean.withColumns(clues)
-    # Only clues that some line needs and that name exactly one customer are kept, so the evidence stays small.
+    shown = ("order_id", "sku", "customer_email", "currency", "line_total")
+    orphan = F.when(F.col("customer_id").isNull(), F.struct(*shown)).alias("orphan")
+    lines = materialize(clean.withColumns(clues).select("customer_id", *clues, orphan))
+    orphans = materialize(lines.where("customer_id IS NULL").select("orphan.*", *clues))
+    # Only clues that some line needs are followed up, so the evidence stays small.
+    needed = materialize(orphans.unpivot([], list(clues), "method", "clue").dropna().distinct())
+    given = lines.where("customer_id IS NOT NULL").unpivot("customer_id", list(clues), "method", "clue")
     evidence = materialize(
-        lines.unpivot("customer_id", list(clues), "method", "clue")
-        .where("clue IS NOT NULL")
-        .distinct()
+        lookup_join(given, needed, ["method", "clue"], "left_semi")
         .groupBy("method", "clue")
-        .agg(F.min("customer_id").alias("customer"), F.expr("count(customer_id) = 1 AND count(*) = 2 AS useful"))
-        .where("useful")
+        .agg(F.expr("if(min(customer_id) = max(customer_id), min(customer_id), NULL) AS customer"))
     )
-    shown = ("order_id", "sku", "customer_email", "currency", "line_total")
-    orphans = lines.where("customer_id IS NULL").select(*shown, *clues)
     for method in clues:
         named = evidence.where(F.col("method") == method).selectExpr(f"clue AS `{method}`", f"customer AS by_{method}")
         orphans = lookup_join(orphans, named, [method])

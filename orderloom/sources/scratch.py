@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -12,6 +13,8 @@ from orderloom.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCAN_STEP = re.compile(r"[ :+-]*(Project|Filter|Union|Relation|LocalRelation|Range)\b")
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,3 +52,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """A frame that is cheap to read twice: itself if it only scans and filters files, and otherwise its stored copy."""
+    steps = frame._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    return frame if all(map(_SCAN_STEP.match, steps)) else materialize(frame)

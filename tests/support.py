@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from random import Random
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -160,6 +161,31 @@ def physical_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts, from Spark's event log, the rows that the block's tasks `read`, `shuffled` and `written`."""
+    java, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(f"file:{folder}"), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for line in (Path(folder) / "events").read_text().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                moved["read"] += task["Input Metrics"]["Records Read"]
+                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["written"] += task["Output Metrics"]["Records Written"]
+
+
 class Stop(Exception):
     """Stands for whatever may stop a job midway."""
 

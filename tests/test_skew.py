@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import components
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import lookup_join, prefilter
+from orderloom.operators.joins import lookup_join
 from orderloom.operators.ordering import ordered_groups
-from tests.support import bag, physical_plan, rows_of
+from tests.support import bag, physical_plan, rows_moved, rows_of
 
 
 def skewed_rows(spark, size=30_000):
@@ -38,9 +38,25 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3m")
     rows = skewed_rows(session, 300).selectExpr("string(key) AS key")
     short, long = (session.range(100).selectExpr(f"repeat(id, {times}) AS key") for times in (1, 20000))
-    assert "SortMergeJoin" not in physical_plan(lookup_join(rows, short, ["key"]))
-    assert "SortMergeJoin" in physical_plan(lookup_join(rows, long, ["key"]))
-    assert prefilter(rows, short).count() < prefilter(rows, long).count() == 300
+    assert "_salt" not in physical_plan(lookup_join(rows, short, ["key"]))
+    assert "ShuffledHashJoin" in physical_plan(lookup_join(rows, long, ["key"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_rows_without_a_match_stay_out_of_the_shuffle_whatever_the_key_types(spark, strained_spark, how):
+    def joined(session):
+        return lookup_join(session.range(50_000), session.range(0, 50_000, 100).selectExpr("int(id) AS id"), ["id"], how)
+
+    with rows_moved(spark) as moved:
+        found = rows_of(joined(strained_spark))
+    assert found == rows_of(joined(spark)) and moved["shuffled"] < 3000
+
+
+def test_the_large_side_of_a_salted_join_is_computed_once(strained_spark):
+    rows = strained_spark.range(100_000).selectExpr("id % 100 AS id").distinct()
+    with rows_moved(strained_spark) as moved:
+        assert lookup_join(rows, strained_spark.range(10), ["id"]).count() == 100
+    assert moved["read"] < 110_000
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "global"])
