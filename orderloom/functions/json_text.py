@@ -14,6 +14,8 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)({_NUMBER})(?=\s*[,\]}}])'
 
+_MARK_LENGTH = 20
+
 STRING_TAG = "s"
 
 
@@ -22,27 +24,41 @@ def parse(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def parse_whole(text: Column | str, schema: str) -> Column:
+def parse_whole(text: Column | str, schema: str, mark: Column) -> Column:
     """The value of text that is exactly one complete JSON value of the given type, else null.
 
-    The text is parsed inside an envelope, which stays well-formed only if nothing is cut off or left over.
+    The text is parsed inside an envelope between two keys named `mark`, which must come from `foreign_mark`. They
+    end up as the only keys of one object only if the text neither leaves anything open nor closes the envelope.
     """
-    envelope = parse(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"struct<values: array<{schema}>, closed: boolean, corrupt: string>",
-    )
+    wrapped = F.concat(F.lit('{"sealed":{"'), mark, F.lit('":['), text, F.lit('],"'), mark, F.lit('":[]}}'))
+    envelope = parse(wrapped, f"struct<sealed: map<string, array<{schema}>>, corrupt: string>")
 
     def only_value(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.when(sound, parsed["values"][0])
+        intact, values = F.map_keys(parsed["sealed"]) == F.array(mark, mark), F.get(F.map_values(parsed["sealed"]), 0)
+        return F.when(intact & parsed["corrupt"].isNull() & (F.array_size(values) == 1), values[0])
 
     # Binding the envelope to a lambda variable parses it once, however often it is looked at.
     return F.transform(F.array(envelope), only_value)[0]
 
 
-def quote_numbers(text: Column | str) -> Column:
-    """The same JSON with every number turned into a string of its exact spelling. Malformed JSON stays malformed."""
-    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+def foreign_mark(text: Column | str) -> Column:
+    """Letters and digits that the text does not contain, and cannot be made to: part of its own digest."""
+    return F.substring(F.md5(text), 1, _MARK_LENGTH)
+
+
+def quote_numbers(text: Column | str, mark: Column | None = None) -> Column:
+    """The same JSON with every number as a string of `mark` and its exact spelling. Malformed JSON stays malformed."""
+    replacement = '$1"$2"' if mark is None else F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, replacement)
+
+
+def unquote_numbers(value: str, mark: str) -> Column:
+    """A text value parsed from `quote_numbers` output, with the numbers that bear `mark` spelled as they were sent."""
+    return F.expr(f"""
+        CASE WHEN NOT contains({value}, {mark}) THEN {value}
+             WHEN startswith({value}, {mark}) THEN substr({value}, {_MARK_LENGTH + 1})
+             ELSE regexp_replace({value}, '"' || {mark} || '([^"]*)"', '$1')
+        END""")
 
 
 def tag_strings(text: Column | str) -> Column:

@@ -53,7 +53,7 @@ def key_census(pages: DataFrame) -> DataFrame:
     """
     walk = walk_pages(summarise_pages(pages))
     read = pages_read(pages, walk, materialize(loaded_fetches(fetch_outcomes(walk)).select(*FETCH_KEY)))
-    parsed = json_text.parse(json_text.tag_strings("body"), "array<map<string, string>>")
+    parsed = json_text.parse(json_text.quote_numbers(json_text.tag_strings("body")), "array<map<string, string>>")
     objects = read.select(*FETCH_KEY, "rows_before", F.posexplode(parsed).alias("place", "object"))
     # Of a repeated key only the last entry counts. Repeats are rare, so the search for them is usually skipped.
     last_entries = """

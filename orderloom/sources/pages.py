@@ -8,26 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import json_text
-from orderloom.operators.joins import lookup_join, prefilter
+from orderloom.operators.joins import lookup_join
 from orderloom.operators.ordering import ordered_groups
 from orderloom.schemas import FETCH_KEY, ORDER_COLUMNS, RAW_ORDERS
+from orderloom.sources.scratch import materialize
 
 PAGE_KEY = (*FETCH_KEY, "page_no")
 
-_MAY_HOLD_NESTED_VALUE = r":\s*[\[{]"
-
 
 def summarise_pages(pages: DataFrame) -> DataFrame:
     """Pages without their bodies: whether the request was `answered`, and how many `objects` a sound page holds."""
     answered = F.expr("(http_status BETWEEN 200 AND 299) IS TRUE")
-    elements = F.when(answered, json_text.parse_whole("body", "array<struct<>>"))
-    parsed = pages.select(*PAGE_KEY, "page_size", answered.alias("answered"), elements.alias("elements"))
+    # The parser refuses numbers of over 1,000 digits, so a body that it rejects is tried again with numbers quoted.
+    spellings = F.col("body"), json_text.quote_numbers("body")
+    elements = F.coalesce(*(json_text.parse_whole(body, "array<struct<>>", F.col("mark")) for body in spellings))
+    parsed = pages.withColumn("mark", json_text.foreign_mark("body")).select(
+        *PAGE_KEY, "page_size", answered.alias("answered"), F.when(answered, elements).alias("elements")
+    )
     objects = F.expr("CASE WHEN forall(elements, element -> element IS NOT NULL) THEN array_size(elements) END")
     return parsed.withColumn("objects", objects).drop("elements")
 
 
 def walk_pages(summaries: DataFrame) -> DataFrame:
-    """Each page of `summarise_pages` once, with why a reader would `stop` there, `stops_before` and `rows_before`.
+    """Each page of `summarise_pages` once: its `copies`, why a reader would `stop`, `stops_before` and `rows_before`.
 
     Page 0 and the successor of every page get a row even if they were not stored, which turns holes into rows.
     """
@@ -42,7 +45,7 @@ def walk_pages(summaries: DataFrame) -> DataFrame:
         summaries.unionByName(expected, allowMissingColumns=True)
         .where("page_no >= 0")
         .groupBy(*PAGE_KEY)
-        .agg(F.max("objects").alias("objects"), F.expr(stop))
+        .agg(F.count("answered").alias("copies"), F.max("objects").alias("objects"), F.expr(stop))
     )
     fetches = ordered_groups(slots, FETCH_KEY, ["page_no"])
     return fetches.with_sums_before(stops_before=F.expr("int(stop IS NOT NULL)"), rows_before=F.col("objects")).rows
@@ -71,30 +74,25 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def pages_read(pages: DataFrame, walk: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The non-empty pages that the stored frame `fetches` read, once each, with its columns and `rows_before`."""
-    walked = walk.where("stops_before = 0 AND objects > 0").select(*PAGE_KEY, "rows_before")
-    wanted = lookup_join(walked, fetches, FETCH_KEY, "inner")
-    bodies = prefilter(pages.select(*PAGE_KEY, "body"), fetches.select(*FETCH_KEY))
-    return bodies.dropDuplicates(list(PAGE_KEY)).join(wanted, list(PAGE_KEY))
+    """The non-empty pages that the stored frame `fetches` read, once each, with its columns and `rows_before`.
+
+    Other pages are dropped before any shuffle, and only those that were stored twice are shuffled to lose a copy.
+    """
+    walked = walk.where("stops_before = 0 AND objects > 0").select(*PAGE_KEY, "rows_before", "copies")
+    wanted = materialize(lookup_join(walked, fetches, FETCH_KEY, "inner"))
+    bodies = lookup_join(pages.select(*PAGE_KEY, "body"), wanted, PAGE_KEY, "inner")
+    return bodies.where("copies = 1").union(bodies.where("copies > 1").dropDuplicates(list(PAGE_KEY))).drop("copies")
 
 
 def page_rows(pages: DataFrame, *keep: str) -> DataFrame:
     """One all-text row per object of sound pages, with the `keep` columns and `row_no`, counted on from `rows_before`.
 
-    Columns are taken by name: other keys are dropped, and missing ones are null. Numbers keep their spelling.
+    Columns are taken by name: other keys are dropped, and missing ones are null. Numbers keep their spelling, also
+    inside a nested value, which lands as compact JSON.
     """
-    schema = f"array<struct<{RAW_ORDERS}>>"
-    # Quoting also reaches the numbers inside a nested value, so a page that may hold one is parsed untouched as well.
-    untouched_body = F.when(F.col("body").rlike(_MAY_HOLD_NESTED_VALUE), F.col("body")).otherwise("[]")
-    readings = F.arrays_zip(
-        json_text.parse(json_text.quote_numbers("body"), schema).alias("quoted"),
-        json_text.parse(untouched_body, schema).alias("untouched"),
-    )
-    objects = pages.select(*keep, "rows_before", F.posexplode(readings).alias("place", "readings")).selectExpr(
-        *keep, "rows_before + place + 1 AS row_no", "readings.*"
-    )
-    values = (
-        f"if(left(untouched.{column}, 1) IN ('[', '{{'), untouched.{column}, quoted.{column}) AS {column}"
-        for column in ORDER_COLUMNS
+    parsed = json_text.parse(json_text.quote_numbers("body", F.col("mark")), f"array<struct<{RAW_ORDERS}>>")
+    objects = pages.withColumn("mark", json_text.foreign_mark("body")).select(
+        *keep, "rows_before", "mark", F.posexplode(parsed).alias("place", "object")
     )
-    return objects.selectExpr(*keep, "row_no", *values)
+    values = (json_text.unquote_numbers(f"object.{column}", "mark").alias(column) for column in ORDER_COLUMNS)
+    return objects.select(*keep, F.expr("rows_before + place + 1 AS row_no"), *values)

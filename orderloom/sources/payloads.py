@@ -26,14 +26,17 @@ FAULTS = {
 }
 
 
-def payload_verdicts(payloads: DataFrame, required_currency: str = REQUIRED_CURRENCY) -> DataFrame:
-    """Per payload: its `verdict` and, if that is 'ok', how many days and rates it quotes and its last day."""
+def payload_verdicts(payloads: DataFrame, required_currency: str | None = REQUIRED_CURRENCY) -> DataFrame:
+    """Per payload: its `verdict` and, if that is 'ok', how many days and rates it quotes and its last day.
+
+    If no currency is required, a payload may also quote nothing at all, with an empty object for 'rates'.
+    """
     checked = (
         _days(payloads, required_currency)
         .groupBy("payload_id", "fetched_at")
         .agg(
             F.min("fault").alias("fault"),
-            F.count("*").alias("n_days"),
+            F.count("rate_date").alias("n_days"),
             F.sum(F.array_size("rates")).alias("n_rates"),
             F.max("rate_date").alias("last_rate_date"),
         )
@@ -43,7 +46,7 @@ def payload_verdicts(payloads: DataFrame, required_currency: str = REQUIRED_CURR
     return checked.select("payload_id", "fetched_at", verdict, *sizes)
 
 
-def valid_quotes(payloads: DataFrame, required_currency: str = REQUIRED_CURRENCY) -> DataFrame:
+def valid_quotes(payloads: DataFrame, required_currency: str | None = REQUIRED_CURRENCY) -> DataFrame:
     """One row per valid payload, day and currency, with the rate rounded half up to six places."""
     # All rows of this window come from one input row, so it cannot outgrow a task.
     faults = F.count("fault").over(Window.partitionBy("payload_id"))
@@ -65,13 +68,13 @@ def latest_valid_rates(payloads: DataFrame, required_currency: str = REQUIRED_CU
     return valid_quotes(payloads.where(F.col("payload_id") == latest), required_currency).select(*RATE_COLUMNS)
 
 
-def _days(payloads: DataFrame, required_currency: str) -> DataFrame:
+def _days(payloads: DataFrame, required_currency: str | None) -> DataFrame:
     """A row per day of each payload, and one for a payload without days. `fault` is a position in `FAULTS`.
 
     Each level is parsed as tagged text, which keeps repeated keys, JSON types and the exact digits of the rates.
     """
     tagged = json_text.quote_numbers(json_text.tag_strings("body"))
-    document = json_text.parse_whole(tagged, f"struct<{STRING_TAG}rates: string>")
+    document = json_text.parse_whole(tagged, f"struct<{STRING_TAG}rates: string>", json_text.foreign_mark("body"))
     # Shuffling before the parse spreads its work, and spares every later step per payload a shuffle of its own.
     spread = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
     documents = spread.select("payload_id", "fetched_at", "http_status", document.alias("document"))
@@ -80,6 +83,7 @@ def _days(payloads: DataFrame, required_currency: str) -> DataFrame:
     shapes = calendars.withColumns(
         {
             "complete": F.expr("document IS NOT NULL"),
+            "no_days": F.expr("array_size(map_keys(days)) <=> 0"),
             "day_repeats": F.expr("size(array_distinct(map_keys(days))) < size(days)"),
         }
     )
@@ -100,13 +104,14 @@ def _days(payloads: DataFrame, required_currency: str) -> DataFrame:
     symptoms = {
         "http_error": "(http_status BETWEEN 200 AND 299) IS NOT TRUE",
         "bad_json": "NOT complete",
-        "no_rates": "currencies IS NULL",
-        "bad_date": "rate_date IS NULL",
+        "no_rates": "currencies IS NULL AND NOT (no_days AND required IS NULL)",
+        "bad_date": "rate_date IS NULL AND NOT no_days",
         "missing_currency": "NOT array_contains(currencies, required)",
         "duplicate_key": "day_repeats OR size(array_distinct(currencies)) < size(currencies)",
         "bad_rate": "exists(rates, rate -> (rate > 0) IS NOT TRUE)",
     }
     cases = " ".join(f"WHEN {symptoms[fault]} THEN {position}" for position, fault in enumerate(FAULTS))
-    return days.withColumn("required", F.lit(STRING_TAG + required_currency)).selectExpr(
+    required = F.concat(F.lit(STRING_TAG), F.lit(required_currency))
+    return days.withColumn("required", required).selectExpr(
         "payload_id", "fetched_at", "rate_date", "currencies", "rates", f"CASE {cases} END AS fault"
     )

@@ -33,6 +33,7 @@ def landed(spark, bodies, *columns):
 def test_a_page_is_sound_exactly_if_it_is_one_array_of_objects(spark):
     random = Random(2)
     bodies = ["", " [ ] ", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]}"]
+    bodies += ['[{"sku":"a"}]],"x":[[1]', '[{"sku":"b"}]],"closed":true}<html>', '[{}]]},"sealed":{"a":[[{}]']
     bodies += ["{}", "[null]", "[{}, 1]", "[[{}]]", "null", '[""]']
     bodies += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', "[{1: 2}]", "[{},]", '[{"a": "\t"}]', '[{"a": 1, "a": 2}]']
     bodies += [corrupted(random, TRICKY_BODY, '[]{}",:\\ 1.e-n') for _ in range(3000)]
@@ -65,6 +66,19 @@ def test_a_nested_value_lands_as_its_json_text(spark):
     assert landed(spark, [body], "sku", "qty", "status") == bag(('{"a":[1,"2"]}', "1.10", "[not nested]"))
 
 
+def test_nested_numbers_keep_every_digit_and_strings_that_look_like_them_stay(spark):
+    body = r'[{"sku": {"n": 12.50}, "qty": [1e2, 0.12345678901234567890123, 1e999], "status": "[\"1.0\", 2.0]"}]'
+    expected = '{"n":12.50}', "[1e2,0.12345678901234567890123,1e999]", '["1.0", 2.0]'
+    assert landed(spark, [body], "sku", "qty", "status") == bag(expected)
+
+
+def test_a_number_of_1200_digits_is_sound_and_lands_verbatim(spark):
+    body = f'[{{"qty": {"9" * 1200}}}]'
+    pages = frame(spark, "order_pages", [page(0, body)])
+    assert rows_of(key_census(pages), "key_name", "json_type") == bag(("qty", "number"))
+    assert landed(spark, [body], "qty") == bag(("9" * 1200,))
+
+
 def test_a_very_long_page_is_read_whole(spark):
     name = '\\"' * 200_000
     body = json.dumps([{"sku": "s"}] * 20_000 + [{"product_name": name, "qty": 1.5}])

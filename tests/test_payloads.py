@@ -54,6 +54,13 @@ def test_the_first_fault_anywhere_is_the_verdict(spark):
     assert {bodies[number]: verdict for number, verdict in rows_of(verdicts, "payload_id", "verdict")} == VERDICTS
 
 
+def test_a_body_cannot_close_the_envelope_it_is_parsed_in(spark):
+    # Broken on purpose.
+    endings = ['],"x":[1', '],"closed":true}', '],"x":[]}}', ']},"sealed":{"x":[{}']
+    payloads = [payload(n, '{"rates":{"2026-08-24":{"RON":9}}}' + ending) for n, ending in enumerate(endings)]
+    assert rows_of(payload_verdicts(frame(spark, "rate_payloads", payloads)), "verdict") == bag(*[("bad_json",)] * 4)
+
+
 def test_rates_are_rounded_from_their_exact_digits(spark):
     body = quoting('{"RON": 1.0000005, "HUF": 1.00000049999999999999999, "ron": 25e-1}')
     rates = latest_valid_rates(frame(spark, "rate_payloads", [payload(1, body)]))
