@@ -8,10 +8,9 @@ from orderloom.sources.files import Files
 
 # Spark's default format would cut instants down to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_BYTES_TO_TELL_LAYOUT = 4096
 
 
-def write_snapshot(rows: DataFrame, path: str, compression: str = "none") -> None:
+def write_snapshot(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a new folder of JSON files, one object per line. An existing snapshot is never overwritten."""
     rows.write.json(path, compression=compression, timestampFormat=_TIMESTAMP_FORMAT)
 
@@ -21,6 +20,11 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | StructType = RAW
 
     An array cannot be split, so one task reads it; that form is for the small snapshots that other tools write.
     """
-    files = Files(spark, path)
-    one_array = files.is_file(path) and files.read(path, _BYTES_TO_TELL_LAYOUT).lstrip().startswith(b"[")
+    one_array = Files(spark, path).is_file(path) and _first_character(spark, path) == "["
     return spark.read.schema(schema).json(path, multiLine=one_array, mode="FAILFAST", timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def _first_character(spark: SparkSession, path: str) -> str | None:
+    """The first that is not white space. The text reader decompresses the file and skips a byte-order mark."""
+    firsts = spark.read.text(path).selectExpr(r"regexp_substr(value, r'\S')").dropna().take(1)
+    return firsts[0][0] if firsts else None

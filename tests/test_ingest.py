@@ -1,6 +1,7 @@
 """Landing exports, snapshots and paged endpoints."""
 
 import io
+import gzip
 import json
 from pathlib import Path
 from urllib.error import HTTPError
@@ -49,6 +50,16 @@ def test_a_snapshot_may_be_one_json_array_and_an_empty_or_damaged_one_changes_no
     assert rows_of(warehouse.read("orders_raw"), "qty", "unit_price", "sku") == bag(("2", "12.50", ""), (None,) * 3)
 
 
+@pytest.mark.parametrize("name", ["marked.json", "indented.json", "packed.json.gz"])
+def test_an_array_is_recognised_behind_a_byte_order_mark_white_space_or_compression(warehouse, tmp_path, name):
+    array = b'[\n{"qty": 2},\n{"qty":\n3}\n]'
+    forms = {"marked.json": b"\xef\xbb\xbf" + array, "indented.json": b" " * 5000 + b"\n" + array}
+    (tmp_path / name).write_bytes(forms.get(name, gzip.compress(array)))
+    with warehouse.release() as release:
+        assert restore_snapshot(release, str(tmp_path / name))
+    assert rows_of(warehouse.read("orders_raw"), "qty") == bag(("2",), ("3",))
+
+
 def export_of(size: int, most_per_page: int = 100, broken_from: int | None = None):
     def answer(first, last):
         numbers = range(size)[first : last + 1][:most_per_page]
