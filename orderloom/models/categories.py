@@ -29,10 +29,11 @@ def predict_categories(clean: DataFrame, test_endings: Sequence[str] = ("0", "5"
         unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
         return scored.selectExpr("sku", "split", "label", *unknown)
 
+    vocabulary = training.select(F.explode("words")).distinct().count()
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
+            CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=vocabulary),
             NaiveBayes(labelCol="class", smoothing=0.3),
         ]
     ).fit(training)
@@ -47,17 +48,15 @@ def predict_categories(clean: DataFrame, test_endings: Sequence[str] = ("0", "5"
 
 
 def _labelled_skus(clean: DataFrame) -> DataFrame:
-    """Each sku with its `label`, if any, and the `words` of its most frequent name."""
+    """Each sku with its `label`, if any, and the distinct `words` of all its names."""
+    spellings = clean.where(present("sku")).groupBy("sku", "category", "product_name").agg(F.count("*").alias("lines"))
+    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # A spelling gives a row for each of its words, and one without a word for its category.
     tallies = (
-        clean.where(present("sku"))
-        .selectExpr("sku", "stack(2, category, NULL, NULL, product_name) AS (category, name)")
-        .groupBy("sku", "category", "name")
-        .agg(F.count("*").alias("lines"))
+        spellings.withColumn("word", F.explode(F.array_append(words, None)))
+        .groupBy("sku", F.expr("if(word IS NULL, category, NULL) AS category"), "word")
+        .agg(F.sum("lines").alias("lines"))
     )
-    skus = tallies.groupBy("sku").agg(
-        leading_category().category.alias("label"),
-        F.expr("min_by(name, struct(-lines, name)) FILTER (WHERE name <> '') AS name"),
-    )
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    skus = tallies.groupBy("sku").agg(leading_category().category.alias("label"), F.collect_set("word").alias("words"))
     # Having no word counts as a word, so that the vocabulary is never empty.
-    return skus.select("sku", "label", F.when(F.array_size(words) > 0, words).otherwise(F.lit([""])).alias("words"))
+    return skus.withColumn("words", F.expr("if(size(words) > 0, words, array(''))"))

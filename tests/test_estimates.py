@@ -168,3 +168,11 @@ def test_models_cope_with_awkward_tiny_and_empty_tables(
     for folder in (awkward_dir, tiny_dir):
         assert set(rows_of(plan(strained_spark, folder).selectExpr(in_range))) == {(True,)}
     assert plan(strained_spark, empty_dir).isEmpty()
+
+
+def test_the_rarest_word_of_a_rare_spelling_counts_in_a_large_vocabulary(spark):
+    common = spark.range(270_000).selectExpr("translate(id, '0123456789', 'abcdefghij') AS product_name")
+    catalogue = common.selectExpr("stack(2, 'A1', 'Books', 'A2', 'Toys') AS (sku, category)", "product_name")
+    named = [("A2", "Toys", "yoyo"), ("A1", "Books", "novel"), *[("A3", "Unknown", "x")] * 5, ("A3", "Unknown", "yoyo")]
+    lines = catalogue.union(spark.createDataFrame(named, catalogue.schema))
+    assert rows_of(predict_categories(lines), "sku", "predicted_category") == bag(("A3", "Toys"))
