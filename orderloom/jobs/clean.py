@@ -13,7 +13,12 @@ from orderloom.sources.warehouse import Release, Snapshot
 
 logger = logging.getLogger(__name__)
 
+# What the feed jobs keep beside the clean table: versions not yet merged into it, the arrival of those that are,
+# and the unrounded sums behind the customer and daily tables.
 PENDING_VERSIONS = "pending_line_versions"
+MERGED_VERSIONS = "merged_line_versions"
+CUSTOMER_SUMS = "customer_spend_sums"
+DAILY_SUMS = "daily_revenue_sums"
 
 
 def current_lines(tables: Snapshot) -> DataFrame:
@@ -31,7 +36,8 @@ def build_clean_table(release: Release, raw: DataFrame, strict: bool = False) ->
     if strict:
         cleaning.require_readable(raw)
     clean = release.replace("orders_clean", cleaning.clean_lines(raw))
-    release.drop(PENDING_VERSIONS)
+    for table in (PENDING_VERSIONS, MERGED_VERSIONS, CUSTOMER_SUMS, DAILY_SUMS):
+        release.drop(table)
     release.report("orders_clean", **cleaning.cleaning_audit(raw, clean).first().asDict())
     return clean
 

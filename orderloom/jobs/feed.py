@@ -3,81 +3,119 @@
 Corrections reach lines of every age, so no layout of the clean table would spare much of it from being rewritten.
 Applying a feed therefore only notes its versions beside that table, and `current_lines` lays them over it on reading.
 `merge_pending_versions` does the rewrite, as rarely as the operator likes.
+
+The derived tables are not recomputed from the lines. One scan of the clean table finds the lines that the feed
+displaces, and those are subtracted from stored, unrounded sums, to which the entering lines are added.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import month_start
-from orderloom.jobs.clean import PENDING_VERSIONS, current_lines
+from orderloom.jobs import totals
+from orderloom.jobs.clean import CUSTOMER_SUMS, DAILY_SUMS, MERGED_VERSIONS, PENDING_VERSIONS, current_lines
 from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE
-from orderloom.jobs.updates import append_new
 from orderloom.operators import changes
 from orderloom.operators.conversion import convert_to_eur
-from orderloom.operators.feed import displaced_lines, entering_lines, keyed_rows, keyless_rows, latest_versions
+from orderloom.operators.feed import ARRIVAL_ORDER, entering_lines, keyed_rows, keyless_rows, latest_versions
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.revenue import daily_revenue
-from orderloom.operators.totals import completed_lines, customer_spend
+from orderloom.operators.tallies import add_up, signed
+from orderloom.operators.totals import completed_lines
+from orderloom.schemas import LINE_KEY
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release, parts_of
 
+_SALE_COLUMNS = (*LINE_KEY, "customer_id", "order_ts", "status", "country", "currency", "fx_reference_date", "line_total")
+
 
 def apply_feed(release: Release, feed: DataFrame) -> None:
     """Put the feed's versions in force, and set its rows without a key aside in `keyless_feed_rows`.
 
     The customer and daily tables, where the warehouse has them, are brought up to date in the same release at its
-    `fx_rates`; `customer_spend_changes` and `daily_revenue_changes` then say what changed. Applying the same feed
-    again changes nothing.
+    `fx_rates`; `customer_spend_changes` and `daily_revenue_changes` then say what changed. A version that is not
+    newer than one applied before changes nothing, whether or not that one has been merged since.
     """
-    has_derived_tables = release.has(CUSTOMER_TABLE) or release.has(DAILY_TABLE)
-    lines_before = current_lines(release) if has_derived_tables else None
+    totals.align_sums_with_rates(release)
+    pending = release.read(PENDING_VERSIONS) if release.has(PENDING_VERSIONS) else None
     taking_effect, _ = run_together(
-        release.spark,
-        lambda: _note_versions(release, keyed_rows(feed)),
-        lambda: append_new(release, "keyless_feed_rows", keyless_rows(feed), release.bucket(["feed_id"])),
+        release.spark, lambda: _note_versions(release, keyed_rows(feed)), lambda: _set_aside(release, keyless_rows(feed))
     )
-    if not has_derived_tables:
+    if not release.has(CUSTOMER_TABLE) and not release.has(DAILY_TABLE):
         return
-    moved = displaced_lines(lines_before, taking_effect).unionByName(entering_lines(taking_effect))
-    touched = materialize(completed_lines(moved).select("customer_id", F.to_date("order_ts").alias("day")))
-    lines = current_lines(release)
+    moved = _moved_sales(release.read("orders_clean"), pending, taking_effect)
+    converted = materialize(convert_to_eur(moved, release.read("fx_rates")))
     if release.has(CUSTOMER_TABLE):
-        _update_customers(release, lines, touched.select("customer_id").dropna().distinct())
+        _update_customers(release, materialize(totals.customer_sums(converted, "sign")))
     if release.has(DAILY_TABLE):
-        _restate_days(release, lines, touched.select("day").distinct())
+        _restate_days(release, materialize(totals.daily_sums(converted, "sign")))
 
 
 def merge_pending_versions(release: Release) -> None:
-    """Rewrite `orders_clean` with the versions noted so far. Whatever feed is applied afterwards counts as newer."""
+    """Rewrite `orders_clean` with the versions noted so far, and remember when each arrived, voidings included."""
     release.replace("orders_clean", current_lines(release))
-    release.drop(PENDING_VERSIONS)
+    if release.has(PENDING_VERSIONS):
+        release.append(MERGED_VERSIONS, release.read(PENDING_VERSIONS).select(*LINE_KEY, *ARRIVAL_ORDER))
+        release.drop(PENDING_VERSIONS)
 
 
 def _note_versions(release: Release, versions: DataFrame) -> DataFrame:
-    """Keep each line's latest of the pending and the given versions, and return those that are new."""
-    if not release.has(PENDING_VERSIONS):
+    """Make each line's latest version pending unless a later one is known, and return those that take effect."""
+    known = [release.read(table) for table in (PENDING_VERSIONS, MERGED_VERSIONS) if release.has(table)]
+    if not known:
         return release.replace(PENDING_VERSIONS, latest_versions(versions))
-    pending = release.read(PENDING_VERSIONS)
-    in_force = release.replace(PENDING_VERSIONS, latest_versions(versions.unionByName(pending)))
-    return materialize(in_force.join(pending, "feed_id", "left_anti"))
+    new, arrival = materialize(latest_versions(versions)), F.struct(*ARRIVAL_ORDER)
+    for earlier in known:
+        since = _with_keys_of(new, earlier).groupBy(*LINE_KEY).agg(F.max(arrival).alias("since"))
+        compared = new.join(since, list(LINE_KEY), "left")
+        new = materialize(compared.where(F.col("since").isNull() | (arrival > F.col("since"))).drop("since"))
+    in_force = new.unionByName(release.read(PENDING_VERSIONS)) if release.has(PENDING_VERSIONS) else new
+    release.replace(PENDING_VERSIONS, latest_versions(in_force))
+    return new
+
+
+def _set_aside(release: Release, rows: DataFrame) -> None:
+    if release.has("keyless_feed_rows"):
+        rows = rows.join(release.read("keyless_feed_rows"), "feed_id", "left_anti")
+    release.append("keyless_feed_rows", rows)
+
+
+def _moved_sales(clean: DataFrame, pending: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """The sales that `versions` add and, with `sign` -1, those in force until now: pending ones, or else stored ones."""
 
+    def sales(lines: DataFrame) -> DataFrame:
+        return completed_lines(lines).select(*_SALE_COLUMNS)
 
-def _update_customers(release: Release, lines: DataFrame, customers: DataFrame) -> None:
-    spend = release.read(CUSTOMER_TABLE)
-    their_lines = lookup_join(lines, customers, ["customer_id"], "left_semi")
-    recomputed = customer_spend(convert_to_eur(their_lines, release.read("fx_rates")))
-    before = spend.join(customers, "customer_id", "left_semi")
-    changed = release.replace("customer_spend_changes", changes.spend_changes(before, recomputed))
-    release.replace(CUSTOMER_TABLE, changes.apply_spend_changes(spend, changed))
+    if pending is None:
+        return signed(sales(entering_lines(versions)), _with_keys_of(versions, sales(clean)))
+    first_versions = materialize(versions.select(*LINE_KEY).join(pending, list(LINE_KEY), "left_anti"))
+    superseded = _with_keys_of(versions, sales(entering_lines(pending)))
+    return signed(sales(entering_lines(versions)), _with_keys_of(first_versions, sales(clean)).unionByName(superseded))
+
+
+def _with_keys_of(versions: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup_join(rows, versions.select(*LINE_KEY), LINE_KEY, "left_semi")
+
+
+def _update_customers(release: Release, differences: DataFrame) -> None:
+    key, sums, spend = ["customer_id"], release.read(CUSTOMER_SUMS), release.read(CUSTOMER_TABLE)
+    affected = differences.select(*key)
+    updated = materialize(add_up(lookup_join(sums, affected, key, "left_semi").unionByName(differences), key))
+    changed = changes.spend_changes(lookup_join(spend, affected, key, "left_semi"), totals.spend_from_sums(updated))
+    sums, _ = run_together(
+        release.spark,
+        lambda: release.replace(CUSTOMER_SUMS, lookup_join(sums, affected, key, "left_anti").unionByName(updated)),
+        lambda: release.replace("customer_spend_changes", changed),
+    )
+    release.replace(CUSTOMER_TABLE, totals.spend_from_sums(sums))
 
 
-def _restate_days(release: Release, lines: DataFrame, days: DataFrame) -> None:
+def _restate_days(release: Release, differences: DataFrame) -> None:
     month = month_start("day")
-    their_lines = lookup_join(lines.withColumn("day", F.to_date("order_ts")), days, ["day"], "left_semi")
-    recomputed = daily_revenue(convert_to_eur(their_lines, release.read("fx_rates")))
-    before = release.read(DAILY_TABLE).join(days, "day", "left_semi")
-    changed = release.replace("daily_revenue_changes", changes.daily_revenue_changes(before, recomputed))
-    if months := parts_of(changed, month):
-        restated = changes.apply_daily_revenue_changes(release.read(DAILY_TABLE, months), changed)
-        release.replace_parts(DAILY_TABLE, restated, month, months)
+    touched = parts_of(differences, month)
+    sums = materialize(add_up(release.read(DAILY_SUMS, touched).unionByName(differences), ["day", "country"]))
+    release.replace_parts(DAILY_SUMS, sums, month, touched)
+    restated = totals.daily_revenue_from_sums(sums)
+    changed = changes.daily_revenue_changes(release.read(DAILY_TABLE, touched), restated)
+    if months := parts_of(release.replace("daily_revenue_changes", changed), month):
+        release.replace_parts(DAILY_TABLE, restated.where(month.cast("string").isin(months)), month, months)

@@ -17,12 +17,6 @@ def spend_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.selectExpr("customer_id", action, "old_total_eur", "new_total_eur").where("action IS NOT NULL")
 
 
-def apply_spend_changes(spend: DataFrame, changes: DataFrame) -> DataFrame:
-    """A spend table after `spend_changes`."""
-    written = changes.where("action <> 'deleted'").selectExpr("customer_id", "new_total_eur AS total_spend_eur")
-    return spend.join(changes, "customer_id", "left_anti").unionByName(written)
-
-
 def daily_revenue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and countries whose lines or revenue differ between two daily tables; an absent side has 0 lines."""
     before = old.selectExpr("day", "country", "lines AS old_lines", "revenue_eur AS old_revenue_eur")
@@ -38,11 +32,3 @@ def daily_revenue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("old_lines <> new_lines OR old_revenue_eur IS DISTINCT FROM new_revenue_eur")
     )
-
-
-def apply_daily_revenue_changes(daily: DataFrame, changes: DataFrame) -> DataFrame:
-    """A daily table after `daily_revenue_changes`. A row whose lines are all gone is removed."""
-    cell = F.struct("day", "country").alias("cell")
-    unchanged = daily.select("*", cell).join(changes.select(cell), "cell", "left_anti").drop("cell")
-    written = changes.selectExpr("day", "country", "new_lines AS lines", "new_revenue_eur AS revenue_eur")
-    return unchanged.unionByName(written.where("lines > 0"))

@@ -38,11 +38,6 @@ def entering_lines(latest: DataFrame) -> DataFrame:
     return with_line_total(valid_lines(latest))
 
 
-def displaced_lines(clean: DataFrame, latest: DataFrame) -> DataFrame:
-    """The clean lines of which the stored frame `latest` holds a version."""
-    return lookup_join(clean, latest.select(*LINE_KEY), LINE_KEY, "left_semi").select(*CLEAN_COLUMNS)
-
-
 def merged_lines(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """The clean lines with the stored frame `latest` applied, and the `origin` of each."""
     untouched = lookup_join(clean, latest.select(*LINE_KEY), LINE_KEY, "left_anti")

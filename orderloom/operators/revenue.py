@@ -28,12 +28,6 @@ def order_totals(converted: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(converted: DataFrame) -> DataFrame:
-    """Completed lines and their revenue per order day and country."""
-    days = completed_lines(converted).groupBy(F.to_date("order_ts").alias("day"), "country")
-    return days.agg(F.count("*").alias("lines"), eur_total().alias("revenue_eur"))
-
-
 def revenue_cube(converted: DataFrame) -> DataFrame:
     """Lines, exact distinct customers and revenue for every subset of month, country, category and channel.
 

@@ -6,8 +6,9 @@ Each works off the files that it has not seen yet, stops, and returns its table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.tallies import published_amount
 from orderloom.sources.tables import read_table, stream_table
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Snapshot, Warehouse
 from orderloom.streaming import health, landing, refunds, revenue
 from orderloom.streaming.runner import StreamJob
 
@@ -17,7 +18,7 @@ def stream_ingest_pages(
 ) -> DataFrame:
     """Land order pages as they arrive, switching a source to a new export only once its fetch is complete."""
     job = landing.ingest_pages(stream_table(spark, input_dir, "order_pages"))
-    return _run(job, spark, output_dir, every).read("source_status")
+    return landing.SOURCE_STATUS.read(_run(job, spark, output_dir, every)).drop("release")
 
 
 def stream_clean_orders(
@@ -33,8 +34,8 @@ def stream_customer_spend(
 ) -> DataFrame:
     """Keep each customer's EUR spend current, taking back lines that are later refunded, voided or reassigned."""
     job = revenue.customer_spend(_feed(spark, input_dir), read_table(spark, input_dir, "fx_rates"))
-    spend = _run(job, spark, output_dir, every).read("live_customer_spend")
-    return spend.select("customer_id", "lines", "total_spend_eur")
+    spend = revenue.CUSTOMER_SPEND.read(_run(job, spark, output_dir, every))
+    return spend.select("customer_id", "lines", published_amount().alias("total_spend_eur"))
 
 
 def stream_hourly_revenue(
@@ -47,8 +48,8 @@ def stream_hourly_revenue(
 ) -> DataFrame:
     """Report booked EUR revenue per order hour and country, diverting sales that arrive too late."""
     job = revenue.hourly_revenue(_feed(spark, input_dir), read_table(spark, input_dir, "fx_rates"), late_after_hours)
-    hours = _run(job, spark, output_dir, every).read("hourly_revenue")
-    return hours.select("hour_start", "country", "lines", "revenue_eur")
+    hours = revenue.HOURLY_REVENUE.read(_run(job, spark, output_dir, every))
+    return hours.select("hour_start", "country", "lines", published_amount().alias("revenue_eur"))
 
 
 def stream_revalued_revenue(
@@ -69,7 +70,7 @@ def stream_refund_matching(
 ) -> DataFrame:
     """Match refunds with the sale they undo, and expose refunds whose sale was not seen in time."""
     job = refunds.refund_matching(_feed(spark, input_dir), within_hours)
-    return _run(job, spark, output_dir, every).read("refund_matches")
+    return refunds.REFUND_MATCHES.read(_run(job, spark, output_dir, every)).drop("release")
 
 
 def stream_quality_monitor(
@@ -103,7 +104,7 @@ def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return stream_table(spark, input_dir, "order_feed")
 
 
-def _run(job: StreamJob, spark: SparkSession, output_dir: str | None, every: str | None) -> Warehouse:
+def _run(job: StreamJob, spark: SparkSession, output_dir: str | None, every: str | None) -> Snapshot:
     warehouse = Warehouse(spark, output_dir)
     job.run(warehouse, every)
-    return warehouse
+    return warehouse.latest()

@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
+import os
 from collections.abc import Callable
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,23 +28,31 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def read(self, path: str, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first `limit` bytes of any file."""
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create(self, path: str, content: bytes) -> bool:
-        """Make a small file appear whole or not at all. False if the name is already taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        """Make a small file appear whole or not at all. False if the name is taken, also by a racing writer.
+
+        HDFS refuses to rename onto an existing name. A local rename would overwrite it, so a hard link is made there.
+        """
+        draft, target = self._path(f"{path}.{uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(draft, self._path(path))
+        try:
+            if self._system.getScheme() == "file":
+                return self._link(draft, target)
+            return not self.exists(path) and self._system.rename(draft, target)
+        finally:
+            self._system.delete(draft, False)
 
     def rename(self, path: str, new_path: str) -> None:
         if not self._system.rename(self._path(path), self._path(new_path)):
@@ -60,3 +70,10 @@ class Files:
             self._system.cancelDeleteOnExit(made)
 
         return folder, remove
+
+    def _link(self, existing: Any, name: Any) -> bool:
+        try:
+            os.link(*(self._system.makeQualified(path).toUri().getPath() for path in (existing, name)))
+        except FileExistsError:
+            return False
+        return True

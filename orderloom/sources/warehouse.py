@@ -3,7 +3,7 @@
 Overwriting a folder in place leaves it empty when the write fails. Here every write goes to a new folder, and a
 small numbered manifest says which folders make up each table:
 
-    <root>/<table>/<generation>-<random name>/[part=<value>/]*.parquet
+    <root>/<table>/<random name>/[part=<value>/]*.parquet
     <root>/_releases/<number>.json
 
 Creating the next manifest publishes all tables of a release at once. Nothing is ever changed or removed, so
@@ -12,7 +12,6 @@ readers of an earlier release are not disturbed and a stopped job leaves only un
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -33,7 +32,6 @@ logger = logging.getLogger(__name__)
 BUCKETS_SETTING = "spark.orderloom.buckets"
 
 _PART = "part"
-_FOLDERS_PER_MERGE = 16
 _SALTS_PER_PART = 8
 
 
@@ -85,19 +83,22 @@ class Snapshot:
 class Release(Snapshot):
     """A snapshot under construction. It reads its own writes; nobody else sees them before it is published."""
 
-    def replace(self, table: str, rows: DataFrame, part_by: Column | None = None) -> DataFrame:
-        """Replace a whole table and return it as stored."""
-        return self._stage(table, rows, part_by, kept=[])
+    @property
+    def number(self) -> int:
+        """The number that this release is published under, which is above those of all before it."""
+        return self._releases
+
+    def replace(self, table: str, rows: DataFrame, part_by: Column | None = None, **options: str) -> DataFrame:
+        """Replace a whole table and return it as stored. `options` are for the Parquet writer."""
+        return self._stage(table, rows, part_by, kept=[], **options)
 
     def replace_parts(self, table: str, rows: DataFrame, part_by: Column, parts: Collection[str]) -> None:
         """Replace the named parts of a table; one for which `rows` holds nothing disappears."""
         self._stage(table, rows, part_by, kept=[name for name in self._stored(table) if _part_of(name) not in parts])
 
-    def append(self, table: str, rows: DataFrame, part_by: Column | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, **options: str) -> DataFrame:
         """Add rows to a table, creating it if absent, and return the added rows as stored."""
-        added = self._stage(table, rows, part_by, kept=self._stored(table))
-        self._merge_small_folders(table)
-        return added
+        return self._stage(table, rows, None, kept=self._stored(table), **options)
 
     def drop(self, table: str) -> None:
         """Leave a table out of this release, if it has it. Earlier releases can still read it."""
@@ -127,32 +128,18 @@ class Release(Snapshot):
     def _stored(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if self.has(table) else []
 
-    def _merge_small_folders(self, table: str, generation: int = 0) -> None:
-        """Where a part has many folders of one generation, merge them into one of the next.
-
-        After n appends a part has about log n folders, and each row has been rewritten about log n times.
-        """
-        peers = [name for name in self._stored(table) if name.startswith(f"{table}/{generation}-")]
-        per_part = Counter(map(_part_of, peers))
-        if crowded := {name for name in peers if per_part[_part_of(name)] >= _FOLDERS_PER_MERGE}:
-            part_by = None if "" in per_part else F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
-            kept = [name for name in self._stored(table) if name not in crowded]
-            self._stage(table, self._read_folders(table, self._paths(crowded)), part_by, kept, generation + 1)
-            self._merge_small_folders(table, generation + 1)
-
-    def _stage(
-        self, table: str, rows: DataFrame, part_by: Column | None, kept: list[str], generation: int = 0
-    ) -> DataFrame:
-        folder = f"{table}/{generation}-{uuid4().hex}"
+    def _stage(self, table: str, rows: DataFrame, part_by: Column | None, kept: list[str], **options: str) -> DataFrame:
+        folder = f"{table}/{uuid4().hex}"
         path = f"{self._root}/{folder}"
         if part_by is None:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             written = [folder]
         else:
             # Gathering the parts keeps files few. The salt shares out a busy part, such as the current month, and
             # rebalancing splits whatever is still too large for one task.
             placed = rows.withColumns({_PART: part_by, "_salt": F.spark_partition_id() % _SALTS_PER_PART})
-            placed.hint("rebalance", _PART, "_salt").drop("_salt").write.partitionBy(_PART).parquet(path)
+            gathered = placed.hint("rebalance", _PART, "_salt").drop("_salt")
+            gathered.write.options(**options).partitionBy(_PART).parquet(path)
             written = [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
         return self._read_folders(table, self._paths(written))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Feed rows can be stored days after they arrived and can correct lines of any age, so no watermark would be safe.
-Only state that grows with time, such as a row per hour, is kept in Spark's state store. State that grows with the
-orders lives in tables, of which a micro-batch reads just the parts it touches. Results therefore depend on neither
-the order nor the batching of the input.
+Deduplication and windows keep their state in Spark's state store. Where a row must be compared with earlier versions
+of its line, those are looked up in a table sorted by key. A micro-batch appends its changes instead of rewriting
+tables, and results depend on neither the order nor the batching of the input.
 """

@@ -29,7 +29,7 @@ def quality_monitor(feed: DataFrame, min_rejected: int = 3, max_rejected_share:
     def apply(release: Release, changed: DataFrame) -> None:
         upsert(release, "feed_quality", changed, changed.select("hour_start"), F.trunc(utc_day("hour_start"), "month"))
 
-    return StreamJob("quality_monitor", hours.withColumn("alert", alert), apply, output_mode="update")
+    return StreamJob("quality_monitor", hours.withColumn("alert", alert), apply, stateful=True, output_mode="update")
 
 
 def feed_silence(feed: DataFrame, longer_than_hours: int = 3) -> StreamJob:
@@ -50,4 +50,4 @@ def feed_silence(feed: DataFrame, longer_than_hours: int = 3) -> StreamJob:
         seconds = seconds_between("silent_from", "until").alias("silent_seconds")
         release.replace("feed_silences", silences.select("channel", "silent_from", "resumed_at", seconds))
 
-    return StreamJob("feed_silence", activity, apply, output_mode="complete")
+    return StreamJob("feed_silence", activity, apply, stateful=True, output_mode="complete")

@@ -3,59 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import month_start, utc_day
 from orderloom.jobs.ingest import fetches_to_land, land
-from orderloom.jobs.updates import append_new, upsert
 from orderloom.operators.cleaning import clean_lines, rejected_lines
-from orderloom.operators.joins import lookup_join
+from orderloom.schemas import FETCH_KEY
 from orderloom.session import run_together
 from orderloom.sources.pages import fetch_outcomes, summarise_pages, walk_pages
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Release, parts_of
+from orderloom.sources.warehouse import Release
 from orderloom.streaming.runner import StreamJob
+from orderloom.streaming.tables import StreamTable, upserted_table
+
+SOURCE_STATUS = upserted_table("source_status", "source_id")
+CLEAN_LINES = StreamTable("feed_lines_clean")
+REJECTED_LINES = StreamTable("feed_lines_rejected")
+
+_SUMMARIES = StreamTable("page_summaries", ["source_id"])
+_PAGES = StreamTable("received_pages", FETCH_KEY)
 
 
 def ingest_pages(pages: DataFrame) -> StreamJob:
-    """Keep `orders_raw` at each source's newest complete fetch, and `source_status` at what each has delivered.
+    """Keep `orders_raw` at each source's newest complete fetch, and `SOURCE_STATUS` at what each has delivered.
 
     Pages wait in `received_pages` until their fetch is complete. Completeness is read from `page_summaries`, so a
-    body is parsed once on arrival and once more only if it is landed.
+    body is parsed once on arrival and once more only if it is landed. Landing rewrites the source's bucket of
+    `orders_raw`, so a warehouse with many sources needs many buckets.
     """
 
     def apply(release: Release, batch: DataFrame) -> None:
-        by_source, by_day = release.bucket(["source_id"]), utc_day("fetched_at")
         arrived, _ = run_together(
             release.spark,
-            lambda: release.append("page_summaries", summarise_pages(batch), by_source),
-            lambda: release.append("received_pages", batch, by_day),
+            lambda: _SUMMARIES.append(release, materialize(summarise_pages(batch))),
+            lambda: _PAGES.append(release, batch),
         )
-        sources = arrived.select("source_id").distinct()
-        known = release.read("page_summaries", parts_of(sources, by_source))
-        walk = walk_pages(lookup_join(known, sources, ["source_id"], "left_semi"))
+        walk = walk_pages(materialize(_SUMMARIES.read_keys(release, arrived)))
         outcomes = materialize(fetch_outcomes(walk))
-        upsert(release, "source_status", _source_status(outcomes), sources, by_source)
+        SOURCE_STATUS.append(release, _source_status(outcomes).withColumn("release", F.lit(release.number)))
         fetches = fetches_to_land(release, outcomes)
-        days = parts_of(fetches, by_day)
-        if days or not release.has("orders_raw"):
-            land(release, release.read("received_pages", days), walk, fetches)
+        if not release.has("orders_raw") or not fetches.isEmpty():
+            land(release, _PAGES.read_keys(release, fetches), walk, fetches)
 
-    return StreamJob("ingest_pages", pages, apply)
+    return StreamJob("ingest_pages", pages, apply, [_SUMMARIES, _PAGES, SOURCE_STATUS])
 
 
 def clean_orders(feed: DataFrame) -> StreamJob:
-    """Append each distinct valid line once to `feed_lines_clean`, and every invalid row to `feed_lines_rejected`.
+    """Append each distinct valid line once to `CLEAN_LINES`, and every invalid row to `REJECTED_LINES`.
 
-    A copy has the order time of its original, so it is looked for only among the lines of that month.
+    Spark's state store remembers the lines seen, without a watermark, so a copy is dropped however late it comes.
     """
+    clean = clean_lines(feed).select(F.struct("*").alias("clean"))
+    rejected = rejected_lines(feed).select(F.struct("*").alias("rejected"))
 
     def apply(release: Release, batch: DataFrame) -> None:
         run_together(
             release.spark,
-            lambda: append_new(release, "feed_lines_clean", clean_lines(batch), month_start("order_ts")),
-            lambda: release.append("feed_lines_rejected", rejected_lines(batch)),
+            lambda: CLEAN_LINES.append(release, batch.where("clean IS NOT NULL").select("clean.*")),
+            lambda: REJECTED_LINES.append(release, batch.where("rejected IS NOT NULL").select("rejected.*")),
         )
 
-    return StreamJob("clean_orders", feed, apply)
+    stream = clean.unionByName(rejected, allowMissingColumns=True)
+    return StreamJob("clean_orders", stream, apply, [CLEAN_LINES, REJECTED_LINES], stateful=True)
 
 
 def _source_status(outcomes: DataFrame) -> DataFrame:

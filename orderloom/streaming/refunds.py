@@ -1,39 +1,28 @@
 """Matching refunds with the sales they undo, in whichever order the two are stored."""
 
-from datetime import date, timedelta
-from math import ceil
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.times import utc_day
-from orderloom.jobs.updates import upsert
 from orderloom.operators.feed import match_refunds, sales_and_refunds
-from orderloom.operators.joins import prefilter
 from orderloom.schemas import LINE_KEY
-from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Release, parts_of
+from orderloom.sources.warehouse import Release
 from orderloom.streaming.runner import StreamJob
+from orderloom.streaming.tables import StreamTable, upserted_table
+
+REFUND_MATCHES = upserted_table("refund_matches", "refund_feed_id")
+
+_EVENTS = StreamTable("sales_and_refunds", LINE_KEY)
 
 
 def refund_matching(feed: DataFrame, within_hours: int = 168) -> StreamJob:
-    """Keep `refund_matches` current. A refund is stored at once, and corrected if its sale is stored later.
+    """Keep `REFUND_MATCHES` current. A refund is stored at once, and corrected if its sale is stored later.
 
-    A row can affect only refunds up to `within_hours` after it, and those look back just as far. A micro-batch
-    therefore reads no more of `sales_and_refunds` than the days around its own.
+    A micro-batch matches anew the refunds of just the lines that it has rows for.
     """
-    reach = ceil(within_hours / 24)
 
     def apply(release: Release, batch: DataFrame) -> None:
-        arrived = release.append("sales_and_refunds", batch, utc_day("received_at"))
-        affected_days = _shifted(parts_of(arrived, utc_day("received_at")), range(reach + 1))
-        nearby = release.read("sales_and_refunds", _shifted(affected_days, range(-reach, 1)))
-        matches = match_refunds(prefilter(nearby, arrived.select(*LINE_KEY).distinct()), within_hours)
-        by_day = utc_day("refunded_at")
-        matches = materialize(matches.where(by_day.cast("string").isin(sorted(affected_days))))
-        upsert(release, "refund_matches", matches, matches.select("refund_feed_id", "refunded_at"), by_day)
-
-    return StreamJob("refund_matching", sales_and_refunds(feed), apply)
-
+        arrived = _EVENTS.append(release, batch)
+        matches = match_refunds(_EVENTS.read_keys(release, arrived), within_hours)
+        REFUND_MATCHES.append(release, matches.withColumn("release", F.lit(release.number)))
 
-def _shifted(days: set[str], offsets: range) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}
+    return StreamJob("refund_matching", sales_and_refunds(feed), apply, [_EVENTS, REFUND_MATCHES])

@@ -2,64 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.defaults import COMPLETED, REVENUE_CATEGORIES, REVENUE_THRESHOLD
-from orderloom.functions.times import hour_start, month_start
+from orderloom.functions.money import exceeds
+from orderloom.functions.times import hour_start
 from orderloom.jobs.rates import choose_payload, rates_of
-from orderloom.jobs.updates import append_new
-from orderloom.operators.cleaning import valid_lines, with_line_total
-from orderloom.operators.conversion import convert_to_eur, with_eur_amount
-from orderloom.operators.feed import ARRIVAL_ORDER, arrived_late
-from orderloom.operators.totals import completed_lines, revenue_against
-from orderloom.schemas import ORDER_COLUMNS, TABLES
+from orderloom.operators.cleaning import is_valid, typed_lines, valid_lines, with_line_total, with_typed_values
+from orderloom.operators.conversion import convert_to_eur
+from orderloom.operators.feed import ARRIVAL_ORDER, arrived_late, keyed_rows, latest_versions
+from orderloom.operators.tallies import add_up, known_amount, published_amount, tally
+from orderloom.operators.totals import completed_lines
+from orderloom.schemas import LINE_KEY, ORDER_COLUMNS, TABLES
 from orderloom.session import run_together
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, stored
 from orderloom.sources.tables import empty_table
 from orderloom.sources.warehouse import Release
 from orderloom.streaming.runner import StreamJob
-from orderloom.streaming.tallies import add_to_tallies, contribution_changes, latest_typed_versions
+from orderloom.streaming.tables import StreamTable, tally_table
 
 _IS_SALE = f"valid AND status = '{COMPLETED}'"
+_HOUR = ("hour_start", "country")
+_POSITION = ("country", "currency", "fx_reference_date")
+
+CUSTOMER_SPEND = tally_table("live_customer_spend", ["customer_id"])
+HOURLY_REVENUE = tally_table("hourly_revenue", _HOUR)
+LATE_SALES = StreamTable("late_sales")
+
+
+def _add_up_positions(positions: DataFrame) -> DataFrame:
+    line_total = F.sum("line_total").cast("decimal(24,4)").alias("line_total")
+    return positions.groupBy(*_POSITION).agg(F.sum("lines").alias("lines"), line_total)
+
+
+_POSITIONS = StreamTable("live_positions", fold=_add_up_positions)
+_SPEND_VERSIONS = StreamTable("live_spend_versions", LINE_KEY, latest_versions)
+_POSITION_VERSIONS = StreamTable("live_position_versions", LINE_KEY, latest_versions)
 
 
 def customer_spend(feed: DataFrame, rates: DataFrame) -> StreamJob:
-    """Keep `live_customer_spend` current, taking back lines that are later refunded, voided or reassigned."""
+    """Keep `CUSTOMER_SPEND` current, taking back lines that are later refunded, voided or reassigned."""
 
     def apply(release: Release, batch: DataFrame) -> None:
-        latest = with_eur_amount(latest_typed_versions(batch), rates, "amount")
-        spend = F.expr(f"CASE WHEN {_IS_SALE} AND customer_id IS NOT NULL THEN struct(customer_id, amount) END")
-        changes = contribution_changes(release, "live_spend_versions", latest, spend)
-        keys = ["customer_id"]
-        add_to_tallies(release, "live_customer_spend", changes, keys, release.bucket(keys), "total_spend_eur")
+        spend = F.expr(f"CASE WHEN {_IS_SALE} AND customer_id IS NOT NULL THEN struct(customer_id, amount_eur) END")
+        changes = _contribution_changes(release, _SPEND_VERSIONS, convert_to_eur(_typed_versions(batch), rates), spend)
+        CUSTOMER_SPEND.append(release, tally(changes, ["customer_id"]))
 
-    return StreamJob("customer_spend", feed, apply)
+    return StreamJob("customer_spend", feed, apply, [_SPEND_VERSIONS, CUSTOMER_SPEND])
 
 
 def hourly_revenue(feed: DataFrame, rates: DataFrame, late_after_hours: int = 48) -> StreamJob:
-    """Keep `hourly_revenue` per order hour and country, diverting sales that arrive too late to `late_sales`.
+    """Keep `HOURLY_REVENUE` per order hour and country, diverting sales that arrive too late to `LATE_SALES`.
 
     A sale is late by its own arrival time, not by the progress of the stream. Every hour is stored as soon as it has
-    a line, so none is left open when the stream ends. `booked_sales` keeps re-sent rows from counting twice.
+    a line, so none is left open when the stream ends. Spark's state store keeps re-sent rows from counting twice.
     """
+    sales = completed_lines(valid_lines(feed, *ARRIVAL_ORDER)).withColumn("late", arrived_late(late_after_hours))
+    in_time = sales.where("NOT late").select(*ORDER_COLUMNS, "late").distinct()
 
     def apply(release: Release, batch: DataFrame) -> None:
-        sales = completed_lines(valid_lines(batch, *ARRIVAL_ORDER))
-        is_late = arrived_late(late_after_hours)
-        in_time = sales.where(~is_late).select(*ORDER_COLUMNS).distinct()
-        booked, _ = run_together(
+        booked = convert_to_eur(with_line_total(batch.where("NOT late")), rates)
+        hours = tally(booked.withColumn("hour_start", hour_start("order_ts")), _HOUR, sign="1")
+        run_together(
             release.spark,
-            lambda: append_new(release, "booked_sales", in_time, F.to_date("order_ts")),
-            lambda: release.append("late_sales", sales.where(is_late)),
+            lambda: HOURLY_REVENUE.append(release, hours),
+            lambda: LATE_SALES.append(release, batch.where("late").drop("late")),
         )
-        changes = with_eur_amount(with_line_total(booked), rates, "amount").select(
-            hour_start("order_ts").alias("hour_start"), "country", "amount", F.lit(1).alias("sign")
-        )
-        keys = ["hour_start", "country"]
-        add_to_tallies(release, "hourly_revenue", changes, keys, month_start("hour_start"), "revenue_eur")
 
-    return StreamJob("hourly_revenue", feed, apply)
+    stream = in_time.unionByName(sales.where("late"), allowMissingColumns=True)
+    return StreamJob("hourly_revenue", stream, apply, [HOURLY_REVENUE, LATE_SALES], stateful=True)
 
 
 def revalued_revenue(
@@ -70,18 +82,18 @@ def revalued_revenue(
 ) -> StreamJob:
     """Keep `live_country_revenue` current from two streams, valuing all sales at the newest valid payload.
 
-    Sales are summed in their own currency per country and reference date in `live_positions`. New rates revalue
-    only those sums and never touch a line.
+    Sales are summed in their own currency per country and reference date in `live_positions`. New orders are valued
+    and added to the countries' sums; new rates revalue the positions and never touch a line.
     """
 
-    def book_sales(release: Release, rows: DataFrame) -> None:
-        keys = ["country", "currency", "fx_reference_date"]
+    def book_sales(release: Release, rows: DataFrame) -> DataFrame:
         counts = F.expr(_IS_SALE) & F.col("category").isin(*categories)
-        position = F.when(counts, F.struct(*keys, F.col("line_total").alias("amount")))
-        changes = contribution_changes(release, "live_position_versions", latest_typed_versions(rows), position)
-        add_to_tallies(release, "live_positions", changes, keys, release.bucket(["country"]))
+        position = F.when(counts, F.struct(*_POSITION, "line_total"))
+        changes = _contribution_changes(release, _POSITION_VERSIONS, _typed_versions(rows), position)
+        moves = changes.selectExpr(*_POSITION, "sign AS lines", "sign * line_total AS line_total")
+        return _POSITIONS.append(release, _add_up_positions(moves))
 
-    def adopt_rates(release: Release, responses: DataFrame) -> None:
+    def adopt_rates(release: Release, responses: DataFrame) -> bool:
         responses = materialize(responses)
         newest = choose_payload(release, responses)
         if newest and list(newest) > release.notes.get("live_rates_payload", []):
@@ -89,15 +101,51 @@ def revalued_revenue(
             release.replace("live_rates", rates_of(responses, newest.payload_id))
         elif not release.has("live_rates"):
             release.replace("live_rates", empty_table(release.spark, TABLES["fx_rates"]))
+        else:
+            return False
+        return True
 
     def apply(release: Release, batch: DataFrame) -> None:
-        run_together(
+        moves, has_new_rates = run_together(
             release.spark,
             lambda: book_sales(release, batch.where("feed_id IS NOT NULL").select(*feed.columns)),
             lambda: adopt_rates(release, batch.where("payload_id IS NOT NULL").select(*payloads.columns)),
         )
-        positions = release.read("live_positions").withColumn("line_total", F.col("amount").cast("decimal(24,4)"))
-        valued = convert_to_eur(positions, release.read("live_rates"))
-        release.replace("live_country_revenue", valued.groupBy("country").agg(*revenue_against(threshold)))
+        valued = convert_to_eur(_POSITIONS.read(release) if has_new_rates else moves, release.read("live_rates"))
+        tallies = valued.selectExpr(
+            "country", "lines", "if(amount_eur IS NULL, 0, lines) AS lines_with_amount", "amount_eur AS amount"
+        )
+        if not has_new_rates:
+            tallies = tallies.unionByName(release.read("live_country_sums"))
+        countries = release.replace("live_country_sums", add_up(tallies, ["country"])).select(
+            "country",
+            published_amount().alias("total_revenue_eur"),
+            exceeds(known_amount(), threshold).alias("above_threshold"),
+        )
+        release.replace("live_country_revenue", countries)
+
+    stream = feed.unionByName(payloads, allowMissingColumns=True)
+    return StreamJob("revalued_revenue", stream, apply, [_POSITION_VERSIONS, _POSITIONS])
+
 
-    return StreamJob("revalued_revenue", feed.unionByName(payloads, allowMissingColumns=True), apply)
+def _typed_versions(feed: DataFrame) -> DataFrame:
+    """Each line's latest version among the feed rows, typed, with `line_total` and whether it is `valid`."""
+    checked = with_typed_values(latest_versions(keyed_rows(feed))).withColumn("valid", is_valid())
+    return with_line_total(typed_lines(checked, *ARRIVAL_ORDER, "valid"))
+
+
+def _contribution_changes(release: Release, table: StreamTable, latest: DataFrame, contribution: Column) -> DataFrame:
+    """What `latest` changes: the fields of each new `contribution` with `sign` 1, and of each displaced one with -1.
+
+    `contribution` is a struct, or null for a version that counts for nothing. `table` remembers the versions that
+    took effect. A version older than the one in force changes nothing.
+    """
+    versions = materialize(latest.select(*LINE_KEY, *ARRIVAL_ORDER, contribution.alias("contribution")))
+    in_force = (table.read_keys(release, versions) if release.has(table.name) else versions.limit(0)).select(
+        *LINE_KEY, F.struct(*ARRIVAL_ORDER).alias("since"), F.col("contribution").alias("displaced")
+    )
+    is_newer = F.col("since").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("since"))
+    effective = stored(versions.join(in_force, list(LINE_KEY), "left").where(is_newer))
+    table.append(release, effective.select(*versions.columns))
+    changes = effective.selectExpr("stack(2, contribution, 1, displaced, -1) AS (contribution, sign)")
+    return changes.where("contribution IS NOT NULL").select("contribution.*", "sign")

@@ -1,15 +1,18 @@
 """Exactly-once delivery of a stream to warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.errors import PipelineError
-from orderloom.sources.scratch import scratch_scope
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.tables import empty_table
 from orderloom.sources.warehouse import Release, Warehouse
+from orderloom.streaming.tables import StreamTable
+
+COMPACTION_SETTING = "spark.orderloom.compactEvery"
 
 
 @dataclass(frozen=True)
@@ -18,11 +21,16 @@ class StreamJob:
 
     A micro-batch is one release, which also notes its number. When Spark repeats the batch after a stop, it has
     either left no trace or is recognised and skipped, so no row is lost or counted twice.
+
+    The `tables` that the job appends to are compacted every so many batches. The batch of a `stateful` stream is
+    stored first, since every use of it would otherwise load and commit the state again.
     """
 
     name: str
     stream: DataFrame
     apply_batch: Callable[[Release, DataFrame], None]
+    tables: Sequence[StreamTable] = ()
+    stateful: bool = False
     output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -58,12 +66,9 @@ class StreamJob:
             # Spark commits the stream's own state only once the batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        if self.output_mode != "append":
-            # Plain rows are cheaper to read again than to cache, but an aggregate would reload its state each time.
-            batch.persist()
-        try:
-            with scratch_scope(), warehouse.release() as release:
-                self.apply_batch(release, batch)
-                release.notes[self._marker] = number
-        finally:
-            batch.unpersist()
+        with scratch_scope(), warehouse.release() as release:
+            self.apply_batch(release, materialize(batch) if self.stateful else batch)
+            if number > 0 and number % int(warehouse.spark.conf.get(COMPACTION_SETTING, "500")) == 0:
+                for table in self.tables:
+                    table.compact(release)
+            release.notes[self._marker] = number

@@ -3,12 +3,17 @@
 from datetime import date
 
 from orderloom.jobs import feed
-from orderloom.jobs.totals import build_customer_spend, build_daily_revenue, build_totals
-from orderloom.operators.revenue import daily_revenue
+from orderloom.jobs.totals import (
+    build_customer_spend,
+    build_daily_revenue,
+    build_totals,
+    daily_revenue_from_sums,
+    daily_sums,
+)
 from orderloom.operators.totals import customer_spend
 from orderloom.plans.feed import incremental_customer_spend, merge_order_feed, restate_daily_revenue
 from orderloom.plans.inputs import read_converted, warehouse_with
-from tests.support import bag, feed_row, frame, order, rows_of, stopping, write_tables
+from tests.support import bag, feed_row, frame, order, rate, rows_moved, rows_of, stopping, write_tables
 
 
 def test_derived_tables_follow_the_merge_and_a_second_run_changes_nothing(spark, awkward_dir, tmp_path):
@@ -24,7 +29,7 @@ def test_derived_tables_follow_the_merge_and_a_second_run_changes_nothing(spark,
     keyless = rows_of(warehouse.read("keyless_feed_rows"), "feed_id")
     converted = read_converted(spark, warehouse.root)
     assert rows_of(warehouse.read("customer_spend_eur")) == rows_of(customer_spend(converted))
-    assert rows_of(warehouse.read("daily_revenue")) == rows_of(daily_revenue(converted))
+    assert rows_of(warehouse.read("daily_revenue")) == rows_of(daily_revenue_from_sums(daily_sums(converted)))
 
     assert rows_of(merge_order_feed(spark, awkward_dir, warehouse.root)) == merged
     assert keyless and rows_of(warehouse.read("keyless_feed_rows"), "feed_id") == keyless
@@ -66,3 +71,39 @@ def test_only_months_with_changes_are_rewritten(spark, tmp_path):
     assert warehouse.latest().folders("daily_revenue", {"2026-01-01", "2026-03-01"}) == release.folders(
         "daily_revenue", {"2026-03-01"}
     )
+
+
+def test_an_older_version_delivered_after_a_merge_changes_nothing(spark, tmp_path):
+    voiding = write_tables(tmp_path / "first", orders_raw=[order()], order_feed=[feed_row(5, qty="0")])
+    assert merge_order_feed(spark, voiding, str(tmp_path / "out")).isEmpty()
+    older = write_tables(tmp_path / "second", order_feed=[feed_row(4, qty="2"), feed_row(3, sku="S2")])
+    assert rows_of(merge_order_feed(spark, older, str(tmp_path / "out")), "sku") == bag(("S2",))
+
+
+def test_lines_are_not_taken_back_at_other_rates_than_they_were_added_at(spark, warehouse, tmp_path):
+    lines = [order(currency="RON"), order(currency="RON", sku="S2")]
+    inputs = write_tables(tmp_path / "in", orders_raw=lines, fx_rates=[rate("2026-08-01", "5")])
+    incremental_customer_spend(spark, inputs, warehouse.root)
+    with warehouse.release() as release:
+        release.replace("fx_rates", frame(spark, "fx_rates", [rate("2026-08-01", "2")]))
+        feed.apply_feed(release, frame(spark, "order_feed", [feed_row(1, qty="0")]))
+    assert rows_of(warehouse.read("customer_spend_eur")) == bag(("1", 5))
+
+
+def test_without_broadcasts_a_feed_costs_one_scan_and_no_shuffle_of_the_clean_table(spark, tmp_path):
+    lines = [order(order_id=f"o{number}", customer_id=f"{number % 50}") for number in range(30_000)]
+    versions = [feed_row(number, **{**lines[number * 100], "qty": "2"}) for number in range(40)]
+    inputs = write_tables(tmp_path / "in", orders_raw=lines, order_feed=versions)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.orderloom.broadcastBytes", "0")
+    warehouse = warehouse_with(session, inputs, str(tmp_path / "out"), "orders_clean", "fx_rates")
+    with warehouse.release() as release:
+        build_customer_spend(release, release.read("orders_clean"), release.read("fx_rates"))
+        build_daily_revenue(release, release.read("orders_clean"), release.read("fx_rates"))
+    with rows_moved(session) as moved:
+        assert rows_of(incremental_customer_spend(session, inputs, warehouse.root)) == bag(("0", "updated", 6000, 6400))
+    assert moved["read"] < 1.1 * len(lines) and moved["shuffled"] < 0.05 * len(lines)
+    with rows_moved(session) as moved, warehouse.release() as release:
+        build_totals(release)
+    assert moved["shuffled"] < 0.05 * len(lines)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.cli import PLANS
 from orderloom.operators.cleaning import rejected_lines
+from orderloom.operators.tallies import published_amount
 from orderloom.plans.sql import statement
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.sources.warehouse import Warehouse
@@ -23,6 +24,7 @@ from tests.support import (
     order,
     page,
     rate,
+    rows_moved,
     rows_of,
     run_sql,
     write_tables,
@@ -41,8 +43,12 @@ def forget_last_commit(output_dir: Path) -> None:
 
 @pytest.fixture(scope="module")
 def replays(spark, tmp_path_factory):
-    """Each stream's result and warehouse after three deliveries in random order, a restart, and a repeated batch."""
-    tables = awkward_tables()
+    """Each stream's result and warehouse after three deliveries in random order, a restart, and a repeated batch.
+
+    The tables are compacted after the second delivery and after the third.
+    """
+    tables, session = awkward_tables(), spark.newSession()
+    session.conf.set("spark.orderloom.compactEvery", "1")
 
     def replay(name, home):
         add_file(home / "in", "fx_rates", tables["fx_rates"])
@@ -51,7 +57,7 @@ def replays(spark, tmp_path_factory):
                 add_file(home / "in", table, tables[table][delivery::3])
             if delivery == 2:
                 forget_last_commit(home / "out")
-            result = PLANS[name](spark, str(home / "in"), str(home / "out"))
+            result = PLANS[name](session, str(home / "in"), str(home / "out"))
         return result.toArrow(), Warehouse(spark, str(home / "out"))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -91,7 +97,7 @@ def test_a_batch_that_stops_midway_leaves_no_trace_and_spend_is_taken_back(strai
     job = revenue.customer_spend(feed, rates)
 
     def spend():
-        return rows_of(warehouse.read("live_customer_spend"), "customer_id", "lines", "total_spend_eur")
+        return rows_of(revenue.CUSTOMER_SPEND.read(warehouse.latest()), "customer_id", "lines", published_amount())
 
     def apply_and_stop(release, batch):
         job.apply_batch(release, batch)
@@ -138,3 +144,34 @@ def test_a_checkpoint_that_lags_behind_its_tables_stops_the_stream(spark, wareho
 def test_a_stream_without_any_file_still_creates_its_table(spark, tmp_path):
     (tmp_path / "order_feed.parquet").mkdir()
     assert PLANS["stream_quality_monitor"](spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["clean_orders", "customer_spend", "hourly_revenue", "revalued_revenue", "refund_matching"],
+)
+def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path, name):
+    def sale(number, line, **changes):
+        return feed_row(number, order_id=f"o{line}", customer_id=f"{line}", **changes)
+
+    inputs = write_tables(tmp_path / "in", order_feed=[sale(number, number) for number in range(60_000)])
+    PLANS[f"stream_{name}"](spark, inputs, str(tmp_path / "out"))
+    statuses = ("completed", "refunded")
+    add_file(inputs, "order_feed", [sale(60_000 + n, 1000 * n, qty="2", status=statuses[n % 2]) for n in range(40)])
+    with rows_moved(spark) as moved:
+        PLANS[f"stream_{name}"](spark, inputs, str(tmp_path / "out"))
+    # A page of 100 rows is read for each key, and those between two keys that share a range of hashes.
+    assert moved["read"] < 40 * 150 and moved["written"] < 40 * 10 and moved["shuffled"] < 40 * 10
+
+
+def test_a_refund_matches_a_sale_of_exactly_168_hours_before_that_is_stored_later(spark, tmp_path):
+    refunds = [feed_row(1, at(hours=168), status="refunded"), feed_row(2, at(hours=168, seconds=1), status="refunded")]
+    inputs = write_tables(tmp_path / "in", order_feed=[*refunds, feed_row(3, at(), status="refunded")])
+
+    def matches():
+        found = PLANS["stream_refund_matching"](spark, inputs, str(tmp_path / "out"))
+        return rows_of(found, "refund_feed_id", "sale_feed_id", "delay_seconds")
+
+    assert matches() == bag((1, None, None), (2, None, None), (3, None, None))
+    add_file(inputs, "order_feed", [feed_row(4, at()), feed_row(5, at())])
+    assert matches() == bag((1, 5, 168 * 3600), (2, None, None), (3, 5, 0))

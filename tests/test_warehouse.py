@@ -1,5 +1,7 @@
 """Publishing is all or nothing, and scratch space stays in the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConcurrentRelease, MissingTable, PipelineError
-from orderloom.jobs.updates import append_new, upsert
+from orderloom.jobs.updates import upsert
 from orderloom.session import run_together
+from orderloom.sources.files import Files
 from orderloom.sources.scratch import scratch_folder, scratch_scope
 from orderloom.sources.warehouse import Warehouse
 from tests.support import bag, rows_of
@@ -68,26 +71,13 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, warehouse):
     assert warehouse.latest().folders("a", {"1", "2"}) == untouched
 
 
-@pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_only_new_rows_are_appended(request, tmp_path, session):
-    spark = request.getfixturevalue(session)
-    warehouse = Warehouse(spark, str(tmp_path))
-    for size, added in ((2, [0, 1]), (2, []), (4, [2, 3])):
-        with warehouse.release() as release:
-            rows = spark.range(size).selectExpr("id", "string(NULL) AS note")
-            assert ids(append_new(release, "a", rows, F.expr("id % 2"))) == added
-    assert ids(warehouse.read("a")) == [0, 1, 2, 3]
-
-
-def test_many_appends_are_merged_into_few_folders_and_keep_their_parts(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("orderloom.sources.warehouse._FOLDERS_PER_MERGE", 2)
-    with warehouse.release() as release:
-        for number in range(5):
-            assert ids(release.append("whole", spark.range(number, number + 1))) == [number]
-            release.append("in_parts", spark.range(number, number + 1), F.expr("id % 2"))
-    assert (len(release.folders("whole")), ids(warehouse.read("whole"))) == (2, [0, 1, 2, 3, 4])
-    assert (len(release.folders("in_parts")), ids(warehouse.read("in_parts"))) == (3, [0, 1, 2, 3, 4])
-    assert ids(release.read("in_parts", {"1"})) == [1, 3]
+def test_of_writers_racing_for_one_name_exactly_one_succeeds(spark, tmp_path):
+    files, contents = Files(spark, str(tmp_path)), [bytes([writer]) for writer in range(8)]
+    with ThreadPoolExecutor(len(contents)) as pool:
+        for name in range(20):
+            created = list(pool.map(partial(files.create, f"{tmp_path}/{name}"), contents))
+            assert created.count(True) == 1 and files.read(f"{tmp_path}/{name}") == contents[created.index(True)]
+    assert len(list(tmp_path.iterdir())) == 20
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
