@@ -1,26 +1,62 @@
 """The whole data-quality investigation of the raw orders in one run."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.keys import content_hash
+from orderloom.functions.parsing import parse_price
 from orderloom.operators import profiling
+from orderloom.operators.joins import lookup_join
+from orderloom.schemas import LINE_KEY
 from orderloom.session import run_together
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release
 
-REPORTS = {
-    "profile_counts": profiling.quality_counts,
-    "profile_columns": profiling.column_profile,
-    "profile_sample": profiling.sample_rows,
-    "profile_values": profiling.value_frequencies,
-    "profile_malformed_values": profiling.malformed_values,
-    "profile_duplicate_keys": profiling.duplicate_key_rows,
-    "profile_exact_duplicates": profiling.exact_duplicates,
-    "profile_conflicts": profiling.dependency_conflicts,
-    "profile_hygiene": profiling.categorical_hygiene,
-    "profile_ranges": profiling.numeric_ranges,
-    "profile_price_outliers": profiling.price_outliers,
-}
-
 
 def profile(release: Release, raw: DataFrame) -> None:
-    """Write every report of `REPORTS` as a table. They run side by side, each reading only the columns it needs."""
-    run_together(release.spark, *(lambda table=table: release.replace(table, REPORTS[table](raw)) for table in REPORTS))
+    """Write the eleven `profile_*` reports, from five passes over the raw orders.
+
+    Four passes run side by side: value counts, row measures, repeated keys and dependencies. The fifth picks out the
+    few rows that the remaining reports show, so only those are shuffled whole.
+    """
+    line = F.struct(*LINE_KEY).alias("line")
+    summary, measures, repeated, _ = run_together(
+        release.spark,
+        lambda: materialize(profiling.value_summary(raw)),
+        lambda: materialize(profiling.measure_rows(raw, _sample_bound(raw).alias("sample_bound"))),
+        lambda: materialize(profiling.repeated_keys(raw, LINE_KEY).select(line, "group_rows")),
+        lambda: release.replace("profile_conflicts", profiling.dependency_conflicts(raw)),
+    )
+    is_shown = (
+        F.col("group_rows").isNotNull()
+        | profiling.is_untidy()
+        | (parse_price("unit_price", "double") > profiling.OUTLIER_PRICE)
+        | (content_hash(raw.columns) <= measures.first().sample_bound)
+    )
+    shown = materialize(lookup_join(raw.select("*", line), repeated, ["line"]).where(is_shown).select(*raw.columns))
+    reports = {
+        "profile_counts": lambda: profiling.quality_counts(measures, repeated),
+        "profile_ranges": lambda: profiling.numeric_ranges(measures),
+        "profile_columns": lambda: profiling.column_profile(raw, summary),
+        "profile_values": lambda: profiling.listed_values(summary, profiling.CATEGORICAL_COLUMNS),
+        "profile_malformed_values": lambda: profiling.listed_values(summary, profiling.EXPECTED_PATTERNS),
+        "profile_sample": lambda: profiling.sample_rows(shown),
+        "profile_duplicate_keys": lambda: profiling.duplicate_key_rows(shown),
+        "profile_exact_duplicates": lambda: profiling.exact_duplicates(shown),
+        "profile_hygiene": lambda: profiling.categorical_hygiene(shown),
+        "profile_price_outliers": lambda: profiling.price_outliers(shown),
+    }
+
+    def write(table: str) -> None:
+        release.replace(table, reports[table]())
+
+    run_together(release.spark, *(partial(write, table) for table in reports))
+
+
+def _sample_bound(raw: DataFrame) -> Column:
+    """Aggregate: a hash that no sampled row exceeds. Each class of hashes has a row at or below it, or it is the top."""
+    size, hashed = profiling.SAMPLE_SIZE, content_hash(raw.columns)
+    least = (F.min(F.when(F.pmod(hashed, F.lit(size)) == number, hashed)) for number in range(size))
+    return F.greatest(*(F.coalesce(value, F.lit(2**63 - 1)) for value in least))

@@ -1,8 +1,8 @@
 """Data-quality reports on the raw, all-text orders. They compare exact text, and no value can make them fail."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.defaults import SENTINEL_PRICES
@@ -11,9 +11,12 @@ from orderloom.functions.parsing import DATE, DECIMAL, DIGITS, parse_date, parse
 from orderloom.operators.joins import lookup_join
 from orderloom.schemas import LINE_KEY
 from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import empty_table
 
 CATEGORICAL_COLUMNS = ("currency", "category", "status", "channel", "country")
 BUSINESS_COLUMNS = ("order_id", "sku", "customer_id", "order_ts", "qty", "unit_price", "currency")
+SAMPLE_SIZE = 5
+OUTLIER_PRICE = 10000
 
 # How values are meant to be written. Cleaning reads more than this, such as padded numbers and day-first times.
 EXPECTED_PATTERNS = {
@@ -27,6 +30,8 @@ EXPECTED_PATTERNS = {
 # Rules that a key determines another column.
 DEPENDENCIES = {"order_customer": ("order_id", "customer_id"), "sku_name": ("sku", "product_name")}
 
+_TIDY_COLUMNS = ("currency", "status", "channel", "country")
+
 _NULL_CHECKS = {
     "null_order_id": "order_id",
     "null_customer_id": "customer_id",
@@ -38,24 +43,38 @@ _NULL_CHECKS = {
     "null_category": "category",
 }
 
+# Signs are checked on the text, which is exact for numbers of any length.
+_ROW_CHECKS = {
+    "rows": "true",
+    **{check: f"{column} IS NULL" for check, column in _NULL_CHECKS.items()},
+    "nonpositive_qty": rf"qty RLIKE r'^(-{DIGITS}|0+)\z'",
+    "nonpositive_price": rf"unit_price RLIKE r'^(-{DECIMAL}|0+(\.0+)?)\z'",
+    "sentinel_price": " OR ".join(f"unit_price = '{price}'" for price in SENTINEL_PRICES),
+    "fx_after_order": "substr(order_ts, 11, 1) = 'T' AND rate_day > order_day",
+}
+
+
+def quality_counts(measures: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """One row per check with the number of rows it finds, from `measure_rows` and the `repeated_keys` of the lines."""
+    repeated = repeated_keys.selectExpr("'duplicate_key_groups' AS check_name", "count(*) AS n")
+    return measures.unpivot([], list(_ROW_CHECKS), "check_name", "n").union(repeated)
+
 
-def quality_counts(raw: DataFrame) -> DataFrame:
-    """One row per check with the number of rows it finds. All row checks share one scan."""
-    # Signs are checked on the text, which is exact for numbers of any length.
-    conditions = {
-        "rows": "true",
-        **{check: f"{column} IS NULL" for check, column in _NULL_CHECKS.items()},
-        "nonpositive_qty": rf"qty RLIKE r'^(-{DIGITS}|0+)\z'",
-        "nonpositive_price": rf"unit_price RLIKE r'^(-{DECIMAL}|0+(\.0+)?)\z'",
-        "sentinel_price": " OR ".join(f"unit_price = '{price}'" for price in SENTINEL_PRICES),
-        "fx_after_order": "substr(order_ts, 11, 1) = 'T' AND rate_day > order_day",
-    }
-    dated = raw.withColumns(
-        {"order_day": parse_date("left(order_ts, 10)"), "rate_day": parse_date("fx_reference_date")}
+def measure_rows(raw: DataFrame, *more: Column) -> DataFrame:
+    """One row with the count of every row check, the `ranges` of the numbers, and any `more` aggregates."""
+    well_formed = raw.qty.rlike(EXPECTED_PATTERNS["qty"]) & raw.unit_price.rlike(EXPECTED_PATTERNS["unit_price"])
+    parsed = raw.withColumns(
+        {
+            "order_day": parse_date("left(order_ts, 10)"),
+            "rate_day": parse_date("fx_reference_date"),
+            "price": F.when(well_formed, raw.unit_price.try_cast("double")),
+            "units": F.when(well_formed, raw.qty.try_cast("double")),
+        }
     )
-    counts = dated.selectExpr(*(f"count_if({condition}) AS `{check}`" for check, condition in conditions.items()))
-    repeated = _repeated_keys(raw, LINE_KEY).selectExpr("'duplicate_key_groups' AS check_name", "count(*) AS n")
-    return counts.unpivot([], list(conditions), "check_name", "n").union(repeated)
+    ranges = """struct(count(price) AS n_rows, min(price) AS min_price, max(price) AS max_price,
+                       min(units) AS min_qty, max(units) AS max_qty) AS ranges"""
+    counts = (F.expr(f"count_if({condition}) AS `{check}`") for check, condition in _ROW_CHECKS.items())
+    return parsed.select(*counts, F.expr(ranges), *more)
 
 
 def value_frequencies(raw: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
@@ -64,25 +83,59 @@ def value_frequencies(raw: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUM
     return values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
 
 
-def column_profile(raw: DataFrame) -> DataFrame:
-    """Per column: position, type, nulls, empty texts, exact distinct values and the longest value."""
-    described = ", ".join(f"struct({at}, '{name}', '{kind}')" for at, (name, kind) in enumerate(raw.dtypes, start=1))
-    columns = raw.sparkSession.sql(f"SELECT inline(array({described})) AS (position, column_name, data_type)")
-    measured = (
+def value_summary(raw: DataFrame) -> DataFrame:
+    """Per column, counts over its values. Categorical and malformed values are `listed` in rows of their own."""
+    listed = F.col("column_name").isin(*CATEGORICAL_COLUMNS)
+    for name, pattern in EXPECTED_PATTERNS.items():
+        listed |= (F.col("column_name") == name) & ~F.col("value").rlike(pattern)
+    return (
         value_frequencies(raw, raw.columns)
-        .groupBy("column_name")
+        .withColumn("listed", listed)
+        .groupBy("column_name", "listed", F.expr("if(listed, value, NULL) AS listed_value"))
         .agg(
+            F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_rows) FILTER (WHERE value IS NULL) AS null_rows"),
             F.expr("sum(n_rows) FILTER (WHERE value = '') AS empty_rows"),
             F.expr("count(value) AS distinct_values"),
             F.expr("max(length(value)) AS max_length"),
         )
     )
-    profile = columns.join(measured, "column_name", "left").fillna(0, ["null_rows", "empty_rows", "distinct_values"])
-    return profile.select(*columns.columns, *measured.columns[1:])
 
 
-def sample_rows(raw: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
+def listed_values(summary: DataFrame, columns: Collection[str]) -> DataFrame:
+    """From `value_summary`: the listed values of some columns, with their numbers of rows."""
+    chosen = summary.where(F.col("listed") & F.col("column_name").isin(*columns))
+    return chosen.selectExpr("column_name", "listed_value AS value", "n_rows")
+
+
+def column_profile(raw: DataFrame, summary: DataFrame) -> DataFrame:
+    """From `value_summary`: each column's position, type, nulls, empty texts, distinct values and longest value."""
+    counts = ["null_rows", "empty_rows", "distinct_values"]
+    measured = summary.groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("max_length").alias("max_length")
+    )
+    columns = _columns_of(raw)
+    profile = columns.join(measured, "column_name", "left").fillna(0, counts)
+    return profile.select(*columns.columns, *counts, "max_length")
+
+
+def schema_audit(table: DataFrame, declared: str) -> DataFrame:
+    """Every column that is stored or `declared` (as DDL), with its non-null rows and how the two compare."""
+    by_place = table.toDF(*(f"column_{place}" for place in range(len(table.columns))))
+    counts = by_place.select(F.array(*map(F.count, by_place.columns))).scalar()
+    found = _columns_of(table).withColumn("non_null_rows", F.element_at(counts, F.col("position")))
+    wanted = _columns_of(empty_table(table.sparkSession, declared)).selectExpr("column_name", "data_type AS wanted_type")
+    verdict = """
+        CASE WHEN data_type IS NULL THEN 'missing'
+             WHEN wanted_type IS NULL THEN 'extra'
+             WHEN data_type <> wanted_type THEN 'retyped'
+             ELSE 'ok'
+        END AS verdict"""
+    both = found.join(wanted, "column_name", "full")
+    return both.selectExpr("column_name", "position", "data_type", "non_null_rows", verdict)
+
+
+def sample_rows(raw: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """A few rows chosen by their content alone, so neither row order nor file layout changes the choice."""
     return raw.orderBy(content_hash(raw.columns, seed), *raw.columns).limit(size)
 
@@ -93,11 +146,16 @@ def malformed_values(raw: DataFrame, patterns: Mapping[str, str] = EXPECTED_PATT
     return value_frequencies(broken, list(patterns)).where("value IS NOT NULL")
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """The keys held by several rows, null being a value, with their `group_rows`."""
+    return rows.groupBy(*key).agg(F.count("*").alias("group_rows")).where("group_rows > 1")
+
+
 def duplicate_key_rows(
     raw: DataFrame, key: Sequence[str] = LINE_KEY, columns: Sequence[str] = BUSINESS_COLUMNS
 ) -> DataFrame:
     """Every row that shares its non-null key with another, with `group_rows`, the number that do."""
-    repeated = materialize(_repeated_keys(raw.dropna(subset=list(key)), key))
+    repeated = materialize(repeated_keys(raw.dropna(subset=list(key)), key))
     return lookup_join(raw.select(*columns), repeated, key, "inner")
 
 
@@ -118,24 +176,20 @@ def dependency_conflicts(raw: DataFrame, rules: Mapping[str, tuple[str, str]] =
 
 def categorical_hygiene(raw: DataFrame) -> DataFrame:
     """Combinations of currency, status, channel and country in which a value is padded or a code not upper case."""
-    columns, codes = ("currency", "status", "channel", "country"), ("currency", "country")
-    faults = [f"{column} <> trim({column})" for column in columns] + [f"{code} <> upper({code})" for code in codes]
-    return raw.where(" OR ".join(faults)).groupBy(*columns).agg(F.count("*").alias("n_rows"))
-
-
-def numeric_ranges(raw: DataFrame) -> DataFrame:
-    """One row: the extremes of price and quantity over the rows where both are well-formed."""
-    numbers = raw.where(raw.qty.rlike(EXPECTED_PATTERNS["qty"]) & raw.unit_price.rlike(EXPECTED_PATTERNS["unit_price"]))
-    return numbers.selectExpr("try_cast(unit_price AS DOUBLE) AS price", "try_cast(qty AS DOUBLE) AS qty").selectExpr(
-        "count(*) AS n_rows",
-        "min(price) AS min_price",
-        "max(price) AS max_price",
-        "min(qty) AS min_qty",
-        "max(qty) AS max_qty",
-    )
+    return raw.where(is_untidy()).groupBy(*_TIDY_COLUMNS).agg(F.count("*").alias("n_rows"))
+
 
+def is_untidy() -> Column:
+    padded = [f"{column} <> trim({column})" for column in _TIDY_COLUMNS]
+    return F.expr(" OR ".join(padded + [f"{code} <> upper({code})" for code in ("currency", "country")]))
 
-def price_outliers(raw: DataFrame, above: float = 10000, places: int = 20) -> DataFrame:
+
+def numeric_ranges(measures: DataFrame) -> DataFrame:
+    """From `measure_rows`: the extremes of price and quantity over the rows where both are well-formed."""
+    return measures.select("ranges.*")
+
+
+def price_outliers(raw: DataFrame, above: float = OUTLIER_PRICE, places: int = 20) -> DataFrame:
     """The dearest rows priced above a limit, whatever their currency or status."""
     shown = ("order_id", "sku", "product_name", "unit_price", "qty")
     order = [F.desc("price"), *(F.asc_nulls_last(column) for column in shown)]
@@ -168,5 +222,8 @@ def rate_date_leads(raw: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("group_rows")).where("group_rows > 1")
+def _columns_of(table: DataFrame) -> DataFrame:
+    names, kinds = ([described[part] for described in table.dtypes] for part in (0, 1))
+    columns = table.sparkSession.sql("SELECT posexplode(:names) AS (place, column_name)", {"names": names})
+    data_type = F.lower(F.lit(kinds)[F.col("place")]).alias("data_type")
+    return columns.select((F.col("place") + 1).alias("position"), "column_name", data_type)

@@ -1,10 +1,15 @@
 """Looking at the raw orders before trusting them."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.jobs.profile import profile
 from orderloom.operators import profiling
-from orderloom.sources.tables import read_table
+from orderloom.schemas import RAW_ORDERS
+from orderloom.sources.tables import read_as_stored, read_table
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -17,7 +22,25 @@ def profile_raw_orders(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every raw column: position, type, nulls, empty texts, distinct values and longest value."""
-    return profiling.column_profile(_raw(spark, input_dir))
+    raw = _raw(spark, input_dir)
+    return profiling.column_profile(raw, profiling.value_summary(raw))
+
+
+def stored_schema_audit(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tables: Sequence[str] = ("orders_raw", "order_feed"),
+    declared: str = RAW_ORDERS,
+) -> DataFrame:
+    """Show the columns and types that the landed tables really have, and where they depart from the declared ones."""
+    audits = (
+        profiling.schema_audit(read_as_stored(spark, input_dir, table), declared).select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table in tables
+    )
+    return reduce(DataFrame.union, audits)
 
 
 def sample_raw_lines(spark: SparkSession, input_dir: str, *, size: int = 5, seed: int = 0) -> DataFrame:
@@ -57,7 +80,7 @@ def categorical_hygiene(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def numeric_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the least and greatest raw price and quantity, which reveal outliers and placeholders."""
-    return profiling.numeric_ranges(_raw(spark, input_dir))
+    return profiling.numeric_ranges(profiling.measure_rows(_raw(spark, input_dir)))
 
 
 def price_outliers(spark: SparkSession, input_dir: str, *, above: float = 10000, places: int = 20) -> DataFrame:

@@ -39,6 +39,15 @@ def read_table(spark: SparkSession, location: str, table: str, spread: bool = Fa
     return rows
 
 
+def read_as_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A table with whatever columns any of its files has, declared or not."""
+    if not has_table(spark, location, table):
+        raise MissingTable(f"{location} holds neither a published {table} nor {table}.parquet")
+    published = Snapshot(spark, location)
+    paths = published.folders(table) if published.has(table) else [_path(location, table)]
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
 def stream_table(spark: SparkSession, location: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A table that grows by new files, as a stream with its declared columns."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
