@@ -5,9 +5,10 @@ from fractions import Fraction
 from functools import reduce
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import present
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OFFER = ("sku", "currency")
 _TICKS_PER_UNIT = 10_000
 _BIN_DIGITS = 4
+_BAND = ("settled", "rounds", "kept", "low", "high", "mean")
 
 
 def placeholder_prices(raw: DataFrame, factor: int = 20, min_skus: int = 3, min_categories: int = 2) -> DataFrame:
@@ -54,15 +56,15 @@ def placeholder_prices(raw: DataFrame, factor: int = 20, min_skus: int = 3, min_
 def price_bands(clean: DataFrame, deviations: float = 3.5) -> DataFrame:
     """Each sku and currency's normal prices, after removing those beyond `deviations` sigmas until none is left.
 
-    Prices are summed into bins of four leading digits, of which any product has a bounded number. Clipping runs on
-    the bins in exact integers, usually to the end. Only where a limit falls inside a bin are that product's prices
-    filtered and binned again.
+    Prices are summed into bins of four leading digits, of which any product has a bounded number. Products that
+    plainly have no outlier are settled by built-in functions. For the others, clipping runs on the bins in exact
+    integers, usually to the end. Only where a limit falls inside a bin are that product's prices binned again.
     """
     limit = Fraction(str(deviations))
 
     @F.arrow_udf("struct<settled: boolean, rounds: bigint, kept: bigint, low: bigint, high: bigint, mean: double>")
     def clip(histograms: pa.Array) -> pa.Array:
-        return pa.array([_clip_bins(bins, limit) for bins in histograms.to_pylist()])
+        return _clip_bins(histograms, limit)
 
     ticks = F.expr(f"bigint(unit_price * {_TICKS_PER_UNIT}) AS ticks")
     counted = clean.where(present(*_OFFER)).groupBy(*_OFFER, ticks).agg(F.count("*").alias("n"))
@@ -70,9 +72,10 @@ def price_bands(clean: DataFrame, deviations: float = 3.5) -> DataFrame:
     passes = []
     while True:
         prices = materialize(prices)
-        clipped = _histograms(prices).withColumn("band", clip("bins"))
+        histograms = materialize(_histograms(prices).withColumn("band", _band_without_outliers(deviations)))
+        clipped = histograms.where("band IS NULL").withColumn("band", clip("bins"))
         bands = materialize(clipped.selectExpr(*_OFFER, "lines", "rounds + band.rounds AS rounds", "band"))
-        passes.append(bands.where("band.settled"))
+        passes += [histograms.where("band IS NOT NULL").select(*bands.columns), bands.where("band.settled")]
         unsettled = bands.where("NOT band.settled")
         if unsettled.isEmpty():
             break
@@ -109,19 +112,54 @@ def _histograms(prices: DataFrame) -> DataFrame:
     )
 
 
-def _clip_bins(bins: list[dict], deviations: Fraction) -> dict:
-    """Clip one product until it is settled, or until a limit cuts a bin; `low` and `high` then say what stays."""
-    rounds = 0
-    while True:
-        n = sum(b["n"] for b in bins)
-        total = sum(b["n"] * b["base"] + int(b["excess"]) for b in bins)
-        squares = sum(b["base"] * (b["n"] * b["base"] + 2 * int(b["excess"])) + int(b["squares"]) for b in bins)
-        least, greatest = min(b["low"] for b in bins), max(b["high"] for b in bins)
+def _band_without_outliers(deviations: float) -> Column:
+    """Over `bins`: the settled band of a product whose prices are within the limits by more than any rounding error."""
+    low, high = F.array_min("bins.low"), F.array_max("bins.high")
+
+    def add(sums: Column, one: Column) -> Column:
+        offset, excess = (one.base - sums.low).cast("double"), one.excess.cast("double")
+        total, squares = one.n * offset + excess, offset * (one.n * offset + 2 * excess) + one.squares.cast("double")
+        return moments(sums.low, sums.n + one.n, sums.total + total, sums.squares + squares)
+
+    def moments(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("low", "n", "total", "squares"))))
+
+    def band(sums: Column) -> Column:
+        mean = sums.total / sums.n
+        farthest, variance = F.greatest(mean, high - sums.low - mean), sums.squares / sums.n - mean * mean
+        # The sums are taken from the bins' bases, so their rounding error grows with the square of a bin's width.
+        error = 1e-9 * (farthest * farthest + F.pow(high / 10 ** (_BIN_DIGITS - 1), 2))
+        is_plain = (high == sums.low) | (farthest * farthest < deviations**2 * (variance - error))
+        values = F.lit(True), F.lit(0).cast("bigint"), sums.n, sums.low, high, sums.low + mean
+        return F.when(is_plain, F.struct(*(value.alias(name) for value, name in zip(values, _BAND))))
+
+    return F.aggregate("bins", moments(low, F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0)), add, band)
+
+
+def _clip_bins(histograms: pa.ListArray, deviations: Fraction) -> pa.StructArray:
+    """Clip all products at once until each is settled or a limit cuts a bin; `low` and `high` then say what stays.
+
+    The arrays hold Python integers, because the sums of squares outgrow 64 bits.
+    """
+    base, count, excess, squares, bin_low, bin_high = (
+        np.frompyfunc(int, 1, 1)(field.to_numpy(zero_copy_only=False)) for field in histograms.flatten().flatten()
+    )
+    moments = np.array([count, count * base + excess, base * (count * base + 2 * excess) + squares])
+    product, left = histograms.value_parent_indices().to_numpy(), np.arange(len(base))
+    settled, mean = np.zeros(len(histograms), bool), np.zeros(len(histograms))
+    rounds, kept, low, high = np.zeros((4, len(histograms)), np.int64)
+    while len(left):
+        active, starts, owner = np.unique(product[left], return_index=True, return_inverse=True)
+        n, total, square = np.add.reduceat(moments[:, left], starts, axis=1)
+        least, greatest = np.minimum.reduceat(bin_low[left], starts), np.maximum.reduceat(bin_high[left], starts)
         # A price p stays if |n * p - total| is at most `reach`, which is the limit scaled by n.
-        reach = isqrt(deviations.numerator**2 * (n * squares - total**2) // deviations.denominator**2)
-        low, high = max(least, -((reach - total) // n)), min(greatest, (total + reach) // n)
-        settled = (low, high) == (least, greatest)
-        rounds += not settled
-        bins = [b for b in bins if b["high"] >= low and b["low"] <= high]
-        if settled or any(b["low"] < low or b["high"] > high for b in bins):
-            return {"settled": settled, "rounds": rounds, "kept": n, "low": low, "high": high, "mean": total / n}
+        spread = deviations.numerator**2 * (n * square - total**2) // deviations.denominator**2
+        reach = np.frompyfunc(isqrt, 1, 1)(spread)
+        floor, ceiling = np.maximum(least, -((reach - total) // n)), np.minimum(greatest, (total + reach) // n)
+        settled[active] = (floor == least) & (ceiling == greatest)
+        rounds[active] += ~settled[active]
+        kept[active], low[active], high[active], mean[active] = n, floor, ceiling, total / n
+        touched = (bin_high[left] >= floor[owner]) & (bin_low[left] <= ceiling[owner])
+        is_cut = touched & ((bin_low[left] < floor[owner]) | (bin_high[left] > ceiling[owner]))
+        left = left[touched & ~(settled[active] | np.logical_or.reduceat(is_cut, starts))[owner]]
+    return pa.StructArray.from_arrays([settled, rounds, kept, low, high, mean], _BAND)

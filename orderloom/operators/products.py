@@ -15,9 +15,10 @@ def resolve_products(raw: DataFrame, max_edits: int = 2, rarity: int = 10) -> Da
     """Each distinct (sku, product_name) with its product, and how `sku_match` and `name_match` relate it to that.
 
     Codes that differ only in case or padding are one product, named by its most frequent name. A code is `misspelt`
-    if it is within `max_edits` of the commonest code of the same name and that has `rarity` times its rows. A missing
-    code is `inferred` from a name that only one product has. A name is `misspelt` if it is within `max_edits` of its
-    product's and has the same digits, since another model number is another product; otherwise it is `different`.
+    if it is within `max_edits` of the commonest code of the same name and that has `rarity` times its rows, unless
+    only digits changed into other digits, which is how neighbouring products differ. A missing code is `inferred`
+    from a name that only one product has. A name is `misspelt` if it is within `max_edits` of its product's and has
+    the same digits, since another model number is another product; otherwise it is `different`.
     """
     spellings = materialize(
         raw.groupBy("sku", "product_name")
@@ -73,7 +74,9 @@ def _products_by_code(spellings: DataFrame, max_edits: int, rarity: int) -> Data
         .agg(F.expr("min_by(struct(code, name, n_rows), struct(-n_rows, code)) AS leader"), F.count("*").alias("codes"))
         .where("codes > 1")
     )
-    is_slip = f"leader.n_rows >= {rarity} * n_rows AND levenshtein(code, leader.code, {max_edits}) >= 0"
+    is_slip = f"""
+        leader.n_rows >= {rarity} * n_rows AND levenshtein(code, leader.code, {max_edits}) >= 0
+        AND regexp_replace(code, '[0-9]', '0') <> regexp_replace(leader.code, '[0-9]', '0')"""
     return lookup_join(codes, leaders, ["words"]).selectExpr(
         "code",
         f"""if({is_slip},

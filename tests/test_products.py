@@ -86,6 +86,12 @@ def test_two_huge_baskets_are_never_expanded_into_pairs(spark, monkeypatch):
     assert counted[0].count() == len(couples)
 
 
+def test_a_rare_neighbouring_code_of_the_same_name_is_a_product_of_its_own(spark):
+    raw = frame(spark, "orders_raw", [order(sku="ART-20")] * 500 + [order(sku="ART-21")] * 50 + [order(sku="ART-2O")])
+    expected = bag(("ART-20", "ART-20"), ("ART-21", "ART-21"), ("ART-2O", "ART-20"))
+    assert rows_of(resolve_products(raw), "sku", "resolved_sku") == expected
+
+
 def test_spellings_resolve_to_one_product(strained_spark):
     name = "Brisk Amber Speaker 72"
     spellings = {
