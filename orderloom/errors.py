@@ -21,6 +21,14 @@ class InvalidRatePayload(PipelineError):
     """The rate provider's response cannot be loaded."""
 
 
+class InvalidRateTable(PipelineError):
+    """A rate table holds a null, or two rates for one day and currency."""
+
+
+class StaleData(PipelineError):
+    """The refresh or the rates have stopped, so the published totals cannot be trusted."""
+
+
 class PageError(PipelineError):
     """A page of a paged endpoint failed, or the endpoint changed while it was read."""
 

@@ -18,13 +18,13 @@ def usable_rates(rates: DataFrame) -> DataFrame:
 def rate_calendar(rates: DataFrame, end: date, by: Sequence[str] = ()) -> DataFrame:
     """The rate in force on every day from a currency's first usable rate through `end`.
 
-    `by` names columns that tell several independent rate tables apart.
+    `by` names columns that tell several independent rate tables apart. Of two rates for one day the greater counts.
     """
-    history = Window.partitionBy(*by, "currency").orderBy("rate_date")
+    history = Window.partitionBy(*by, "currency").orderBy("rate_date", "rate_to_eur")
     last_day = F.coalesce(F.date_sub(F.lead("rate_date").over(history), 1), F.lit(end))
     spans = usable_rates(rates).where(F.col("rate_date") <= end).withColumn("last_day", last_day)
     day = F.explode(F.sequence("rate_date", "last_day")).alias("day")
-    days = spans.select(*by, "currency", day, "rate_date", "rate_to_eur")
+    days = spans.where("rate_date <= last_day").select(*by, "currency", day, "rate_date", "rate_to_eur")
     return days.withColumn("age_days", F.datediff("day", "rate_date"))
 
 

@@ -17,7 +17,8 @@ ORDER_COLUMNS = (
     "fx_reference_date",
 )
 CLEAN_COLUMNS = (*ORDER_COLUMNS, "line_total")
-RATE_COLUMNS = ("rate_date", "currency", "rate_to_eur")
+RATE_KEY = ("rate_date", "currency")
+RATE_COLUMNS = (*RATE_KEY, "rate_to_eur")
 LINE_KEY = ("order_id", "sku")
 FETCH_KEY = ("source_id", "fetched_at")
 
