@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.defaults import utc_today
 from orderloom.errors import PipelineError
 from orderloom.plans import (
     cleaning,
@@ -57,11 +58,12 @@ PLANS: dict[str, Callable] = {
 }
 
 _OPTION_FORMS = {
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
 }
 
@@ -91,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Order cleaning and EUR revenue reporting on Spark.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="plan")
+    # A scheduler needs the real day, and an exit status for a run that failed.
+    scheduled = {"today": utc_today(), "must_succeed": True}
     for name, plan in PLANS.items():
         description = inspect.getdoc(plan)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -99,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 form = _OPTION_FORMS.get(parameter.annotation, {})
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
+                default = scheduled.get(parameter.name, parameter.default)
+                command.add_argument(option, default=default, help="default: %(default)s", **form)
             else:
                 command.add_argument(parameter.name, nargs=None if parameter.default is parameter.empty else "?")
         locations = [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]

@@ -1,6 +1,6 @@
 """The shop's business rules. They are stated once, so that batch jobs, streams and reports cannot disagree."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 # Order statuses with a meaning of their own.
 COMPLETED = "completed"
@@ -19,7 +19,12 @@ REQUIRED_CURRENCY = "RON"
 REVENUE_CATEGORIES = ("Books", "Electronics")
 REVENUE_THRESHOLD = 40000
 
-# The reporting period and the day reports are made for. No report reads the clock, so each can be repeated.
+# The reporting period, and the day that a report called from Python is made for, so that it can be repeated.
+# The command line uses `utc_today` instead.
 PERIOD_START = date(2026, 8, 23)
 PERIOD_END = date(2026, 9, 3)
 TODAY = date(2026, 8, 30)
+
+
+def utc_today() -> date:
+    return datetime.now(UTC).date()

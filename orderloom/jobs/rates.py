@@ -13,6 +13,8 @@ from orderloom.operators.rate_audit import needed_rate_dates
 from orderloom.operators.rates import merge_rates
 from orderloom.schemas import RATE_COLUMNS, TABLES
 from orderloom.sources.payloads import FAULTS, OK, payload_verdicts, valid_quotes
+from orderloom.sources.provider import Provider, ask_provider
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import empty_table
 from orderloom.sources.warehouse import Release
 
@@ -41,6 +43,19 @@ def fetch_payload(
     return release.append("rate_payloads", response)
 
 
+def fetch_needed_rates(release: Release, clean: DataFrame, provider: Provider, today: date) -> None:
+    """Replace `fx_rates` with the provider's answers for the currencies and dates that the lines need.
+
+    Raises `InvalidRatePayload` if any request fails or any answer is invalid. Nothing fetched earlier is used.
+    """
+    answers = materialize(ask_provider(needed_rate_dates(clean, today), provider))
+    refused = payload_verdicts(answers, None).where(F.col("verdict") != OK).join(answers, "payload_id")
+    if first := refused.select("currency", "verdict").orderBy("currency").first():
+        raise InvalidRatePayload(f"rates of {first.currency!r}: {FAULTS[first.verdict]}")
+    asked_for = valid_quotes(answers, None).join(answers, ["payload_id", "currency"]).where("rate_date <= end_date")
+    release.replace("fx_rates", asked_for.select(*RATE_COLUMNS))
+
+
 def load_rates(release: Release, payloads: DataFrame) -> bool:
     """Replace `fx_rates` with the valid payload fetched last. If none is valid, leave it and return False."""
     chosen = choose_payload(release, payloads)

@@ -1,15 +1,19 @@
 """The daily refresh. Orders may be dated ahead of the rates, so their totals move until those rates have come."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.defaults import utc_today
 from orderloom.errors import InvalidRatePayload
-from orderloom.jobs.rates import load_rates, rates_of, refusal
+from orderloom.jobs.clean import current_lines
+from orderloom.jobs.rates import fetch_needed_rates, load_rates, rates_of, refusal
 from orderloom.jobs.run_log import RUN_LOG, failures_logged, log_failure, log_success
 from orderloom.jobs.totals import build_totals
 from orderloom.sources.payloads import OK, payload_verdicts
+from orderloom.sources.provider import Provider
 from orderloom.sources.warehouse import Release, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +32,16 @@ def refresh(warehouse: Warehouse, payloads: DataFrame) -> None:
         _rebuild_and_log(release)
 
 
+def fetch_and_refresh(warehouse: Warehouse, provider: Provider, today: date | None = None) -> None:
+    """Like `refresh`, on rates fetched for this run, up to `today` or else the current UTC day.
+
+    A provider that is down therefore fails the run, instead of letting it pass on old rates.
+    """
+    with failures_logged(warehouse), warehouse.release() as release:
+        fetch_needed_rates(release, current_lines(release), provider, today or utc_today())
+        _rebuild_and_log(release)
+
+
 def catch_up(warehouse: Warehouse, payloads: DataFrame) -> list[InvalidRatePayload]:
     """Run one refresh for each payload fetched since the last logged run, in order; return those that failed.
 

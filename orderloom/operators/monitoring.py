@@ -3,6 +3,7 @@
 Their inputs hold a row per run or per trading day and do not grow with the orders.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,3 +72,36 @@ def rate_staleness(rates: DataFrame, today: date, max_lag_days: int = 4) -> Data
         )
         .withColumn("stale", F.coalesce(F.col("lag_days") > max_lag_days, F.lit(True)))
     )
+
+
+def last_run_check(runs: DataFrame, today: date, max_age_days: int) -> DataFrame:
+    """The age in days of the latest run through today, which must be recent and a success."""
+    latest = _through(runs, today).selectExpr("max(struct(run_at, id, status)) AS run")
+    age = F.datediff(F.lit(today), utc_day("run.run_at"))
+    return _check(latest, "last_run", F.lit("refresh"), age, (age <= max_age_days) & (F.col("run.status") == SUCCESS))
+
+
+def rate_checks(sold: DataFrame, rates: DataFrame, today: date, max_lag_days: int) -> DataFrame:
+    """The age of the latest rate of each `currency` in `sold` that is a proper code of three capitals."""
+    codes = sold.where(r"currency RLIKE r'^[A-Z]{3}\z'")
+    lags = codes.join(rate_staleness(rates, today, max_lag_days), "currency", "left")
+    return _check(lags, "rates", F.col("currency"), F.col("lag_days"), ~F.col("stale"))
+
+
+def row_count_checks(runs: DataFrame, row_counts: DataFrame, tables: Sequence[str], today: date) -> DataFrame:
+    """The size of each table after the latest success through today, which must be noted and not suspicious."""
+    successes = _through(runs, today).where(F.col("status") == SUCCESS)
+    latest = successes.selectExpr("max_by(id, struct(run_at, id)) AS run_id")
+    expected = latest.withColumn("table_name", F.explode(F.lit(list(tables))))
+    sizes = expected.join(row_count_drift(successes, row_counts), ["run_id", "table_name"], "left")
+    return _check(sizes, "row_count", F.col("table_name"), F.col("row_count"), ~F.col("suspicious"))
+
+
+def _through(runs: DataFrame, today: date) -> DataFrame:
+    return runs.where(utc_day("run_at") <= today)
+
+
+def _check(rows: DataFrame, name: str, subject: Column, observed: Column, passed: Column) -> DataFrame:
+    """A check that has nothing to observe fails."""
+    columns = F.lit(name), subject, observed.cast("bigint"), F.coalesce(passed, F.lit(False))
+    return rows.select(*columns).toDF("check_name", "subject", "observed", "passed")

@@ -3,16 +3,20 @@
 Credentials are taken from the session's settings, which a properties file can hold and Spark hides in its logs.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.defaults import utc_today
 from orderloom.jobs import database as database_jobs
-from orderloom.jobs import ingest
+from orderloom.jobs import ingest, refresh
 from orderloom.jobs.rates import fetch_payload
-from orderloom.plans.inputs import read_clean
+from orderloom.jobs.run_log import RUN_LOG
+from orderloom.jobs.totals import stacked_totals
+from orderloom.plans.inputs import read_clean, warehouse_with
 from orderloom.sources.database import Database
 from orderloom.sources.endpoint import PAGE_SIZE, HttpTransport, fetch_pages, http_get
+from orderloom.sources.provider import HttpProvider
 from orderloom.sources.warehouse import Warehouse
 
 HEADER_SETTINGS = "spark.orderloom.secret.header."
@@ -40,7 +44,19 @@ def fetch_rate_payload(spark: SparkSession, url: str, warehouse_dir: str) -> Dat
         return http_get(url.format(start=start, end=end), _settings_under(spark, RATE_HEADER_SETTINGS))
 
     with Warehouse(spark, warehouse_dir).release() as release:
-        return fetch_payload(release, read_clean(spark, warehouse_dir), ask, datetime.now(UTC).date())
+        return fetch_payload(release, read_clean(spark, warehouse_dir), ask, utc_today())
+
+
+def fetch_and_refresh(
+    spark: SparkSession, url: str, input_dir: str, output_dir: str, *, today: date | None = None
+) -> DataFrame:
+    """Fetch the rates that the orders need, rebuild both totals and log the run; a provider outage fails it.
+
+    `{currency}`, `{start}` and `{end}` in the URL stand for one currency and its first and last day.
+    """
+    warehouse = warehouse_with(spark, input_dir, output_dir, "orders_clean", RUN_LOG)
+    refresh.fetch_and_refresh(warehouse, HttpProvider(url, _settings_under(spark, RATE_HEADER_SETTINGS)), today)
+    return stacked_totals(warehouse.latest())
 
 
 def restore_snapshot(spark: SparkSession, snapshot: str, output_dir: str) -> None:

@@ -4,17 +4,20 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.defaults import TODAY
-from orderloom.errors import InvalidRatePayload, SuspiciousRowCount
+from orderloom.errors import StaleData, SuspiciousRowCount
 from orderloom.jobs.rebuild import rebuild
 from orderloom.jobs.refresh import catch_up, refresh
 from orderloom.jobs.run_log import ROW_COUNTS, RUN_LOG
-from orderloom.jobs.totals import COUNTRY_TABLE, STACKED_TOTALS, stacked_totals
+from orderloom.jobs.totals import COUNTRY_TABLE, CUSTOMER_TABLE, STACKED_TOTALS, stacked_totals
 from orderloom.operators import monitoring
-from orderloom.plans.inputs import warehouse_with
+from orderloom.operators.rate_audit import needed_rate_dates
+from orderloom.plans.inputs import read_clean, warehouse_with
 from orderloom.schemas import TABLES
-from orderloom.sources.tables import empty_table, read_table
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import empty_table, has_table, read_table
 from orderloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,24 +26,26 @@ logger = logging.getLogger(__name__)
 def daily_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload the rates, rebuild both totals from the stored clean table, log the run, and return the totals stacked.
 
-    Without a valid payload the run is logged as failed and raises; a trial run then gives no rows instead.
+    Without a valid payload nothing is published; the run is logged as failed and raises.
     """
     warehouse = warehouse_with(spark, input_dir, output_dir, "orders_clean", RUN_LOG)
-    try:
-        refresh(warehouse, read_table(spark, input_dir, "rate_payloads"))
-    except InvalidRatePayload as error:
-        if output_dir:
-            raise
-        logger.error("the refresh would fail: %s", error)
-        return empty_table(spark, STACKED_TOTALS)
+    refresh(warehouse, read_table(spark, input_dir, "rate_payloads"))
     return stacked_totals(warehouse.latest())
 
 
-def refresh_catch_up(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """After an outage, refresh once for each rate payload that came since the last logged run; return the log."""
+def refresh_catch_up(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, must_succeed: bool = False
+) -> DataFrame:
+    """After an outage, refresh once for each rate payload that came since the last logged run; return the log.
+
+    With `must_succeed`, the error of the last attempt is raised once all attempts have been made and logged.
+    """
     warehouse = warehouse_with(spark, input_dir, output_dir, "orders_clean", RUN_LOG)
-    catch_up(warehouse, read_table(spark, input_dir, "rate_payloads"))
-    return warehouse.read(RUN_LOG) if warehouse.latest().has(RUN_LOG) else empty_table(spark, TABLES[RUN_LOG])
+    failures = catch_up(warehouse, read_table(spark, input_dir, "rate_payloads"))
+    log = warehouse.read(RUN_LOG) if warehouse.latest().has(RUN_LOG) else empty_table(spark, TABLES[RUN_LOG])
+    if must_succeed and failures and log.selectExpr("max_by(status, id)").first()[0] == monitoring.FAILURE:
+        raise failures[-1]
+    return log
 
 
 def rebuild_from_sources(
@@ -54,9 +59,14 @@ def rebuild_from_sources(
     return stacked_totals(tables) if tables.has(COUNTRY_TABLE) else empty_table(spark, STACKED_TOTALS)
 
 
-def run_staleness(spark: SparkSession, input_dir: str, *, today: date = TODAY, max_age_days: int = 1) -> DataFrame:
-    """Tell for today and every earlier day whether the refresh had gone quiet or kept failing."""
-    return monitoring.run_staleness(read_table(spark, input_dir, RUN_LOG), today, max_age_days)
+def run_staleness(
+    spark: SparkSession, input_dir: str, *, today: date = TODAY, max_age_days: int = 1, fail: bool = False
+) -> DataFrame:
+    """Tell for today and every earlier day whether the refresh had gone quiet or kept failing; `fail` if it has now."""
+    days = monitoring.run_staleness(read_table(spark, input_dir, RUN_LOG), today, max_age_days)
+    if fail and days.where((days.day == today) & ~days.stale).isEmpty():
+        raise StaleData(f"no refresh succeeded within {max_age_days} days of {today}")
+    return days
 
 
 def row_count_drift(spark: SparkSession, input_dir: str, *, min_ratio: float = 0.5, fail: bool = False) -> DataFrame:
@@ -71,6 +81,42 @@ def row_count_drift(spark: SparkSession, input_dir: str, *, min_ratio: float = 0
     return drift
 
 
-def rate_staleness(spark: SparkSession, input_dir: str, *, today: date = TODAY, max_lag_days: int = 4) -> DataFrame:
-    """Find currencies whose rates have stopped coming or have long holes."""
-    return monitoring.rate_staleness(read_table(spark, input_dir, "fx_rates"), today, max_lag_days)
+def rate_staleness(
+    spark: SparkSession, input_dir: str, *, today: date = TODAY, max_lag_days: int = 4, fail: bool = False
+) -> DataFrame:
+    """Find currencies whose rates have stopped coming or have long holes; `fail` if any have stopped."""
+    currencies = monitoring.rate_staleness(read_table(spark, input_dir, "fx_rates"), today, max_lag_days)
+    if fail and (stale := currencies.where("stale").orderBy("currency").collect()):
+        raise StaleData(f"no rate within {max_lag_days} days of {today} for {[row.currency for row in stale]}")
+    return currencies
+
+
+def refresh_health_gate(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    today: date = TODAY,
+    max_age_days: int = 1,
+    max_lag_days: int = 4,
+    fail: bool = False,
+) -> DataFrame:
+    """Give one verdict on today's totals: a recent successful run, fresh rates for what is sold, no shrunken table.
+
+    Every check is reported. If any did not pass, the report is logged as a warning, and with `fail` that ends the run.
+    """
+    runs, row_counts, rates = (
+        read_table(spark, input_dir, table) if has_table(spark, input_dir, table) else empty_table(spark, TABLES[table])
+        for table in (RUN_LOG, ROW_COUNTS, "fx_rates")
+    )
+    sold = needed_rate_dates(read_clean(spark, input_dir), today)
+    checks = materialize(
+        monitoring.last_run_check(runs, today, max_age_days)
+        .union(monitoring.rate_checks(sold, rates, today, max_lag_days))
+        .union(monitoring.row_count_checks(runs, row_counts, ["fx_rates", CUSTOMER_TABLE, COUNTRY_TABLE], today))
+    )
+    report = checks.orderBy("check_name", "subject").collect()
+    if failed := [f"{row.check_name} of {row.subject}" for row in report if not row.passed]:
+        logger.warning("today's totals cannot be trusted:\n%s", "\n".join(str(row.asDict()) for row in report))
+        if fail:
+            raise StaleData(f"these checks failed: {', '.join(failed)}")
+    return checks.withColumn("healthy", F.lit(not failed))

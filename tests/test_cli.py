@@ -1,9 +1,11 @@
 """The command line, driven the way a scheduler would drive it."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from orderloom.cli import PLANS, main
-from tests.support import bag, order, page, payload, rows_of, write_tables
+from tests.support import bag, order, page, payload, rate, rows_of, write_tables
 
 
 def test_commands_chain_through_one_warehouse(spark, warehouse, tmp_path, capsys):
@@ -31,6 +33,25 @@ def test_commands_chain_through_one_warehouse(spark, warehouse, tmp_path, capsys
     assert capsys.readouterr().out.split() == superseded
 
 
+def test_a_failed_refresh_or_catch_up_ends_with_status_1(spark, tmp_path):
+    inputs = write_tables(tmp_path, rate_payloads=[payload(1, None, status=503)])
+    assert main(["daily_refresh", inputs]) == main(["refresh_catch_up", inputs]) == 1
+
+
+@pytest.mark.parametrize("monitor", ["run_staleness", "rate_staleness", "refresh_health_gate"])
+def test_monitors_judge_the_current_day_and_can_fail(spark, tmp_path, monitor):
+    now, tables = datetime.now(UTC), ("fx_rates", "customer_spend_eur", "country_category_revenue")
+    inputs = write_tables(
+        tmp_path,
+        orders_raw=[order(currency="RON")],
+        fx_rates=[rate(str(now.date()), "5")],
+        refresh_runs=[{"id": 1, "run_at": now, "status": "success"}],
+        run_row_counts=[{"run_id": 1, "table_name": table, "row_count": 1} for table in tables],
+    )
+    later = ["--today", str(now.date() + timedelta(5))]
+    assert [main([monitor, inputs, *options]) for options in (["--fail"], later, [*later, "--fail"])] == [0, 0, 1]
+
+
 def test_every_plan_explains_itself(capsys):
     for arguments in ([], *([name] for name in PLANS)):
         with pytest.raises(SystemExit) as ending:

@@ -1,5 +1,7 @@
 """The scheduled jobs: what they publish, what they log, and how they recover from a stop."""
 
+from datetime import date
+
 import pytest
 
 from orderloom.errors import InvalidRatePayload, SuspiciousRowCount
@@ -53,6 +55,33 @@ def test_a_refresh_publishes_everything_or_logs_why_it_published_nothing(spark,
         plans.row_count_drift(spark, warehouse.root, fail=True)
 
 
+def test_a_refresh_without_a_valid_payload_fails_also_without_an_output_location(spark, empty_dir):
+    with pytest.raises(InvalidRatePayload):
+        plans.daily_refresh(spark, empty_dir)
+
+
+def test_a_refresh_on_fetched_rates_never_falls_back_on_earlier_answers(spark, warehouse, tmp_path):
+    def provider(currency, start, end):
+        assert start == end == date(2026, 8, 30)
+        return 200, '{"rates": {"2026-08-28": {"RON": 5, "HUF": 400}}}' if currency == "RON" else '{"rates": {}}'
+
+    def silent(currency, start, end):
+        raise TimeoutError
+
+    lines = [*ORDERS, {**ORDERS[0], "currency": "XXX"}]
+    clean_orders(spark, write_tables(tmp_path / "in", orders_raw=lines), warehouse.root)
+    refresh.fetch_and_refresh(warehouse, provider, date(2026, 8, 30))
+    for failing in (silent, lambda *request: (200, "{}")):
+        with pytest.raises(InvalidRatePayload):
+            refresh.fetch_and_refresh(warehouse, failing)
+    assert published(warehouse) == [[5], [48000], [48000]]
+    assert [detail for *_, detail in log_of(warehouse)] == [
+        "",
+        "InvalidRatePayload: rates of 'RON': the provider did not answer with a success status",
+        "InvalidRatePayload: rates of 'RON': 'rates' is missing, empty or not an object of objects",
+    ]
+
+
 def test_catching_up_logs_each_attempt_once_also_across_a_stop(spark, warehouse, tmp_path):
     history = [{"id": 40, "run_at": at(hours=1), "status": "failure", "detail": None}]
     payloads = [quoting(1, 1), quoting(2, 4), quoting(4, 5, at(hours=3)), quoting(3, -1), payload(5, None, status=503)]
