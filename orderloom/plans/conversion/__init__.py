@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import TODAY
-from orderloom.operators import rate_audit, revaluation
+from orderloom.operators import rate_audit, revaluation, spikes
 from orderloom.plans.inputs import read_clean, read_converted
 from orderloom.sources.payloads import latest_valid_rates, valid_quotes
 from orderloom.sources.scratch import materialize
@@ -52,6 +52,12 @@ def rate_date_effect(spark: SparkSession, input_dir: str) -> DataFrame:
     return rate_audit.rate_date_effect(read_clean(spark, input_dir), _rates(spark, input_dir))
 
 
+def rate_spike_exposure(spark: SparkSession, input_dir: str, *, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
+    """Find rates that jump far from their neighbours, and the EUR revenue that was converted at them."""
+    jumps = spikes.rate_spikes(_rates(spark, input_dir), tolerance)
+    return spikes.spike_exposure(jumps, read_converted(spark, input_dir))
+
+
 def revalue_customer_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show whose spend moves, and by how much, if the last valid response replaces the stored rates."""
     fetched = materialize(latest_valid_rates(read_table(spark, input_dir, "rate_payloads")))

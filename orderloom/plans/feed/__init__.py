@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs.clean import current_lines
 from orderloom.jobs.feed import apply_feed, merge_pending_versions
 from orderloom.jobs.totals import CUSTOMER_TABLE, DAILY_TABLE, build_customer_spend, build_daily_revenue
-from orderloom.operators.feed import arrival_delays, line_history
-from orderloom.plans.inputs import warehouse_with
+from orderloom.operators.bridge import revenue_bridge
+from orderloom.operators.feed import arrival_delays, keyed_rows, latest_versions, line_history
+from orderloom.plans.inputs import read_clean, warehouse_with
+from orderloom.sources.payloads import latest_valid_rates
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_table
 
 
@@ -36,6 +39,13 @@ def restate_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str |
     return release.read("daily_revenue_changes")
 
 
+def revenue_change_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain how the feed and the newest rates move each country's revenue: lines added, removed and corrected."""
+    latest = materialize(latest_versions(keyed_rows(read_table(spark, input_dir, "order_feed"))))
+    fetched = materialize(latest_valid_rates(read_table(spark, input_dir, "rate_payloads")))
+    return revenue_bridge(read_clean(spark, input_dir), latest, read_table(spark, input_dir, "fx_rates"), fetched)
+
+
 def order_line_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give an auditable history of every feed line's customer, status, quantity and price."""
     return line_history(read_table(spark, input_dir, "order_feed"))
