@@ -45,7 +45,7 @@ def main_text(html: Column | str) -> Column:
 
 def article_text(html: str) -> str:
     reader = LineReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     if not reader.lines:
         return ""
@@ -84,26 +84,34 @@ def _cluster_threshold(values: np.ndarray) -> float:
 
 def _in_furniture(elements: Sequence[Element], element: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Flags the elements within furniture. A wrapper around the headline and most of the text is none, by any name."""
-    wraps_page = _holds_most(elements, element, lengths) & _holds(elements, "h1") | _holds(elements, "main")
+    holds_most = 2 * _held(elements, element, lengths) > lengths.sum()
+    wraps_page = holds_most & _holds(elements, "h1") | _holds(elements, "main")
     return _inherited(elements, np.array([block.is_furniture for block in elements]) & ~wraps_page)
 
 
 def _article_around(elements: Sequence[Element], element: np.ndarray, sizes: np.ndarray) -> int | None:
-    """The innermost element around most of the content that is called an article, or else that has the headline."""
-    around = np.flatnonzero(_holds_most(elements, element, sizes))[::-1].tolist()
-    for number in around:
-        if elements[number].tag in ("article", "main"):
-            return number
-    has_headline = _holds(elements, "h1")
-    return next((n for n in around if has_headline[n] and elements[n].tag in ("div", "section", "td")), None)
+    """The element that the content lies in, if the page has one for it.
+
+    That is an article with the headline and some of the content, which replies may well outweigh. Failing that, it
+    is the innermost element around most of the content that is called an article or else has the headline.
+    """
+    tags, has_headline = np.array([block.tag for block in elements]), _holds(elements, "h1")
+    held = _held(elements, element, sizes)
+    if (headed := held * (has_headline & (tags == "article"))).any():
+        return int(headed.argmax())
+    for fitting in ((tags == "article") | (tags == "main"), has_headline & np.isin(tags, ["div", "section", "td"])):
+        if len(around := np.flatnonzero(fitting & (2 * held > sizes.sum()))):
+            return int(around[-1])
+    return None
 
 
 def _holds(elements: Sequence[Element], tag: str) -> np.ndarray:
     return _subtree_sums(elements, [block.tag == tag for block in elements]) > 0
 
 
-def _holds_most(elements: Sequence[Element], element: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return 2 * _subtree_sums(elements, np.bincount(element, sizes, len(elements)).tolist()) > sizes.sum()
+def _held(elements: Sequence[Element], element: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every element, the sum of the `sizes` of the lines within it."""
+    return _subtree_sums(elements, np.bincount(element, sizes, len(elements)).tolist())
 
 
 def _subtree_sums(elements: Sequence[Element], values: list) -> np.ndarray:

@@ -21,6 +21,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
     f"<section><h3>Replies</h3><article><p>{NOISE}</p></article></section></main><aside><p>{C}</p></aside>"
     f"<footer>{NOISE}</footer>",
+    "outweighed": f"<main><article>{STORY}</article><section>{f'<div><p>{NOISE}</p></div>' * 4}</section></main>",
     "named divs": f'<div id="cookieBanner">{NOISE}</div><div class="post">{STORY}</div>'
     f'<div class="side sidebar"><p>{C}</p></div><div id="comments">{f"<p>{NOISE}</p>" * 9}</div>',
     "unnamed divs": f"<div>We use cookies on this site.</div><div>{MENU}</div><div>{STORY}</div>"
@@ -46,7 +47,8 @@ def test_ratios_alone_find_the_article():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<article><p> Caf&eacute; &amp;amp;\n\t<b>b</b>ar &#x1F600; <a href="/">a link</a>&nbsp;in text<br>x &lt;y&gt;'
+    page = '<article><p> Caf&eacute; &amp;amp;\n\t<b>b</b>ar &#x1F600; '
+    page += '<a href="/">a link</a>&nbsp;in text<br>x &lt;y&gt;'
     assert article_text(page) == "Café &amp; bar 😀 a link in text\nx <y>"
 
 
