@@ -138,7 +138,7 @@ def _group(phrases: _Phrases) -> _Phrases:
 
 
 def _toss_coins(labels: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Relabel by the lowest bit in which a label differs from the one before, and by its value. Neighbours still differ."""
+    """Relabel by the place and value of the lowest bit that differs from the label before. Neighbours stay unequal."""
     for _ in range(_TOSSES):
         differing = labels ^ np.roll(labels, 1)
         differing[text_starts] = 1

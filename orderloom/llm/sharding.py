@@ -36,6 +36,10 @@ class _Histogram(NamedTuple):
     bytes_below: np.ndarray
     rows_below: np.ndarray
 
+    def may_split(self, interval: int, even_copies: bool) -> bool:
+        shift = 0 if even_copies else _ID_BITS
+        return self.least[interval] >> shift < self.greatest[interval] >> shift
+
 
 def shard_documents(
     documents: DataFrame, shards: int, *, tolerance: float = 0.002, part_bytes: int = PART_BYTES, seed: int = 0
@@ -117,7 +121,7 @@ def _find_splitters(
         unsettled = Counter(
             interval
             for interval, miss in zip(holding.tolist(), np.minimum(short, over).tolist())
-            if miss > allowed and _may_split(histogram.least[interval], histogram.greatest[interval], miss > unavoidable)
+            if miss > allowed and histogram.may_split(interval, even_copies=miss > unavoidable)
         )
         if not unsettled:
             nearest = holding + (over < short)
@@ -127,10 +131,6 @@ def _find_splitters(
             probes |= _probes(histogram.least[interval], histogram.greatest[interval], splitters)
 
 
-def _may_split(least: int, greatest: int, even_copies: bool) -> bool:
-    return least >> _ID_BITS < greatest >> _ID_BITS or even_copies and least < greatest
-
-
 def _probes(least: int, greatest: int, splitters: int) -> set[int]:
     """Evenly spaced keys above `least` and up to `greatest`. They fall between texts while there are several."""
     shift = _ID_BITS if least >> _ID_BITS < greatest >> _ID_BITS else 0

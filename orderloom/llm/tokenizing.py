@@ -14,7 +14,7 @@ TOKEN = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 500
-_SPACING_PROBE = " It's  two\twords,\n\n3 4 .\r\né ́e\x0bend "
+_SPACING_PROBE = " It's  two\twords,\n\n3 4 .\r\né \u0301e\x0bend "
 
 
 def load_tokenizer(vocabulary_path: str) -> Tokenizer:

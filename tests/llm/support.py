@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "Éa éa",
-    "no break here \x1c \x85",
+    "no\u00a0break\u2003here \x1c \x85",
     "\x00" * 300,
     "😀" * 200,
     "ab " * 400,

@@ -46,7 +46,7 @@ def gapless_lengths(pieces, group, place):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\x0b\x1c\x85\xa0́eΣİ'.7", "'s", "<|endoftext|>"]) | st.text())))
+@given(st.lists(st.lists(st.sampled_from([*" \n\x0b\x1c\x85\xa0\u0301eΣİ'.7", "'s", "<|endoftext|>"]) | st.text())))
 def test_encoding_equals_the_tokenizers_own(encoders, parts):
     (encoder, tokenizer), texts = encoders, ["".join(text) for text in parts]
     found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
