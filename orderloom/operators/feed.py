@@ -39,10 +39,11 @@ def entering_lines(latest: DataFrame) -> DataFrame:
 
 
 def merged_lines(clean: DataFrame, latest: DataFrame) -> DataFrame:
-    """The clean lines with the stored frame `latest` applied, and the `origin` of each."""
+    """The clean lines with the stored frame `latest` applied, and the `origin` of each, which a later merge keeps."""
     untouched = lookup_join(clean, latest.select(*LINE_KEY), LINE_KEY, "left_anti")
     entering = entering_lines(latest).withColumn("origin", F.lit("feed"))
-    return untouched.selectExpr(*CLEAN_COLUMNS, "'stored' AS origin").unionByName(entering)
+    origin = "origin" if "origin" in clean.columns else "'stored' AS origin"
+    return untouched.selectExpr(*CLEAN_COLUMNS, origin).unionByName(entering)
 
 
 def line_history(feed: DataFrame) -> DataFrame:
