@@ -4,26 +4,32 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 edges and flatten a chain of n nodes in about log n passes, where spreading labels would take n.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import BYTES_PER_VALUE, lookup_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to another with its `component`, the least node it is connected to.
 
-    `links` has two columns of non-null text. An edge always points from a `child` to a lesser `parent`.
+    `links` has two columns of non-null texts or integers. An edge always points from a `child` to a lesser `parent`.
+    What a pass stores is removed as soon as the next pass has stored its edges.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    while True:
-        edges = materialize(edges.distinct())
+    settled, node_bytes, earlier_pass = False, None, ExitStack()
+    while not settled:
+        with scratch_scope() as this_pass:
+            if node_bytes is not None:
+                edges = _small_star(_large_star(edges, node_bytes), node_bytes)
+            edges = materialize(edges.distinct())
+            earlier_pass.close()
+            earlier_pass = this_pass.pop_all()
         settled, node_bytes = _inspect(edges)
-        if settled:
-            roots = edges.select("parent", "parent").distinct()
-            return edges.union(roots).toDF("node", "component")
-        edges = _small_star(_large_star(edges, node_bytes), node_bytes)
+    return edges.union(edges.select("parent", "parent").distinct()).toDF("node", "component")
 
 
 def _large_star(edges: DataFrame, node_bytes: int) -> DataFrame:

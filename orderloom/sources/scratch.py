@@ -32,12 +32,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block when it ends, so that a stream does not pile them up."""
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove the scratch folders made within the block when it ends, so that a stream or loop does not pile them up.
+
+    To remove them later instead, take them over with `pop_all`.
+    """
     with ExitStack() as removals:
         token = _scope.set(removals)
         try:
-            yield
+            yield removals
         finally:
             _scope.reset(token)
 
