@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.feed import match_refunds, sales_and_refunds
 from orderloom.schemas import LINE_KEY
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release
 from orderloom.streaming.runner import StreamJob
 from orderloom.streaming.tables import StreamTable, upserted_table
@@ -22,7 +23,7 @@ def refund_matching(feed: DataFrame, within_hours: int = 168) -> StreamJob:
 
     def apply(release: Release, batch: DataFrame) -> None:
         arrived = _EVENTS.append(release, batch)
-        matches = match_refunds(_EVENTS.read_keys(release, arrived), within_hours)
+        matches = match_refunds(materialize(_EVENTS.read_keys(release, arrived)), within_hours)
         REFUND_MATCHES.append(release, matches.withColumn("release", F.lit(release.number)))
 
     return StreamJob("refund_matching", sales_and_refunds(feed), apply, [_EVENTS, REFUND_MATCHES])
