@@ -32,19 +32,20 @@ def revenue_cube(converted: DataFrame) -> DataFrame:
     """Lines, exact distinct customers and revenue for every subset of month, country, category and channel.
 
     `rolled_up` has a bit for each dimension left out, month being the highest. Customers cannot be added up across
-    cells, so each customer's cells are brought together first. Their sixteen roll-ups are then made distinct where
-    they are, and only counts are shuffled.
+    cells, so a customer's cells of one month, or of all months combined, are brought together first. There are few
+    of them even for the busiest customer. Their eight roll-ups are made distinct where they are, and only counts are
+    shuffled.
     """
-    dimensions = ("month", "country", "category", "channel")
+    dimensions, bits = ("month", "country", "category", "channel"), {"country": 4, "category": 2, "channel": 1}
     cells = (
         completed_lines(converted)
-        .withColumn("month", month_start("order_ts"))
+        .withColumn("month", F.explode(F.array(month_start("order_ts"), F.lit(None))))
         .groupBy("customer_id", *dimensions)
         .agg(F.count("*").alias("lines"), F.sum("amount_eur").alias("amount_eur"))
-        .repartition("customer_id")
+        .repartition("customer_id", "month")
     )
-    bits = {dimension: 1 << place for place, dimension in enumerate(reversed(dimensions))}
-    roll_ups = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions)))))).withColumns(
+    subsets = F.expr("explode(if(month IS NULL, sequence(8, 15), sequence(0, 7)))")
+    roll_ups = cells.withColumn("rolled_up", subsets).withColumns(
         {dimension: F.expr(f"if((rolled_up & {bit}) = 0, {dimension}, NULL)") for dimension, bit in bits.items()}
     )
     per_customer = roll_ups.groupBy("customer_id", "rolled_up", *dimensions).agg(
