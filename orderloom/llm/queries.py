@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import recipe
 from orderloom.llm.corpus import read_corpus_table
+from orderloom.llm.fingerprints import fingerprint
 from orderloom.llm.html_extraction import extract_pages
 from orderloom.llm.jaccard_join import jaccard_components
 from orderloom.llm.quality_classifier import ACCEPTED_SCORE, quality_score
@@ -62,6 +63,11 @@ def shard_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fingerprint of every document."""
+    return read_corpus_table(spark, input_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where every piece of every document lies in the 2048-token sequences, with a checksum of its ids."""
     return recipe.pack(spark, read_corpus_table(spark, input_dir, "documents"), input_dir).drop("ids")

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+from orderloom.llm.__main__ import main
+from orderloom.llm.corpus import read_corpus_table
 from orderloom.llm.fingerprints import fingerprint, likeness, phrase_signatures
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -51,3 +53,11 @@ def test_empty_texts_and_tables_have_no_phrases(spark):
     assert phrase_signatures(documents(spark, [(1, None), (2, "")]), shortest=1).collect() == []
     assert phrase_signatures(documents(spark, [])).collect() == []
     assert documents(spark, []).select(fingerprint("text")).collect() == []
+
+
+def test_the_command_line_writes_one_fingerprint_per_distinct_text_of_the_sample(spark, sample_dir, tmp_path):
+    main(["document_fingerprints", sample_dir, str(tmp_path / "out")])
+    sample = read_corpus_table(spark, sample_dir, "documents")
+    rows = spark.read.parquet(str(tmp_path / "out")).join(sample, "doc_id").select("text", "fingerprint").collect()
+    assert len(rows) == sample.count()
+    assert len(set(rows)) == len({row.text for row in rows}) == len({row.fingerprint for row in rows})
