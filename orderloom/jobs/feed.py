@@ -26,7 +26,7 @@ from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Release, parts_of
 
-_SALE_COLUMNS = (*LINE_KEY, "customer_id", "order_ts", "status", "country", "currency", "fx_reference_date", "line_total")
+_SALE_COLUMNS = ("customer_id", "order_ts", "status", "country", "currency", "fx_reference_date", "line_total")
 
 
 def apply_feed(release: Release, feed: DataFrame) -> None:
@@ -39,7 +39,9 @@ def apply_feed(release: Release, feed: DataFrame) -> None:
     totals.align_sums_with_rates(release)
     pending = release.read(PENDING_VERSIONS) if release.has(PENDING_VERSIONS) else None
     taking_effect, _ = run_together(
-        release.spark, lambda: _note_versions(release, keyed_rows(feed)), lambda: _set_aside(release, keyless_rows(feed))
+        release.spark,
+        lambda: _note_versions(release, keyed_rows(feed)),
+        lambda: _set_aside(release, keyless_rows(feed)),
     )
     if not release.has(CUSTOMER_TABLE) and not release.has(DAILY_TABLE):
         return
@@ -81,10 +83,10 @@ def _set_aside(release: Release, rows: DataFrame) -> None:
 
 
 def _moved_sales(clean: DataFrame, pending: DataFrame | None, versions: DataFrame) -> DataFrame:
-    """The sales that `versions` add and, with `sign` -1, those in force until now: pending ones, or else stored ones."""
+    """The sales that `versions` add and, with `sign` -1, those in force until now: pending or else stored."""
 
     def sales(lines: DataFrame) -> DataFrame:
-        return completed_lines(lines).select(*_SALE_COLUMNS)
+        return completed_lines(lines).select(*LINE_KEY, *_SALE_COLUMNS)
 
     if pending is None:
         return signed(sales(entering_lines(versions)), _with_keys_of(versions, sales(clean)))

@@ -56,7 +56,7 @@ def profile(release: Release, raw: DataFrame) -> None:
 
 
 def _sample_bound(raw: DataFrame) -> Column:
-    """Aggregate: a hash that no sampled row exceeds. Each class of hashes has a row at or below it, or it is the top."""
+    """Aggregate: a hash that no sampled row exceeds, since as many rows as the sample needs lie at or below it."""
     size, hashed = profiling.SAMPLE_SIZE, content_hash(raw.columns)
     least = (F.min(F.when(F.pmod(hashed, F.lit(size)) == number, hashed)) for number in range(size))
     return F.greatest(*(F.coalesce(value, F.lit(2**63 - 1)) for value in least))

@@ -16,6 +16,7 @@ from orderloom.schemas import LINE_KEY
 from orderloom.sources.scratch import stored
 
 _VALUED_COLUMNS = (*LINE_KEY, "country", "currency", "fx_reference_date", "line_total")
+_STEP = "CASE WHEN min(sign) > 0 THEN 'added' WHEN max(sign) < 0 THEN 'removed' ELSE 'corrected' END AS step"
 
 
 def revenue_bridge(
@@ -41,7 +42,7 @@ def revenue_bridge(
         valued(signed(entering, lookup_join(old, latest.select(*LINE_KEY), LINE_KEY, "left_semi")))
         .groupBy("country", *LINE_KEY)
         .agg(
-            F.expr("CASE min(sign) + max(sign) WHEN 2 THEN 'added' WHEN -2 THEN 'removed' ELSE 'corrected' END AS step"),
+            F.expr(_STEP),
             *(F.expr(f"sum(if(sign < 0, -{amount}, {amount})) AS {amount}") for amount in ("at_old", "at_new")),
         )
     )

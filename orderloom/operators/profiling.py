@@ -124,11 +124,11 @@ def schema_audit(table: DataFrame, declared: str) -> DataFrame:
     by_place = table.toDF(*(f"column_{place}" for place in range(len(table.columns))))
     counts = by_place.select(F.array(*map(F.count, by_place.columns))).scalar()
     found = _columns_of(table).withColumn("non_null_rows", F.element_at(counts, F.col("position")))
-    wanted = _columns_of(empty_table(table.sparkSession, declared)).selectExpr("column_name", "data_type AS wanted_type")
+    wanted = _columns_of(empty_table(table.sparkSession, declared)).selectExpr("column_name", "data_type AS wanted")
     verdict = """
         CASE WHEN data_type IS NULL THEN 'missing'
-             WHEN wanted_type IS NULL THEN 'extra'
-             WHEN data_type <> wanted_type THEN 'retyped'
+             WHEN wanted IS NULL THEN 'extra'
+             WHEN data_type <> wanted THEN 'retyped'
              ELSE 'ok'
         END AS verdict"""
     both = found.join(wanted, "column_name", "full")

@@ -32,7 +32,7 @@ def rate_spikes(rates: DataFrame, tolerance: Decimal) -> DataFrame:
 
 
 def spike_exposure(spikes: DataFrame, converted: DataFrame) -> DataFrame:
-    """Each of `rate_spikes` with the completed lines that used it: their revenue, and what the usual rate would give."""
+    """Each of `rate_spikes` with the completed lines that used it, valued at it and at the usual rate."""
     key = ["currency", "rate_date"]
     used = (
         completed_lines(converted)

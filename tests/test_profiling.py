@@ -89,7 +89,8 @@ def test_the_sample_is_the_same_for_any_order_of_the_rows_and_changes_with_the_s
 
 
 def test_the_audit_shows_what_is_stored_and_not_what_is_declared(spark, tmp_path):
-    pq.write_table(pa.table({"qty": [1, None], "SKU": ["", "a"], "a.b": [0.5, 1], "id": ["", None]}), tmp_path / "t.parquet")
+    table = pa.table({"qty": [1, None], "SKU": ["", "a"], "a.b": [0.5, 1], "id": ["", None]})
+    pq.write_table(table, tmp_path / "t.parquet")
     audit = plans.stored_schema_audit(spark, str(tmp_path), tables=["t"], declared="id string, sku string, qty string")
     assert rows_of(audit.drop("table_name")) == bag(
         ("qty", 1, "bigint", 1, "retyped"),

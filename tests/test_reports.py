@@ -18,8 +18,8 @@ def run(spark, tmp_path):
 
 
 def test_a_snapshot_of_exactly_half_the_rows_is_not_suspicious(run):
-    exports = ["aabcdefg", "abcx", "a"]
-    pages = [page(0, [order(sku=s) for s in skus], fetched_at=at(hours=n), page_size=9) for n, skus in enumerate(exports)]
+    exports = [[order(sku=sku) for sku in skus] for skus in ("aabcdefg", "abcx", "a")]
+    pages = [page(0, rows, fetched_at=at(hours=number), page_size=9) for number, rows in enumerate(exports)]
     diff = run("snapshot_diff", order_pages=pages)
     assert rows_of(diff, *diff.columns[3:]) == bag((8, 4, 1, 5, False), (4, 1, 0, 3, True))
 
@@ -40,13 +40,15 @@ def test_subtotals_count_a_customer_once_and_add_unrounded_amounts(run):
 
 
 def test_cohorts_go_by_calendar_month(run):
-    orders = [("1", "2025-12-31T23:59"), ("2", "2025-12-01T00:00"), ("1", "2026-01-01T00:00"), (None, "2025-01-01T00:00")]
+    orders = [("1", "2025-12-31T23:59"), ("2", "2025-12-01T00:00"), ("1", "2026-01-01T00:00")]
+    orders += [(None, "2025-01-01T00:00")]
     cohorts = run("cohort_revenue", orders_raw=[order(customer_id=who, order_ts=when) for who, when in orders])
     assert rows_of(cohorts) == bag((date(2025, 12, 1), 0, 2, 1.0, 20), (date(2025, 12, 1), 1, 1, 0.5, 10))
 
 
 def test_a_week_has_seven_days_and_exactly_the_threshold_is_not_crossed(run):
-    lines = [order(order_ts=f"2026-08-0{day}T10:00", unit_price=price) for day, price in ((1, "39990"), (7, "10"), (8, "1"))]
+    prices = {1: "39990", 7: "10", 8: "1"}
+    lines = [order(order_ts=f"2026-08-0{day}T10:00", unit_price=price) for day, price in prices.items()]
     days = run("country_running_revenue", orders_raw=lines)
     assert rows_of(days, "week_eur", "running_eur", "crossed") == bag(
         (39990, 39990, False), (40000, 40000, False), (11, 40001, True)

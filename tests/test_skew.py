@@ -45,7 +45,8 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_rows_without_a_match_stay_out_of_the_shuffle_whatever_the_key_types(spark, strained_spark, how):
     def joined(session):
-        return lookup_join(session.range(50_000), session.range(0, 50_000, 100).selectExpr("int(id) AS id"), ["id"], how)
+        lookup = session.range(0, 50_000, 100).selectExpr("int(id) AS id")
+        return lookup_join(session.range(50_000), lookup, ["id"], how)
 
     with rows_moved(spark) as moved:
         found = rows_of(joined(strained_spark))
