@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import changes, owners, row_sums, text_chunks, unpack
+from orderloom.llm.corpus import whole_row
 from orderloom.llm.quantile_sketch import build_sketches, merge_sketches, sketch_quantiles
 from orderloom.llm.words import in_repeated_window, split_words, stutters
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, stored
 
 FEWEST_WORDS = 10
 MOST_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
+REACH = 3.0
+SMALLEST_GROUP = 50
 
 COUNTS = (
     "n_words",
@@ -61,7 +64,7 @@ _SCOPES = """explode(array(
     named_struct('level', 2, 'lang', NULL, 'source', NULL))) AS scope"""
 
 
-def judge_documents(documents: DataFrame, *, reach: float = 3.0, smallest_group: int = 50) -> DataFrame:
+def judge_documents(documents: DataFrame, *, reach: float = REACH, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
     """One row per input row: `doc_id`, the counts of `text_counts`, `base_failed`, `kept` and `outside`.
 
     A text fails the base rules with under 10 words or over 20% of them in repeated windows, and then has no say in
@@ -70,14 +73,24 @@ def judge_documents(documents: DataFrame, *, reach: float = 3.0, smallest_group:
     A null text counts as empty. A null language or source is a group like any other. Repeated rows each count and
     get the same verdict, a value on a fence is inside, and other columns are ignored.
     """
-    counted = documents.select("doc_id", F.struct("lang", "source").alias("origin"), text_counts("text").alias("n"))
-    failed = f"n.n_words < {FEWEST_WORDS} OR 100 * n.n_repeat_words > {MOST_REPEAT_PERCENT} * n.n_words"
-    measured = materialize(counted.selectExpr("doc_id", "origin", "n.*", f"{failed} AS base_failed"))
-    fences = materialize(adaptive_fences(materialize(signal_sketches(measured)), reach, smallest_group))
-    outside = F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in SIGNALS)))
-    judged = lookup_join(measured, fences, ["origin"]).withColumn("outside", outside)
-    kept = ~F.col("base_failed") & (F.size("outside") == 0)
-    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "outside")
+    measured = materialize(_measured(documents).drop("row"))
+    judged = _judged(measured, signal_sketches(measured), reach, smallest_group)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outside")
+
+
+def drop_outliers(
+    documents: DataFrame, sketches: DataFrame, *, reach: float = REACH, smallest_group: int = SMALLEST_GROUP
+) -> DataFrame:
+    """The rows that the rules of `judge_documents` keep, with all their columns.
+
+    `sketches` is the result of `sketch_documents`, or a union of several, so a new delivery can be judged together
+    with all earlier ones without reading those again. A group that has no sketch is held to the base rules only.
+    """
+    return _judged(_measured(documents), sketches, reach, smallest_group).where("kept").select("row.*")
+
+
+def sketch_documents(documents: DataFrame) -> DataFrame:
+    return signal_sketches(_measured(documents))
 
 
 def text_counts(text: Column | str) -> Column:
@@ -124,6 +137,20 @@ def adaptive_fences(sketches: DataFrame, reach: float, smallest_group: int) -> D
     return offered.groupBy("origin").agg(F.min_by("f", "scope.level").alias("f")).select("origin", "f.*")
 
 
+def _measured(documents: DataFrame) -> DataFrame:
+    origin = F.struct("lang", "source").alias("origin")
+    counted = documents.select("doc_id", origin, text_counts("text").alias("n"), whole_row())
+    failed = f"n.n_words < {FEWEST_WORDS} OR 100 * n.n_repeat_words > {MOST_REPEAT_PERCENT} * n.n_words"
+    return counted.selectExpr("doc_id", "origin", "n.*", f"{failed} AS base_failed", "row")
+
+
+def _judged(measured: DataFrame, sketches: DataFrame, reach: float, smallest_group: int) -> DataFrame:
+    fences = materialize(adaptive_fences(stored(sketches), reach, smallest_group))
+    outside = F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in SIGNALS)))
+    judged = lookup_join(measured, fences, ["origin"]).withColumn("outside", outside)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
+
+
 def _value(name: str) -> Column:
     return F.try_divide(SIGNALS[name].count, SIGNALS[name].per)
 

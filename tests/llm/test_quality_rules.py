@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm.corpus import read_corpus_table
-from orderloom.llm.quality_rules import judge_documents
+from orderloom.llm.quality_rules import drop_outliers, judge_documents, sketch_documents
 from orderloom.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from orderloom.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -62,6 +62,14 @@ def test_thresholds_follow_the_group_and_small_groups_their_language(strained_sp
     assert {row.doc_id: row.outside for row in dropped} == dict.fromkeys([1000, 1003, 1004], ["symbols"])
 
 
+def test_a_delivery_is_filtered_together_with_the_sketches_of_earlier_ones(spark):
+    earlier = sketch_documents(documents(spark, [(seed, prose(seed, 100)) for seed in range(60)]))
+    delivery = [(100, with_symbols(0)), (101, with_symbols(1)), (102, prose(102, 100)), (103, None)]
+    delivery = with_clashing_columns(documents(spark, delivery), "kept", "origin")
+    kept = drop_outliers(delivery, earlier.union(sketch_documents(delivery)))
+    assert kept.collect() == delivery.where("doc_id = 102").collect()
+
+
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 4000), np.zeros(1000))
     rows = spark.createDataFrame(pa.table({"all": np.ones(5000), "part": np.arange(5000) // 700, "value": values}))
