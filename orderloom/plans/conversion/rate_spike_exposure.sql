@@ -10,7 +10,10 @@ WITH numbered AS (
     HAVING count(*) >= 3
 ), exposed AS (
     SELECT judged.*, count(line.currency) AS lines, coalesce(sum(eur), 0) AS revenue,
-        coalesce(sum(line_total / usual_rate), 0)::DECIMAL(30, 9) AS at_usual
+        -- DuckDB divides decimals in floating point, so the quotient is taken in integers, to 12 places.
+        coalesce(
+            sum((line_total * 10000)::HUGEINT * 1000000000000000 // (usual_rate::DECIMAL(28, 7) * 10000000)::HUGEINT), 0
+        )::DECIMAL(38, 0) * 0.000000000001 AS at_usual
     FROM judged
     LEFT JOIN eur_lines AS line
         ON line.currency = judged.currency AND line.rate_date = judged.rate_date AND status = 'completed'
