@@ -24,6 +24,7 @@ SHORTEST_PHRASE_BYTES = 12
 SKETCH_SLOTS = 128
 
 _FINGERPRINT = np.dtype([("root", ">u8"), ("slots", ">u2", SKETCH_SLOTS)])
+_ROOT_DIGITS = 2 * _FINGERPRINT["root"].itemsize
 _EMPTY_SLOT = np.iinfo(np.uint64).max
 # Four tosses reduce 64-bit names to the labels 0 to 5, between whose peaks lie ten places at most.
 _TOSSES = 4
@@ -61,14 +62,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Equal texts give 1. A null fingerprint counts as that of the empty text, which is like nothing else.
     """
+    sides = [F.coalesce(side, F.lit("00" * _FINGERPRINT.itemsize)) for side in (first, second)]
+    our_root, their_root = (F.substring(side, 1, _ROOT_DIGITS) for side in sides)
+    slots = (F.regexp_extract_all(F.substr(side, F.lit(_ROOT_DIGITS + 1)), F.lit("...."), 0) for side in sides)
+    compared = F.zip_with(*slots, lambda ours, theirs: F.when((ours != "0000") | (theirs != "0000"), ours == theirs))
 
-    def estimate(left: pa.Array, right: pa.Array) -> pa.Array:
-        ours, theirs = _decode(left), _decode(right)
-        used = (ours["slots"] | theirs["slots"]) != 0
-        agreeing = (used & (ours["slots"] == theirs["slots"])).sum(axis=1) / np.maximum(used.sum(axis=1), 1)
-        return pa.array(np.where(ours["root"] == theirs["root"], 1.0, agreeing))
+    def share_agreeing(used: Column) -> Column:
+        return F.size(F.array_remove(used, False)) / F.greatest(F.size(used), F.lit(1))
 
-    return F.arrow_udf(estimate, "double")(first, second)
+    return F.when(our_root == their_root, 1.0).otherwise(
+        F.transform(F.array(F.array_compact(compared)), share_agreeing)[0]
+    )
 
 
 def phrase_signatures(documents: DataFrame, shortest: int = 64) -> DataFrame:
@@ -160,8 +164,3 @@ def _fingerprints(texts: pa.Array) -> np.ndarray:
     found["root"] = roots
     found["slots"] = np.where(least == _EMPTY_SLOT, 0, (least >> 8) % 0xFFFF + 1).reshape(-1, SKETCH_SLOTS)
     return found
-
-
-def _decode(fingerprints: pa.Array) -> np.ndarray:
-    digits, _ = unpack(fingerprints.fill_null("00" * _FINGERPRINT.itemsize))
-    return np.frombuffer(bytes.fromhex(digits.tobytes().decode()), _FINGERPRINT)
