@@ -8,6 +8,8 @@ overlap. Bounds that follow from the sizes of the sets leave only a small part o
    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008).
 3. Rows with like prefixes form tiles of bounded size. Two tiles are multiplied only if they share a prefix column
    at a place where their sizes still allow a link.
+4. In a large group of near copies, the rows close to the group's core all link to each other. Such a clique is
+   counted without a product, and its tiles are multiplied only with tiles outside it.
 
 A tile product reports a spanning forest and a count of links per row, never the pairs. Shingles are compared by
 64-bit hashes.
@@ -27,6 +29,7 @@ from xxhash import xxh3_128_digest
 
 from orderloom.llm.arrays import ArrowColumn, bounds_of, changes, owners, row_sums, text_chunks
 from orderloom.llm.blocks import BLOCK_BYTES, KeyCounter, deal_blocks
+from orderloom.llm.cliques import clique_links, find_cliques
 from orderloom.llm.corpus import whole_row
 from orderloom.llm.words import split_words, window_hashes
 from orderloom.operators.components import connected_components
@@ -67,15 +70,11 @@ def jaccard_components(
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     rows = materialize(_incidence_rows(texts, width, ratio, block_bytes))
-    sets = materialize(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.count("home").alias("linkable"))
-        .where("copies > 1 OR linkable > 0")
-        .drop("linkable")
-    )
-    tiles = materialize(_tiles(rows, sets, tile_rows))
-    links = materialize(_tile_products(tiles, ratio))
+    sets = materialize(_sets(rows))
+    matrix = rows.where("home IS NOT NULL").drop("doc_id")
+    places = _tile_places(matrix, sets.where("home IS NOT NULL"), ratio, tile_rows)
+    products = _tile_products(materialize(_tiles(matrix, places)), ratio)
+    links = materialize(products.union(clique_links(places.where("clique IS NOT NULL"))))
     components = connected_components(links.select("node", "root").mapInArrow(_contract, "node bigint, root bigint"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = sets.join(components, "node", "left").join(counts, "node", "left")
@@ -174,36 +173,69 @@ def _matrix_row(shingles: np.ndarray, frequencies: np.ndarray, needed: int) -> t
     return int(columns[np.searchsorted(magnitudes, magnitudes[-needed])]), columns
 
 
-def _tiles(rows: DataFrame, sets: DataFrame, tile_rows: int) -> DataFrame:
-    """The rows of A by `tile`. A home with more than `tile_rows` rows, long ones counting as several, is split."""
-    linkable = rows.where("home IS NOT NULL")
-    load = F.sum(F.ceil(F.size("columns") / _ENTRIES_PER_TILE_ROW))
-    crowded = materialize(linkable.groupBy("home").agg(F.ceil(load / tile_rows).alias("parts")).where("parts > 1"))
-    distinct = linkable.dropDuplicates(["digest"]).join(sets, "digest")
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "parts")).alias("tile")
+def _sets(rows: DataFrame) -> DataFrame:
+    """The distinct sets that have copies or can link. In a set's `load`, a long row of A counts as several."""
+    return (
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.max("home").alias("home"),
+            F.max(F.ceil(F.array_size("columns") / _ENTRIES_PER_TILE_ROW)).alias("load"),
+        )
+        .where("copies > 1 OR home IS NOT NULL")
+    )
+
+
+def _tile_places(matrix: DataFrame, sets: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
+    """Add every set's `tile`, and its `clique` if it is in one. A home or clique above `tile_rows` of load is split."""
+
+    def crowded(homed: DataFrame) -> DataFrame:
+        parts = homed.groupBy("home").agg(F.ceil(F.sum("load") / tile_rows).alias("parts"))
+        return materialize(parts.where("parts > 1"))
+
+    homes = crowded(sets).select("home")
+    if homes.isEmpty():
+        return sets.withColumns({"tile": F.col("home"), "clique": F.lit(None).cast("bigint")})
+    marked = sets.join(find_cliques(matrix, homes, ratio), "digest", "left")
+    moved = materialize(marked.withColumn("home", F.nvl2("clique", F.xxhash64("clique"), "home")))
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "parts"))
+    return materialize(lookup_join(moved, crowded(moved), ["home"]).withColumn("tile", tile))
+
+
+def _tiles(matrix: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct rows of A as the `members` of each `tile`."""
+    distinct = matrix.drop("home").dropDuplicates(["digest"]).join(places, "digest")
     members = F.collect_list(F.struct("node", "copies", "n_shingles", "columns")).alias("members")
-    return lookup_join(distinct, crowded, ["home"]).groupBy(tile).agg(members)
+    return distinct.groupBy("tile", "clique").agg(members)
 
 
 def _tile_pairs(tiles: DataFrame, ratio: Fraction) -> DataFrame:
     """The off-diagonal blocks of the product that may hold a link, as (`tile`, `other`).
 
     If a column is the first that two rows share, their overlap is at most the columns left from there on. That
-    bounds the size of a partner met at this column: the row's `reach`.
+    bounds the size of a partner met at this column: the row's `reach`. Cliques are paired before their tiles
+    are, so the pairs of tiles within one are never formed.
     """
     p, q = ratio.numerator, ratio.denominator
     prefix = f"slice(columns, 1, size(columns) + 1 - int((n_shingles * {p} + {q - 1}) div {q}))"
     postings = (
-        tiles.selectExpr("tile", "inline(members)")
-        .selectExpr("tile", "n_shingles", "size(columns) AS shared", f"posexplode({prefix}) AS (place, shingle)")
-        .groupBy("shingle", "tile")
+        tiles.selectExpr("tile", "clique", "inline(members)")
+        .withColumn("shared", F.size("columns"))
+        .selectExpr("tile", "clique", "n_shingles", "shared", f"posexplode({prefix}) AS (place, shingle)")
+        .groupBy("shingle", "tile", "clique")
         .agg(
             F.min("n_shingles").alias("smallest"),
             F.expr(f"max((shared - place) * {p + q}L div {p} - n_shingles)").alias("reach"),
         )
     )
-    met = postings.join(postings.toDF("shingle", "other", "other_smallest", "other_reach"), "shingle")
-    possible = met.where("tile < other AND smallest <= other_reach AND other_smallest <= reach")
+    others = postings.toDF("shingle", "other", "other_clique", "other_smallest", "other_reach")
+    with_loose = postings.join(others.where("other_clique IS NULL"), "shingle")
+    other_cliques = others.where("other_clique IS NOT NULL").select("shingle", "other_clique").distinct()
+    across = postings.join(other_cliques, "shingle").where("clique < other_clique")
+    met = with_loose.where("clique IS NOT NULL OR tile < other").unionByName(across.join(others, other_cliques.columns))
+    possible = met.where("smallest <= other_reach AND other_smallest <= reach")
     return possible.select("tile", "other").distinct()
 
 
@@ -234,8 +266,10 @@ def _tile_products(tiles: DataFrame, ratio: Fraction) -> DataFrame:
             ]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "links"])
 
-    pairs = _tile_pairs(tiles, ratio).join(tiles, "tile").join(tiles.toDF("other", "others"), "other")
-    factors = pairs.select("members", "others").unionByName(tiles.select("members"), allowMissingColumns=True)
+    contents = tiles.select("tile", "members")
+    pairs = _tile_pairs(tiles, ratio).join(contents, "tile").join(contents.toDF("other", "others"), "other")
+    diagonal = tiles.where("clique IS NULL").select("members")
+    factors = pairs.select("members", "others").unionByName(diagonal, allowMissingColumns=True)
     return factors.mapInArrow(multiply, _LINKS).groupBy("node", "root").agg(F.sum("links").alias("links"))
 
 

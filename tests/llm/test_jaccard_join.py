@@ -2,6 +2,7 @@ from itertools import combinations
 
 import pytest
 
+from orderloom.llm import jaccard_join
 from orderloom.llm.corpus import read_corpus_table
 from orderloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -64,6 +65,30 @@ def test_threshold_is_inclusive_and_long_texts_are_read_to_the_end(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 4}
 
 
+def test_neighbouring_cliques_and_their_outliers_match_brute_force(spark):
+    words = prose("crowd", 260).split(" ")
+    originals = [" ".join(words[start : start + 200]) for start in (0, 24, 48)]
+    texts = [edited(text, member, member % 7) for text in originals for member in range(70)]
+    rows = list(enumerate(texts + texts[::9]))
+    assert result(jaccard_components(documents(spark, rows), tile_rows=8)) == brute_force(rows)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_pairing_its_tiles(spark, monkeypatch):
+    tile_pairs, found_pairs = jaccard_join._tile_pairs, []
+
+    def counted_pairs(tiles, ratio):
+        pairs = tile_pairs(tiles, ratio)
+        found_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted_pairs)
+    words, size = prose("crowd", 100).split(), 20_000
+    rows = [(n, " ".join([*words[: n % 100], f"own{n}", *words[n % 100 + 1 :]])) for n in range(size)]
+    found = jaccard_components(documents(spark, rows))
+    assert result(found.groupBy("component_id", "n_links").count()) == [(0, size - 1, size)]
+    assert found_pairs == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1)
     rows = [(3, text), (2, text), (2, text), (9, text + " more"), (None, text), (4, None), (5, None), (6, prose(2))]
