@@ -20,8 +20,3 @@ def email_address(column: str) -> Column:
 def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. `xxhash64` alone skips nulls and so confuses (null, 'a') with ('a', null)."""
     return F.expr(f"xxhash64({seed}, " + ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns) + ")")
-
-
-def bucket(columns: Sequence[str], buckets: int) -> Column:
-    """A stable bucket number from 0 to `buckets` - 1."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -5,16 +5,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.updates import upsert
+from orderloom.errors import PipelineError
 from orderloom.schemas import FETCH_KEY
 from orderloom.session import run_together
 from orderloom.sources import pages as paged
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import read_snapshot, write_snapshot
 from orderloom.sources.warehouse import Release
+from orderloom.streaming.tables import StreamTable
 
 logger = logging.getLogger(__name__)
 
+LANDED_FETCHES = StreamTable("landed_fetches", ["source_id"], fold=paged.newest_fetches)
+
+_ROW_COUNTS = "landed_rows"
+
 
 def ingest(release: Release, pages: DataFrame) -> dict:
     """Land each source's newest complete fetch in `orders_raw` and report all fetches in `fetch_outcomes`.
@@ -33,22 +38,32 @@ def ingest(release: Release, pages: DataFrame) -> dict:
 def fetches_to_land(release: Release, outcomes: DataFrame) -> DataFrame:
     """Each source's newest loaded fetch, unless that or a newer one has been landed before."""
     fetches = paged.newest_fetches(paged.loaded_fetches(outcomes))
-    if release.has("landed_fetches"):
-        landed = release.read("landed_fetches").select("source_id", F.col("fetched_at").alias("landed_at"))
-        fetches = fetches.join(landed, "source_id", "left").where("landed_at IS NULL OR landed_at < fetched_at")
-    return materialize(fetches.select(*FETCH_KEY))
+    if not release.has(LANDED_FETCHES.name):
+        return materialize(fetches)
+    landed = LANDED_FETCHES.read_keys(release, outcomes).select("source_id", F.col("fetched_at").alias("landed_at"))
+    newer = fetches.join(landed, "source_id", "left").where("landed_at IS NULL OR landed_at < fetched_at")
+    return materialize(newer.drop("landed_at"))
 
 
 def land(release: Release, pages: DataFrame, walk: DataFrame, fetches: DataFrame) -> None:
-    """Save the rows of `fetches` as a JSON snapshot, then load them from it in place of their sources' earlier rows."""
-    rows = paged.page_rows(paged.pages_read(pages, walk, fetches), *FETCH_KEY)
-    saved = read_snapshot(release.spark, save_snapshot(release, rows), rows.schema)
-    sources, part_by = fetches.select("source_id"), release.bucket(["source_id"])
-    run_together(
-        release.spark,
-        lambda: upsert(release, "orders_raw", saved, sources, part_by),
-        lambda: upsert(release, "landed_fetches", fetches, sources, part_by),
+    """Save the rows of `fetches` as a JSON snapshot, then load them from it in place of their sources' earlier rows.
+
+    The new rows are appended and the earlier ones withdrawn, so no other source is read. The table is rewritten only
+    once it holds as many withdrawn rows as current ones, which over time costs no more than the rows landed.
+    """
+    if release.has("orders_raw") and "source_id" not in release.schema("orders_raw").names:
+        raise PipelineError("orders_raw does not tell which source a row is from; land exports in a new warehouse")
+    rows = paged.page_rows(paged.pages_read(pages, walk, fetches.select(*FETCH_KEY)), *FETCH_KEY)
+    path, counts = run_together(
+        release.spark, lambda: save_snapshot(release, rows), lambda: _switch_sources(release, fetches)
     )
+    saved = read_snapshot(release.spark, path, rows.schema)
+    if counts["withdrawn"] >= counts["current"] > 0:
+        release.replace("orders_raw", saved.unionByName(release.read("orders_raw")))
+        counts["withdrawn"] = 0
+    else:
+        release.append("orders_raw", saved)
+    release.notes[_ROW_COUNTS] = counts
 
 
 def save_snapshot(release: Release, rows: DataFrame) -> str:
@@ -66,3 +81,18 @@ def restore_snapshot(release: Release, path: str) -> bool:
         return False
     release.replace("orders_raw", rows)
     return True
+
+
+def _switch_sources(release: Release, fetches: DataFrame) -> dict[str, int]:
+    """Note `fetches` as landed and withdraw those that they displace. Returns the raw table's new row counts."""
+    counts, displaced_rows = release.notes.get(_ROW_COUNTS, {"current": 0, "withdrawn": 0}), 0
+    if release.has(LANDED_FETCHES.name):
+        displaced = materialize(LANDED_FETCHES.read_keys(release, fetches))
+        if displaced_rows := _rows_of(displaced):
+            release.withdraw("orders_raw", displaced.select(*FETCH_KEY))
+    added_rows = _rows_of(LANDED_FETCHES.append(release, fetches)) - displaced_rows
+    return {"current": counts["current"] + added_rows, "withdrawn": counts["withdrawn"] + displaced_rows}
+
+
+def _rows_of(fetches: DataFrame) -> int:
+    return fetches.agg(F.sum("rows_read")).first()[0] or 0

@@ -69,8 +69,9 @@ def loaded_fetches(outcomes: DataFrame) -> DataFrame:
 
 
 def newest_fetches(fetches: DataFrame) -> DataFrame:
-    """Each source's newest of the fetches."""
-    return fetches.groupBy("source_id").agg(F.max("fetched_at").alias("fetched_at"))
+    """Each source's newest of the fetches, with its `rows_read`."""
+    newest = F.max("fetched_at").alias("fetched_at"), F.max_by("rows_read", "fetched_at").alias("rows_read")
+    return fetches.groupBy("source_id").agg(*newest)
 
 
 def pages_read(pages: DataFrame, walk: DataFrame, fetches: DataFrame) -> DataFrame:

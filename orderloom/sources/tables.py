@@ -24,13 +24,13 @@ def read_table(spark: SparkSession, location: str, table: str, spread: bool = Fa
     Pass `spread` ahead of costly work per row: files too small to give every core a split are then dealt out row by
     row. Larger inputs are never shuffled for this.
     """
-    reader, published = spark.read.schema(TABLES[table]), Snapshot(spark, location)
+    published = Snapshot(spark, location)
     if published.has(table):
-        return reader.parquet(*published.folders(table))
+        return published.read(table).to(StructType.fromDDL(TABLES[table]))
     files, path = Files(spark, location), _path(location, table)
     if not files.exists(path):
         raise MissingTable(f"{location} holds neither a published {table} nor {table}.parquet")
-    rows = reader.parquet(path)
+    rows = spark.read.schema(TABLES[table]).parquet(path)
     if spread:
         size, cores = files.size(path), spark.sparkContext.defaultParallelism
         splits, tasks = max(size // _SMALLEST_SPLIT_BYTES, 1), min(size // _SMALLEST_TASK_BYTES, cores)
@@ -45,7 +45,7 @@ def read_as_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
         raise MissingTable(f"{location} holds neither a published {table} nor {table}.parquet")
     published = Snapshot(spark, location)
     paths = published.folders(table) if published.has(table) else [_path(location, table)]
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+    return published.without_withdrawn(table, spark.read.option("mergeSchema", True).parquet(*paths))
 
 
 def stream_table(spark: SparkSession, location: str, table: str, files_per_batch: int = 1000) -> DataFrame:

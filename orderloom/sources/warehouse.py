@@ -12,7 +12,7 @@ readers of an earlier release are not disturbed and a stopped job leaves only un
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentRelease, MissingTable
-from orderloom.functions.keys import bucket
+from orderloom.operators.joins import lookup_join
 from orderloom.search import count_present
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-BUCKETS_SETTING = "spark.orderloom.buckets"
-
 _PART = "part"
 _SALTS_PER_PART = 8
 
@@ -53,6 +51,9 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self._tables and self._tables[table]["schema"] is not None
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its parts, for this or any other reader."""
         if not self.has(table):
@@ -61,7 +62,14 @@ class Snapshot:
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
-        return self._read_folders(table, self.folders(table, parts))
+        return self.without_withdrawn(table, self._read_folders(table, self.folders(table, parts)))
+
+    def without_withdrawn(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` from a table's folders, less those whose keys are listed in `<table>_withdrawn`."""
+        if not self.has(_withdrawn(table)):
+            return rows
+        keys = self.read(_withdrawn(table))
+        return lookup_join(rows, keys, keys.columns, "left_anti").select(*rows.columns)
 
     def unused_folders(self) -> list[str]:
         """Folders of the tables that this release does not use: superseded, or left by a stopped or running job."""
@@ -74,7 +82,7 @@ class Snapshot:
         return [f"{self._root}/{name}" for name in names]
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"])).parquet(*folders)
+        return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self._root}/_releases/{number:010d}.json"
@@ -90,7 +98,9 @@ class Release(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, part_by: Column | None = None, **options: str) -> DataFrame:
         """Replace a whole table and return it as stored. `options` are for the Parquet writer."""
-        return self._stage(table, rows, part_by, kept=[], **options)
+        stored = self._stage(table, rows, part_by, kept=[], **options)
+        self.drop(_withdrawn(table))
+        return stored
 
     def replace_parts(self, table: str, rows: DataFrame, part_by: Column, parts: Collection[str]) -> None:
         """Replace the named parts of a table; one for which `rows` holds nothing disappears."""
@@ -100,20 +110,20 @@ class Release(Snapshot):
         """Add rows to a table, creating it if absent, and return the added rows as stored."""
         return self._stage(table, rows, None, kept=self._stored(table), **options)
 
+    def withdraw(self, table: str, keys: DataFrame) -> None:
+        """Hide a table's rows that match `keys`, without rewriting it, until the table is next replaced."""
+        self.append(_withdrawn(table), keys)
+
     def drop(self, table: str) -> None:
         """Leave a table out of this release, if it has it. Earlier releases can still read it."""
         if self.has(table):
             self._tables[table] = {"schema": None, "folders": []}
+            self.drop(_withdrawn(table))
 
     def new_folder(self, kind: str) -> str:
         """An unused path in the warehouse for files that are not a table."""
         return f"{self._root}/{kind}/{uuid4().hex}"
 
-    def bucket(self, columns: Sequence[str]) -> Column:
-        """A `part_by` that hashes the columns. The number of buckets is fixed when a warehouse first uses them."""
-        wanted = self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism))
-        return bucket(columns, self.notes.setdefault("buckets", int(wanted)))
-
     def report(self, step: str, **facts: Any) -> dict[str, Any]:
         """Log a step's control figures and publish them among the notes."""
         logger.info("%s: %s", step, facts)
@@ -167,9 +177,13 @@ class Warehouse:
 
 
 def parts_of(rows: DataFrame, part_by: Column) -> set[str]:
-    """The parts that `rows` fall into. `part_by` must be a bucket number or a calendar period, so that they are few."""
+    """The parts that `rows` fall into. `part_by` must be a calendar period, so that they are few."""
     return {row[0] for row in rows.select(part_by.cast("string")).distinct().collect()}
 
 
+def _withdrawn(table: str) -> str:
+    return f"{table}_withdrawn"
+
+
 def _part_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]

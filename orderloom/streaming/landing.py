@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.ingest import fetches_to_land, land
+from orderloom.jobs.ingest import LANDED_FETCHES, fetches_to_land, land
 from orderloom.operators.cleaning import clean_lines, rejected_lines
 from orderloom.schemas import FETCH_KEY
 from orderloom.session import run_together
@@ -19,14 +19,15 @@ REJECTED_LINES = StreamTable("feed_lines_rejected")
 
 _SUMMARIES = StreamTable("page_summaries", ["source_id"])
 _PAGES = StreamTable("received_pages", FETCH_KEY)
+_RAW_ORDERS = StreamTable("orders_raw")
 
 
 def ingest_pages(pages: DataFrame) -> StreamJob:
     """Keep `orders_raw` at each source's newest complete fetch, and `SOURCE_STATUS` at what each has delivered.
 
     Pages wait in `received_pages` until their fetch is complete. Completeness is read from `page_summaries`, so a
-    body is parsed once on arrival and once more only if it is landed. Landing rewrites the source's bucket of
-    `orders_raw`, so a warehouse with many sources needs many buckets.
+    body is parsed once on arrival and once more only if it is landed. Landing appends to `orders_raw` and
+    withdraws the source's earlier export.
     """
 
     def apply(release: Release, batch: DataFrame) -> None:
@@ -42,7 +43,7 @@ def ingest_pages(pages: DataFrame) -> StreamJob:
         if not release.has("orders_raw") or not fetches.isEmpty():
             land(release, _PAGES.read_keys(release, fetches), walk, fetches)
 
-    return StreamJob("ingest_pages", pages, apply, [_SUMMARIES, _PAGES, SOURCE_STATUS])
+    return StreamJob("ingest_pages", pages, apply, [_SUMMARIES, _PAGES, SOURCE_STATUS, LANDED_FETCHES, _RAW_ORDERS])
 
 
 def clean_orders(feed: DataFrame) -> StreamJob:

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.orderloom.buckets": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

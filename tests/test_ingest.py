@@ -1,7 +1,7 @@
 """Landing exports, snapshots and paged endpoints."""
 
-import io
 import gzip
+import io
 import json
 from pathlib import Path
 from urllib.error import HTTPError
@@ -9,13 +9,14 @@ from urllib.error import HTTPError
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from orderloom.errors import PageError
+from orderloom.errors import PageError, PipelineError
 from orderloom.jobs.ingest import ingest, restore_snapshot
 from orderloom.plans import operations
 from orderloom.search import count_present
 from orderloom.sources import endpoint
 from orderloom.sources.endpoint import HttpTransport, fetch_pages, fetched_rows, page_ranges
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_as_stored, read_table
+from orderloom.sources.warehouse import Warehouse
 from tests.support import at, bag, frame, order, page, rows_of
 
 
@@ -37,6 +38,30 @@ def test_a_source_changes_only_with_a_newer_complete_fetch(spark, warehouse):
     )
 
 
+def test_displaced_exports_are_hidden_and_dropped_once_they_are_half_the_table(spark, strained_spark, warehouse):
+    def land(hour, *sources):
+        pages = [page(0, [order(sku=f"hour {hour}")], source, at(hours=hour)) for source in sources]
+        with warehouse.release() as release:
+            ingest(release, frame(spark, "order_pages", pages))
+        return spark.read.parquet(*release.folders("orders_raw")).count()
+
+    assert [land(1, 0, 1, 2), land(2, 0)] == [3, 4]
+    readers = (
+        Warehouse(strained_spark, warehouse.root).read("orders_raw"),
+        read_table(spark, warehouse.root, "orders_raw"),
+        read_as_stored(spark, warehouse.root, "orders_raw"),
+    )
+    assert [rows_of(raw, "sku") for raw in readers] == [bag(("hour 2",), ("hour 1",), ("hour 1",))] * 3
+    assert land(3, 0, 1) == 3 and not warehouse.latest().has("orders_raw_withdrawn")
+    assert rows_of(warehouse.read("orders_raw"), "source_id", "sku") == bag((0, "hour 3"), (1, "hour 3"), (2, "hour 1"))
+
+
+def test_exports_are_not_landed_beside_rows_of_unknown_source(spark, warehouse):
+    with pytest.raises(PipelineError, match="which source"), warehouse.release() as release:
+        release.replace("orders_raw", frame(spark, "orders_raw", [order()]))
+        ingest(release, frame(spark, "order_pages", [page(0, [order()])]))
+
+
 def test_a_snapshot_may_be_one_json_array_and_an_empty_or_damaged_one_changes_nothing(warehouse, tmp_path):
     def restore(name, text):
         (tmp_path / name).write_text(text)

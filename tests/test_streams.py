@@ -164,6 +164,18 @@ def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path
     assert moved["read"] < 40 * 150 and moved["written"] < 40 * 10 and moved["shuffled"] < 40 * 10
 
 
+def test_landing_a_small_export_leaves_the_other_sources_unread(spark, tmp_path):
+    history = [page(0, [order(sku="old")] * 30, source, page_size=100) for source in range(2000)]
+    inputs, output = write_tables(tmp_path / "in", order_pages=history), str(tmp_path / "out")
+    PLANS["stream_ingest_pages"](spark, inputs, output)
+    add_file(inputs, "order_pages", [page(0, [order(sku="new")] * 40, 7, at(hours=1), page_size=100)])
+    with rows_moved(spark) as moved:
+        PLANS["stream_ingest_pages"](spark, inputs, output)
+    assert moved["read"] < 1000 and moved["written"] < 40 * 4 and moved["shuffled"] < 40 * 4
+    counts = Warehouse(spark, output).read("orders_raw").groupBy("sku").count()
+    assert rows_of(counts) == bag(("old", 60_000 - 30), ("new", 40))
+
+
 def test_a_refund_matches_a_sale_of_exactly_168_hours_before_that_is_stored_later(spark, tmp_path):
     refunds = [feed_row(1, at(hours=168), status="refunded"), feed_row(2, at(hours=168, seconds=1), status="refunded")]
     inputs = write_tables(tmp_path / "in", order_feed=[*refunds, feed_row(3, at(), status="refunded")])
