@@ -95,7 +95,7 @@ def _article_around(elements: Sequence[Element], element: np.ndarray, sizes: np.
     That is an article with the headline and some of the content, which replies may well outweigh. Failing that, it
     is the innermost element around most of the content that is called an article or else has the headline.
     """
-    tags, has_headline = np.array([block.tag for block in elements]), _holds(elements, "h1")
+    tags, has_headline = np.array([block.kind for block in elements]), _holds(elements, "h1")
     held = _held(elements, element, sizes)
     if (headed := held * (has_headline & (tags == "article"))).any():
         return int(headed.argmax())
@@ -105,8 +105,8 @@ def _article_around(elements: Sequence[Element], element: np.ndarray, sizes: np.
     return None
 
 
-def _holds(elements: Sequence[Element], tag: str) -> np.ndarray:
-    return _subtree_sums(elements, [block.tag == tag for block in elements]) > 0
+def _holds(elements: Sequence[Element], kind: str) -> np.ndarray:
+    return _subtree_sums(elements, [block.kind == kind for block in elements]) > 0
 
 
 def _held(elements: Sequence[Element], element: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -30,20 +30,27 @@ _ENDED_BY = {
 # Elements, and words in a block's class, id or role, by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup social "
+    "sponsor sponsored subscribe widget".split()
 )
+# First words of names that say what an element has or is about, as in `has-sidebar`, and not what it is.
+_DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """A block element. Elements are numbered in page order, so a `parent` has a smaller number than its children."""
+    """A block element. Elements are numbered in page order, so a `parent` has a smaller number than its children.
+
+    Its `kind` is its tag, unless its role makes it an article or the main part.
+    """
 
     tag: str
+    kind: str
     parent: int
     container: int
     in_article: bool = False
@@ -59,34 +66,58 @@ class Line(NamedTuple):
     element: int
 
 
+class _Stretch:
+    """The inside of an inline element, which is true while it lasts. One left open ends with the block around it."""
+
+    def __init__(self):
+        self._tag, self._open = None, {}
+
+    def __bool__(self) -> bool:
+        return self._tag is not None
+
+    def start(self, tag: str) -> None:
+        if self._tag is None:
+            self._tag, self._open = tag, {}
+        self._open[tag] = self._open.get(tag, 0) + 1
+
+    def end(self, tag: str, ends_block: bool) -> bool:
+        """Take an end tag and tell whether it lies within the stretch."""
+        if self._open.get(tag):
+            self._open[tag] -= 1
+            self._tag = self._tag if self._open[self._tag] else None
+            return True
+        self._tag = None if ends_block else self._tag
+        return not ends_block
+
+
 class LineReader(HTMLParser):
     """Collects `lines` and `elements`. It builds no tree of nodes and accepts any nesting, sound or not."""
 
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self.elements = [Element("page", 0, 0)]
+        self.elements = [Element("page", "page", 0, 0)]
         self._current, self._open = 0, Counter()
-        self._unseen_tag, self._unseen_depth, self._in_link = None, 0, False
-        self._parts, self._link_chars, self._tags = [], 0, 0
+        self._unseen, self._inline_furniture, self._in_link = _Stretch(), _Stretch(), False
+        self._parts, self._own_parts, self._link_chars, self._tags = [], [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
-        elif tag in _BLOCKS:
+        if self._unseen:
+            self._unseen.start(tag)
+        elif _is_block(tag):
             self._end_line()
             if tag not in _VOID:
                 self._open_block(tag, dict(attrs))
-        elif tag in _UNSEEN or attrs and tag not in _VOID and _is_hidden(dict(attrs)):
-            self._unseen_tag, self._unseen_depth = tag, 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+        elif tag not in _VOID:
+            self._open_inline(tag, dict(attrs))
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
-        elif tag in _BLOCKS:
+        if self._unseen and self._unseen.end(tag, ends_block=self._open[tag] > 0):
+            return
+        if self._inline_furniture:
+            self._inline_furniture.end(tag, ends_block=self._open[tag] > 0)
+        if _is_block(tag):
             self._end_line()
             self._in_link = False
             while self._open[tag] and self._close_block() != tag:
@@ -95,9 +126,15 @@ class LineReader(HTMLParser):
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+        if self._unseen:
+            return
+        self._parts.append(data)
+        if self._inline_furniture:
+            return
+        if self._in_link:
+            self._link_chars += len(data.strip())
+        else:
+            self._own_parts.append(data)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read `<![...>` as browsers do, as a comment. Some Python versions raise on names they do not know."""
@@ -108,28 +145,44 @@ class LineReader(HTMLParser):
         self._end_line()
 
     def _end_line(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, min(self._link_chars, len(text)), max(self._tags, 1), self._current))
-                self._tags = 0
-            self._parts, self._link_chars = [], 0
+        """A line of nothing but inline furniture is left out, and one of links and separators is all link."""
+        if not self._parts:
+            return
+        own = "".join(self._own_parts).strip()
+        if own or self._link_chars:
+            text = " ".join("".join(self._parts).split())
+            only_links = self._link_chars and not any(map(str.isalnum, own))
+            link_chars = len(text) if only_links else min(self._link_chars, len(text))
+            self.lines.append(Line(text, link_chars, max(self._tags, 1), self._current))
+            self._tags = 0
+        self._parts, self._own_parts, self._link_chars = [], [], 0
+
+    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        if tag in _UNSEEN or _is_hidden(attributes):
+            self._unseen.start(tag)
+        elif self._inline_furniture or _name_words(tag, attributes) & _FURNITURE_WORDS and not self._open["pre"]:
+            self._inline_furniture.start(tag)
+        elif tag == "a":
+            self._in_link = "href" in attributes
 
     def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
         while (current := self.elements[self._current]).tag == "p" or current.tag in _ENDED_BY.get(tag, ()):
             self._close_block()
-        number, words = len(self.elements), _name_words(attributes)
+        number, words = len(self.elements), _name_words(tag, attributes)
+        kind = role if (role := attributes.get("role")) in ("article", "main") else tag
         is_page_header = (tag == "header" or "header" in words) and not current.in_article
         is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or _is_hidden(attributes)
         self.elements.append(
             Element(
                 tag,
+                kind,
                 parent=self._current,
                 container=number if tag in _CONTAINERS else current.container,
-                in_article=current.in_article or tag in ("article", "main"),
-                is_furniture=(is_marked or is_page_header) and tag not in ("html", "body", "main"),
+                in_article=current.in_article or kind in ("article", "main"),
+                is_furniture=(is_marked or is_page_header) and kind not in ("html", "body", "main"),
             )
         )
-        self._current = number
+        self._current, self._inline_furniture = number, _Stretch()
         self._open[tag] += 1
 
     def _close_block(self) -> str:
@@ -139,9 +192,21 @@ class LineReader(HTMLParser):
         return closed.tag
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = [value for name, value in attributes.items() if value and name in ("class", "id", "role")]
-    return {word.lower() for value in names for word in _NAME_WORDS.findall(value)}
+def _is_block(tag: str) -> bool:
+    """Whether a tag starts a new line. A custom element does if it is named as furniture, like `cookie-banner`."""
+    return tag in _BLOCKS or "-" in tag and not _FURNITURE_WORDS.isdisjoint(_name_words(tag, {}))
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words by which an element says what it is. A heading's id only repeats its text."""
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = [name for key, value in attributes.items() if value and key in naming for name in value.split()]
+    found = set()
+    for name in [tag, *names] if "-" in tag else names:
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if _DESCRIBING_WORDS.isdisjoint(words[:1]):
+            found.update(words)
+    return found
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

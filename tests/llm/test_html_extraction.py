@@ -31,6 +31,12 @@ LAYOUTS = {
     "interrupted": "<article>"
     + STORY.replace("<h2>", f'<div class="ad">{NOISE}</div><form><label>Mail<button>Go</button></form><h2>')
     + f'<p><a href="/next">Read another story</a></p>{MENU}<div hidden>{C}</div></article>',
+    "described": f'<article class="post tag-social has-comments">{STORY}</article>'
+    f'<div class="comments">{f"<p>{NOISE}</p>" * 4}</div>',
+    "comment list": f'<div><div>{STORY}</div><ol class="commentlist">{f"<li><p>{NOISE}</p>" * 4}</ol></div>',
+    "inline adverts": f'<article>{STORY}<ins class="adsbygoogle">{C}</ins> <span class="ad"><b>{NOISE}</b></span>',
+    "custom element": f"<article>{STORY}<cookie-banner><p>{NOISE}</p></cookie-banner></article>",
+    "anchored heading": "<article>" + STORY.replace("<h2>", '<h2 id="related-work">'),
     "bare": STORY,
 }
 
@@ -41,6 +47,27 @@ def test_layouts(layout):
     assert article_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "unclosed", ["<span hidden>x", "<button><div>Go</div>", "<select><option>a", "<svg><path/>", '<span class="ad">x']
+)
+def test_an_element_left_open_ends_with_the_block_around_it(unclosed):
+    assert article_text(f"<div>{unclosed}</div><article>{STORY}</article>") == STORY_TEXT
+
+
+def test_a_role_marks_the_article_as_its_tag_would():
+    page = f'<div><div role="article">{STORY}</div><div>{f"<div><p>{NOISE}</p></div>" * 4}</div></div>'
+    assert article_text(page) == STORY_TEXT
+
+
+def test_marked_words_stay_within_a_sentence_and_within_code():
+    page = f'<article><p>{A} <span class="social">too</span></p><pre><span class="comment"># why</span></pre></article>'
+    assert article_text(page) == f"{A} too\n# why"
+
+
+def test_a_row_of_links_is_no_article():
+    assert article_text('<div><a href="/">Home</a> | <a href="/about">About</a></div>') == ""
+
+
 def test_ratios_alone_find_the_article():
     page = f"<div>Welcome</div>{MENU}<div>{A}</div><div>Yes.</div><div>{B}</div>{MENU}<div>Open on all weekdays</div>"
     assert article_text(page) == f"{A}\nYes.\n{B}"
