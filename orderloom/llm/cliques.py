@@ -1,4 +1,4 @@
-"""Large groups of near copies whose links follow from sizes alone, so that no two of them are compared.
+"""Settling large groups of near copies in one pass, without comparing their members in pairs.
 
 The *core* of a crowd of sets is the c columns that most of them have. If two sets lack m and n of those, they share
 at least c - m - n columns. At a threshold of p / q they link if p + q times their overlap is at least p times the sum
@@ -8,11 +8,14 @@ of their sizes. That is certain if each of them, with size s, meets its own half
 
 So the sets that meet it form a clique, which one pass over them finds. Any core gives true links; a poor one only
 leaves more sets to be compared.
+
+Where only components matter, a *star* serves as well as a clique and reaches twice as far: all the sets that link to
+the one nearest the core.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup_join
@@ -26,15 +29,22 @@ def find_cliques(rows: DataFrame, crowded_homes: DataFrame, ratio: Fraction) ->
     copy that has lost its group's home column lives in another, so a set is tried against two cores: that of its own
     home, and that of the largest crowd whose core has its home.
     """
-    cores = materialize(_cores(lookup_join(rows.select("home", "columns"), crowded_homes, ["home"], "left_semi")))
-    largest = F.max_by("clique", F.struct("crowd", "clique")).alias("clique")
-    holders = cores.select(F.explode("core").alias("home"), "clique", "crowd").groupBy("home").agg(largest)
-    offers = materialize(holders.union(cores.select("clique", "clique")).distinct())
-    tried = lookup_join(lookup_join(rows, offers, ["home"], "inner"), cores, ["clique"], "inner")
+    cores = _cores(lookup_join(rows, crowded_homes, ["home"], "left_semi"))
     p, q, core_size = ratio.numerator, ratio.denominator, F.size("core").cast("bigint")
-    lacking = core_size - F.size(F.array_intersect("columns", "core"))
-    is_close = 2 * ((p + q) * lacking + p * F.col("n_shingles")) <= (p + q) * core_size
-    return tried.where(is_close).groupBy("digest").agg(largest)
+    lacking = core_size - _overlap("core")
+    return _gather(rows, cores, 2 * ((p + q) * lacking + p * F.col("n_shingles")) <= (p + q) * core_size)
+
+
+def find_stars(rows: DataFrame, crowded_homes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Like `find_cliques`, but the sets of one `clique` are only known to be connected, through their hub."""
+    members = lookup_join(rows, crowded_homes, ["home"], "left_semi")
+    cores = _cores(members)
+    distance = F.col("n_shingles") - 2 * _overlap("core")
+    nearest = F.min_by(F.struct("columns", "n_shingles"), F.struct(distance, "digest")).alias("hub")
+    hubs = lookup_join(members.withColumnRenamed("home", "clique"), cores, ["clique"]).groupBy("clique").agg(nearest)
+    p, q = ratio.numerator, ratio.denominator
+    links_to_hub = (p + q) * _overlap("hub.columns") >= p * (F.col("n_shingles") + F.col("hub.n_shingles"))
+    return _gather(rows, materialize(cores.join(hubs, "clique")), links_to_hub)
 
 
 def clique_links(members: DataFrame) -> DataFrame:
@@ -49,4 +59,18 @@ def _cores(rows: DataFrame) -> DataFrame:
     votes = materialize(rows.select("home", F.explode("columns").alias("column")).groupBy("home", "column").count())
     crowds = votes.where("home = column").select("home", F.col("count").alias("crowd"))
     elected = lookup_join(votes, crowds, ["home"]).where("2 * count > crowd")
-    return elected.groupBy(F.col("home").alias("clique"), "crowd").agg(F.collect_list("column").alias("core"))
+    cores = elected.groupBy(F.col("home").alias("clique"), "crowd").agg(F.collect_list("column").alias("core"))
+    return materialize(cores)
+
+
+def _gather(rows: DataFrame, cores: DataFrame, belongs: Column) -> DataFrame:
+    """Try every set against at most two of the stored `cores`, and give it the largest crowd to which it `belongs`."""
+    largest = F.max_by("clique", F.struct("crowd", "clique")).alias("clique")
+    holders = cores.select(F.explode("core").alias("home"), "clique", "crowd").groupBy("home").agg(largest)
+    offers = materialize(holders.union(cores.select("clique", "clique")).distinct())
+    tried = lookup_join(lookup_join(rows, offers, ["home"], "inner"), cores, ["clique"], "inner")
+    return tried.where(belongs).groupBy("digest").agg(largest)
+
+
+def _overlap(other: str) -> Column:
+    return F.size(F.array_intersect("columns", other)).cast("bigint")

@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from orderloom.llm.arrays import ArrowColumn, bounds_of, changes, owners, row_sums, text_chunks
 from orderloom.llm.blocks import BLOCK_BYTES, KeyCounter, deal_blocks
-from orderloom.llm.cliques import clique_links, find_cliques
+from orderloom.llm.cliques import clique_links, find_cliques, find_stars
 from orderloom.llm.corpus import whole_row
 from orderloom.llm.words import split_words, window_hashes
 from orderloom.operators.components import connected_components
@@ -52,6 +52,7 @@ def jaccard_components(
     *,
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
@@ -59,7 +60,8 @@ def jaccard_components(
 
     A document's set is its distinct runs of `width` words, with A-Z lower-cased; fewer words make one shingle. Two
     documents link if their Jaccard similarity is `threshold` or more. `component_id` is the least id reachable by
-    links, and `n_links` counts the other rows that a row links to, copies included.
+    links, and `n_links` counts the other rows that a row links to, copies included. Without `count_links`, the last
+    column is `is_linked` instead; the components are the same, and a large group of near copies costs far less.
 
     A null or blank text has no shingles and no links. A row without an id has no links and a null component.
     Repeated rows link to each other, and different texts that share an id may be taken for one document. Other
@@ -72,17 +74,18 @@ def jaccard_components(
     rows = materialize(_incidence_rows(texts, width, ratio, block_bytes))
     sets = materialize(_sets(rows))
     matrix = rows.where("home IS NOT NULL").drop("doc_id")
-    places = _tile_places(matrix, sets.where("home IS NOT NULL"), ratio, tile_rows)
+    places = _tile_places(matrix, sets.where("home IS NOT NULL"), ratio, tile_rows, count_links)
     products = _tile_products(materialize(_tiles(matrix, places)), ratio)
     links = materialize(products.union(clique_links(places.where("clique IS NOT NULL"))))
     components = connected_components(links.select("node", "root").mapInArrow(_contract, "node bigint, root bigint"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = sets.join(components, "node", "left").join(counts, "node", "left")
+    n_links = "coalesce(copies - 1, 0) + coalesce(links, 0)"
     return lookup_join(rows.select("doc_id", "n_shingles", "digest"), materialize(classes), ["digest"]).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, node, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        f"{n_links} AS n_links" if count_links else f"{n_links} > 0 AS is_linked",
     )
 
 
@@ -91,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Rows that link to nothing all stay, which includes those without words or without an id.
     """
-    linked = jaccard_components(documents, **options).where("n_links > 0")
+    linked = jaccard_components(documents, count_links=False, **options).where("is_linked")
     fates = linked.groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("leading_rows"))
     rows = documents.select(F.col("doc_id").cast("bigint"), whole_row())
     marked = lookup_join(rows, materialize(fates.where("leading_rows <> 1")), ["doc_id"])
@@ -188,7 +191,7 @@ def _sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _tile_places(matrix: DataFrame, sets: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
+def _tile_places(matrix: DataFrame, sets: DataFrame, ratio: Fraction, tile_rows: int, count_links: bool) -> DataFrame:
     """Add every set's `tile`, and its `clique` if it is in one. A home or clique above `tile_rows` of load is split."""
 
     def crowded(homed: DataFrame) -> DataFrame:
@@ -198,7 +201,8 @@ def _tile_places(matrix: DataFrame, sets: DataFrame, ratio: Fraction, tile_rows:
     homes = crowded(sets).select("home")
     if homes.isEmpty():
         return sets.withColumns({"tile": F.col("home"), "clique": F.lit(None).cast("bigint")})
-    marked = sets.join(find_cliques(matrix, homes, ratio), "digest", "left")
+    find = find_cliques if count_links else find_stars
+    marked = sets.join(find(matrix, homes, ratio), "digest", "left")
     moved = materialize(marked.withColumn("home", F.nvl2("clique", F.xxhash64("clique"), "home")))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "parts"))
     return materialize(lookup_join(moved, crowded(moved), ["home"]).withColumn("tile", tile))

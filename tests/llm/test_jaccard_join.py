@@ -38,6 +38,20 @@ def result(frame):
     return sorted(map(tuple, frame.collect()))
 
 
+@pytest.fixture
+def found_pairs(monkeypatch):
+    """The number of pairs of tiles that each join multiplies."""
+    tile_pairs, counts = jaccard_join._tile_pairs, []
+
+    def counted_pairs(tiles, ratio):
+        pairs = tile_pairs(tiles, ratio)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted_pairs)
+    return counts
+
+
 def test_matches_brute_force(spark):
     assert result(jaccard_components(documents(spark, families()))) == brute_force(families())
 
@@ -65,23 +79,17 @@ def test_threshold_is_inclusive_and_long_texts_are_read_to_the_end(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 4}
 
 
-def test_neighbouring_cliques_and_their_outliers_match_brute_force(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_neighbouring_crowds_and_their_outliers_match_brute_force(spark, count_links):
     words = prose("crowd", 260).split(" ")
     originals = [" ".join(words[start : start + 200]) for start in (0, 24, 48)]
     texts = [edited(text, member, member % 7) for text in originals for member in range(70)]
     rows = list(enumerate(texts + texts[::9]))
-    assert result(jaccard_components(documents(spark, rows), tile_rows=8)) == brute_force(rows)
-
+    expected = [(*row, links if count_links else links > 0) for *row, links in brute_force(rows)]
+    assert result(jaccard_components(documents(spark, rows), count_links=count_links, tile_rows=8)) == expected
 
-def test_a_large_group_of_near_copies_is_counted_without_pairing_its_tiles(spark, monkeypatch):
-    tile_pairs, found_pairs = jaccard_join._tile_pairs, []
 
-    def counted_pairs(tiles, ratio):
-        pairs = tile_pairs(tiles, ratio)
-        found_pairs.append(pairs.count())
-        return pairs
-
-    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted_pairs)
+def test_a_large_group_of_near_copies_is_counted_without_pairing_its_tiles(spark, found_pairs):
     words, size = prose("crowd", 100).split(), 20_000
     rows = [(n, " ".join([*words[: n % 100], f"own{n}", *words[n % 100 + 1 :]])) for n in range(size)]
     found = jaccard_components(documents(spark, rows))
@@ -89,6 +97,13 @@ def test_a_large_group_of_near_copies_is_counted_without_pairing_its_tiles(spark
     assert found_pairs == [0]
 
 
+def test_copies_that_link_mostly_through_their_original_are_dropped_without_pairing_tiles(spark, found_pairs):
+    original = " ".join(prose("crowd", 100).split())
+    rows = [(0, original), *((member, edited(original, member, 2)) for member in range(1, 10_000))]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    assert found_pairs == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1)
     rows = [(3, text), (2, text), (2, text), (9, text + " more"), (None, text), (4, None), (5, None), (6, prose(2))]
