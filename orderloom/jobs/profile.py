@@ -1,5 +1,6 @@
 """The whole data-quality investigation of the raw orders in one run."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +20,33 @@ def profile(release: Release, raw: DataFrame) -> None:
     """Write the eleven `profile_*` reports, from five passes over the raw orders.
 
     Four passes run side by side: value counts, row measures, repeated keys and dependencies. The fifth picks out the
-    few rows that the remaining reports show, so only those are shuffled whole.
+    few rows that the remaining reports show, so only those are shuffled whole. A report starts as soon as the passes
+    that it needs have ended.
     """
+    run_together(
+        release.spark,
+        lambda: _row_reports(release, raw),
+        lambda: _value_reports(release, raw),
+        lambda: release.replace("profile_conflicts", profiling.dependency_conflicts(raw)),
+    )
+
+
+def _value_reports(release: Release, raw: DataFrame) -> None:
+    summary = materialize(profiling.value_summary(raw))
+    _write_together(
+        release,
+        profile_columns=lambda: profiling.column_profile(raw, summary),
+        profile_values=lambda: profiling.listed_values(summary, profiling.CATEGORICAL_COLUMNS),
+        profile_malformed_values=lambda: profiling.listed_values(summary, profiling.EXPECTED_PATTERNS),
+    )
+
+
+def _row_reports(release: Release, raw: DataFrame) -> None:
     line = F.struct(*LINE_KEY).alias("line")
-    summary, measures, repeated, _ = run_together(
+    measures, repeated = run_together(
         release.spark,
-        lambda: materialize(profiling.value_summary(raw)),
         lambda: materialize(profiling.measure_rows(raw, _sample_bound(raw).alias("sample_bound"))),
         lambda: materialize(profiling.repeated_keys(raw, LINE_KEY).select(line, "group_rows")),
-        lambda: release.replace("profile_conflicts", profiling.dependency_conflicts(raw)),
     )
     is_shown = (
         F.col("group_rows").isNotNull()
@@ -36,19 +55,19 @@ def profile(release: Release, raw: DataFrame) -> None:
         | (content_hash(raw.columns) <= measures.first().sample_bound)
     )
     shown = materialize(lookup_join(raw.select("*", line), repeated, ["line"]).where(is_shown).select(*raw.columns))
-    reports = {
-        "profile_counts": lambda: profiling.quality_counts(measures, repeated),
-        "profile_ranges": lambda: profiling.numeric_ranges(measures),
-        "profile_columns": lambda: profiling.column_profile(raw, summary),
-        "profile_values": lambda: profiling.listed_values(summary, profiling.CATEGORICAL_COLUMNS),
-        "profile_malformed_values": lambda: profiling.listed_values(summary, profiling.EXPECTED_PATTERNS),
-        "profile_sample": lambda: profiling.sample_rows(shown),
-        "profile_duplicate_keys": lambda: profiling.duplicate_key_rows(shown),
-        "profile_exact_duplicates": lambda: profiling.exact_duplicates(shown),
-        "profile_hygiene": lambda: profiling.categorical_hygiene(shown),
-        "profile_price_outliers": lambda: profiling.price_outliers(shown),
-    }
+    _write_together(
+        release,
+        profile_duplicate_keys=lambda: profiling.duplicate_key_rows(shown),
+        profile_exact_duplicates=lambda: profiling.exact_duplicates(shown),
+        profile_counts=lambda: profiling.quality_counts(measures, repeated),
+        profile_ranges=lambda: profiling.numeric_ranges(measures),
+        profile_sample=lambda: profiling.sample_rows(shown),
+        profile_hygiene=lambda: profiling.categorical_hygiene(shown),
+        profile_price_outliers=lambda: profiling.price_outliers(shown),
+    )
+
 
+def _write_together(release: Release, **reports: Callable[[], DataFrame]) -> None:
     def write(table: str) -> None:
         release.replace(table, reports[table]())
 
