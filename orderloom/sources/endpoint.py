@@ -32,6 +32,7 @@ Transport = Callable[[int, int], tuple[int, str]]
 
 _RANGE_NOT_SATISFIABLE = 416
 _IMPOSSIBLY_MANY_ROWS = 2**48
+_ORDERS_PER_ROW_GROUP = 16_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ def fetch_pages(
             F.lit(page_size).alias("page_size"),
             "http_status",
             "body",
-        )
+        ),
+        **_page_layout(page_size),
     )
     misfits = summarise_pages(pages).where(f"objects IS DISTINCT FROM if(page_no < {full_pages}, page_size, {rest})")
     if page := misfits.orderBy("page_no").first():
@@ -121,6 +123,19 @@ def page_ranges(pages: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _page_layout(page_size: int) -> dict[str, str]:
+    """Parquet options under which a task holds a few bodies at a time, however many it writes or reads.
+
+    A reader decodes thousands of values at once, but never more than a row group. A writer that keeps statistics
+    holds the least and greatest body of every row group until it closes the file.
+    """
+    return {
+        "parquet.block.row.count.limit": str(max(_ORDERS_PER_ROW_GROUP // page_size, 1)),
+        "parquet.column.statistics.enabled#body": "false",
+        "compression": "zstd",
+    }
+
+
 def _has_row(transport: Transport, row: int) -> bool:
     status, body = transport(row, row)
     try:

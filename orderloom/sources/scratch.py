@@ -45,15 +45,15 @@ def scratch_scope() -> Iterator[ExitStack]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the stored result.
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute a frame once and continue from the stored result. `options` are for the Parquet writer.
 
     Parquet is used rather than `checkpoint()` because it is several times smaller, lets later steps read single
     columns, and gives the planner the true size.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

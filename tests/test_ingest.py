@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -156,3 +157,12 @@ def test_the_end_of_a_sequence_is_found_in_few_probes():
         probes = []
         assert count_present(lambda number: probes.append(number) or number < size) == size
         assert len(probes) <= 2 * size.bit_length() + 1
+
+
+def test_one_reader_stores_a_long_export_a_few_pages_at_a_time(spark):
+    pages = fetch_pages(spark, export_of(40_500, most_per_page=1000), readers=1)
+    files = [pq.read_metadata(path.removeprefix("file:")) for path in pages.inputFiles()]
+    groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    assert [group.num_rows for group in groups] == [16, 16, 9]
+    assert not any(group.column(pages.columns.index("body")).is_stats_set for group in groups)
+    assert rows_of(fetched_rows(pages), "row_no") == bag(*((number,) for number in range(1, 40_501)))
