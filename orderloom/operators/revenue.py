@@ -9,7 +9,9 @@ from orderloom.defaults import COMPLETED, REFUNDED, REVENUE_CATEGORIES, REVENUE_
 from orderloom.functions.keys import present
 from orderloom.functions.money import eur_total, exceeds, to_cents
 from orderloom.functions.times import month_start
+from orderloom.operators.grouping import gather
 from orderloom.operators.totals import completed_lines, revenue_lines, spend_lines
+from orderloom.sources.scratch import materialize
 
 
 def order_totals(converted: DataFrame) -> DataFrame:
@@ -34,18 +36,18 @@ def revenue_cube(converted: DataFrame) -> DataFrame:
     `rolled_up` has a bit for each dimension left out, month being the highest. Customers cannot be added up across
     cells, so a customer's cells of one month, or of all months combined, are brought together first. There are few
     of them even for the busiest customer. Their eight roll-ups are made distinct where they are, and only counts are
-    shuffled.
+    shuffled. The cells are stored and counted first, so that the tasks can be sized for the roll-ups.
     """
     dimensions, bits = ("month", "country", "category", "channel"), {"country": 4, "category": 2, "channel": 1}
-    cells = (
+    cells = materialize(
         completed_lines(converted)
         .withColumn("month", F.explode(F.array(month_start("order_ts"), F.lit(None))))
         .groupBy("customer_id", *dimensions)
         .agg(F.count("*").alias("lines"), F.sum("amount_eur").alias("amount_eur"))
-        .repartition("customer_id", "month")
     )
+    gathered = gather(cells, ["customer_id", "month"], cells.count() * 2 ** len(bits))
     subsets = F.expr("explode(if(month IS NULL, sequence(8, 15), sequence(0, 7)))")
-    roll_ups = cells.withColumn("rolled_up", subsets).withColumns(
+    roll_ups = gathered.withColumn("rolled_up", subsets).withColumns(
         {dimension: F.expr(f"if((rolled_up & {bit}) = 0, {dimension}, NULL)") for dimension, bit in bits.items()}
     )
     per_customer = roll_ups.groupBy("customer_id", "rolled_up", *dimensions).agg(

@@ -162,9 +162,9 @@ def physical_plan(result) -> str:
 
 
 @contextmanager
-def rows_moved(spark):
-    """Counts, from Spark's event log, the rows that the block's tasks `read`, `shuffled` and `written`."""
-    java, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+def _logged_events(spark):
+    """A list that holds Spark's event log of the block once that has ended."""
+    java, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
         log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -174,16 +174,43 @@ def rows_moved(spark):
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
-            yield moved
+            yield events
         finally:
             context.listenerBus().waitUntilEmpty(60_000)
             context.removeSparkListener(log)
             log.stop()
-        for line in (Path(folder) / "events").read_text().splitlines():
-            if task := json.loads(line).get("Task Metrics"):
-                moved["read"] += task["Input Metrics"]["Records Read"]
-                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
-                moved["written"] += task["Output Metrics"]["Records Written"]
+        events += map(json.loads, (Path(folder) / "events").read_text().splitlines())
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts, from Spark's event log, the rows that the block's tasks `read`, `shuffled` and `written`."""
+    moved = Counter()
+    with _logged_events(spark) as events:
+        yield moved
+    for event in events:
+        if task := event.get("Task Metrics"):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]
+
+
+@contextmanager
+def largest_task(spark):
+    """Finds the most `groups` in one hash aggregate of a task of the block, and the most shuffled rows `received`."""
+    most = Counter()
+    with _logged_events(spark) as events:
+        yield most
+    steps, counters = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
+    while steps:
+        step = steps.pop()
+        steps += step["children"]
+        if step["nodeName"] == "HashAggregate":
+            counters |= {each["accumulatorId"] for each in step["metrics"] if each["name"] == "number of output rows"}
+    for event in events:
+        if task := event.get("Task Metrics"):
+            groups = [int(each["Update"]) for each in event["Task Info"]["Accumulables"] if each["ID"] in counters]
+            most |= Counter(groups=max(groups, default=0), received=task["Shuffle Read Metrics"]["Total Records Read"])
 
 
 class Stop(Exception):
