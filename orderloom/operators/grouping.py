@@ -5,16 +5,23 @@ task then holds all its input in a hash table, at ten times that size or more. H
 many tasks as their number calls for, so a larger table takes more tasks and not larger ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.keys import content_hash
 
 TASK_ROWS_SETTING = "spark.orderloom.rowsPerTask"
+COPIES = "_copies"
 
 _TASK_ROWS = 200_000
 # Fewer rows than this are not worth a task of their own, even if a core is idle.
 _SMALLEST_TASK_ROWS = 5000
+# A row is busy if its copies alone would fill this many tasks. The sample then holds about `_BUSY_HITS` of them.
+_BUSY_TASKS = 2
+_BUSY_HITS = 50
 
 
 def gather(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -24,5 +31,32 @@ def gather(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(max(ceil(size / _task_rows(spark)), cores, 1), *keys)
 
 
+def count_copies(rows: DataFrame, form: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The distinct rows with their number of `COPIES`, nulls being equal. `rows` should be cheap to read repeatedly.
+
+    `form` brings them into the form in which they are compared. It must work row by row and keep `COPIES`.
+    """
+    size = rows.count()
+    formed = form(_with_busy_rows_merged(rows, size))
+    columns = [column for column in formed.columns if column != COPIES]
+    return gather(formed, columns, size).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
+
+
+def _with_busy_rows_merged(rows: DataFrame, size: int) -> DataFrame:
+    """Add `COPIES`: 1, except that the copies of a busy row are added up where they lie instead of flooding one task.
+
+    The sample only steers where copies are added up; the totals do not depend on it.
+    """
+    single, busy_copies = rows.withColumn(COPIES, F.lit(1)), _BUSY_TASKS * _task_rows(rows.sparkSession)
+    if size <= busy_copies:
+        return single
+    key = content_hash(rows.columns)
+    hits = rows.sample(min(_BUSY_HITS / busy_copies, 1.0), seed=0).groupBy(key).count()
+    if not (busy := [hashed for hashed, _ in hits.where(F.col("count") >= _BUSY_HITS).collect()]):
+        return single
+    merged = rows.where(key.isin(busy)).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    return single.where(~key.isin(busy)).unionByName(merged)
+
+
 def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS)

@@ -1,10 +1,10 @@
 """Getting orders in: paged exports and snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.jobs import ingest
 from orderloom.operators import exports
+from orderloom.operators.grouping import COPIES, count_copies
 from orderloom.schemas import ORDER_COLUMNS, RAW_ORDERS
 from orderloom.sources import pages
 from orderloom.sources.tables import empty_table, read_table
@@ -30,7 +30,7 @@ def snapshot_replay(spark: SparkSession, input_dir: str, output_dir: str | None
         path = ingest.save_snapshot(release, read_table(spark, input_dir, "orders_raw"))
         has_rows = ingest.restore_snapshot(release, path)
     restored = release.read("orders_raw") if has_rows else empty_table(spark, RAW_ORDERS)
-    return restored.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+    return count_copies(restored.select(*ORDER_COLUMNS)).withColumnRenamed(COPIES, "copies")
 
 
 def snapshot_diff(spark: SparkSession, input_dir: str, *, min_ratio: float = 0.5) -> DataFrame:

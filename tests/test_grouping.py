@@ -1,12 +1,19 @@
 """A task groups only its share of the rows, however few of them repeat and however they are laid out in files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.cli import PLANS
+from orderloom.operators.grouping import count_copies
+from tests.awkward import awkward_tables
 from tests.support import bag, largest_task, order, rows_of, write_tables
 
 TASK_ROWS = 2000
 
+PLANS_OVER_DISTINCT_LINES = [
+    "snapshot_replay",
+]
+
 
 @pytest.fixture(scope="module")
 def cramped_spark(spark):
@@ -15,9 +22,37 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def distinct_dir(tmp_path_factory):
+    lines = [order(order_id=f"o{number}") for number in range(6 * TASK_ROWS)]
+    return write_tables(tmp_path_factory.mktemp("distinct"), **{**awkward_tables(), "orders_raw": lines})
+
+
 def test_the_cube_spreads_the_roll_ups_of_many_customers(cramped_spark, tmp_path):
     inputs = write_tables(tmp_path, orders_raw=[order(customer_id=f"{number}") for number in range(1000)])
     with largest_task(cramped_spark) as most:
         cube = rows_of(PLANS["revenue_cube"](cramped_spark, inputs), "rolled_up", "lines", "customers", "revenue_eur")
     assert cube == bag(*((subset, 1000, 1000, 10_000) for subset in range(16)))
     assert 0 < most["groups"] < 1.5 * TASK_ROWS
+
+
+def test_the_copies_of_a_busy_row_are_counted_without_meeting_in_one_task(cramped_spark):
+    values = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 7000 END AS a", "if(id % 3 = 1, 'x', NULL) AS b"
+    rows = cramped_spark.range(30_000, numPartitions=10).selectExpr(*values)
+    with largest_task(cramped_spark) as most:
+        counted = rows_of(count_copies(rows))
+    assert counted == rows_of(rows.groupBy("a", "b").count())
+    assert 0 < most["received"] < 1.5 * TASK_ROWS
+
+
+def test_busy_and_rare_spellings_of_one_row_are_added_up(cramped_spark):
+    rows = cramped_spark.range(10_000).selectExpr("if(id < 3, 'A', 'a') AS text")
+    counted = count_copies(rows, lambda texts: texts.withColumn("text", F.lower("text")))
+    assert rows_of(counted) == bag(("a", 10_000))
+
+
+@pytest.mark.parametrize("name", PLANS_OVER_DISTINCT_LINES)
+def test_no_task_holds_all_distinct_lines_of_a_file(cramped_spark, distinct_dir, name):
+    with largest_task(cramped_spark) as most:
+        PLANS[name](cramped_spark, distinct_dir).toArrow()
+    assert 0 < most["groups"] < 1.5 * TASK_ROWS
