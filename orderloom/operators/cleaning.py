@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.defaults import REFUNDED, SENTINEL_PRICES, TEST_STATUS, UNKNOWN_CATEGORY
 from orderloom.errors import UnreadableValue
 from orderloom.functions.parsing import parse_date, parse_order_time, parse_price, parse_quantity, time_shape
+from orderloom.operators.grouping import COPIES, count_copies
 from orderloom.schemas import ORDER_COLUMNS
 
 _PARSERS = {
@@ -143,8 +144,8 @@ def rule_overlap(raw: DataFrame) -> DataFrame:
         "bad_time": "timestamp",
     }
     flags = [f"({KEEP_RULES[rule]}) IS NOT TRUE AS {flag}" for flag, rule in rules.items()]
-    lines = typed_lines(with_typed_values(raw), *flags).groupBy(*rules, *ORDER_COLUMNS).count()
-    return lines.groupBy(*rules).agg(F.sum("count").alias("raw_rows"), F.count("*").alias("distinct_lines"))
+    lines = count_copies(raw.select(*ORDER_COLUMNS), lambda rows: typed_lines(with_typed_values(rows), *flags, COPIES))
+    return lines.groupBy(*rules).agg(F.sum(COPIES).alias("raw_rows"), F.count("*").alias("distinct_lines"))
 
 
 def time_spellings(raw: DataFrame) -> DataFrame:
