@@ -81,8 +81,14 @@ def valid_lines(raw: DataFrame, *extra: str) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame, *extra: str) -> DataFrame:
-    """The distinct valid lines with their total. Lines are compared after typing, so 10.0 equals 10.00."""
-    return with_line_total(valid_lines(raw, *extra).distinct())
+    """The distinct valid lines with their total. Lines are compared after typing, so 10.0 equals 10.00.
+
+    A batch is counted first to size the shuffle. A stream keeps the partitions of its state store.
+    """
+    if raw.isStreaming:
+        return with_line_total(valid_lines(raw, *extra).distinct())
+    lines = count_copies(raw.select(*ORDER_COLUMNS, *extra), lambda rows: valid_lines(rows, *extra, COPIES))
+    return with_line_total(lines.drop(COPIES))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ TASK_ROWS = 2000
 PLANS_OVER_DISTINCT_LINES = [
     "snapshot_replay",
     "cleaning_rule_overlap",
+    "clean_audit",
 ]
 
 
