@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import content_hash
 from orderloom.functions.parsing import parse_price
 from orderloom.operators import profiling
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, possible_matches
 from orderloom.schemas import LINE_KEY
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
@@ -48,13 +48,15 @@ def _row_reports(release: Release, raw: DataFrame) -> None:
         lambda: materialize(profiling.measure_rows(raw, _sample_bound(raw).alias("sample_bound"))),
         lambda: materialize(profiling.repeated_keys(raw, LINE_KEY).select(line, "group_rows")),
     )
-    is_shown = (
-        F.col("group_rows").isNotNull()
-        | profiling.is_untidy()
+    stands_out = (
+        profiling.is_untidy()
         | (parse_price("unit_price", "double") > profiling.OUTLIER_PRICE)
         | (content_hash(raw.columns) <= measures.first().sample_bound)
     )
-    shown = materialize(lookup_join(raw.select("*", line), repeated, ["line"]).where(is_shown).select(*raw.columns))
+    # The repeated keys may be too many to broadcast, and the join would then shuffle every raw row.
+    candidates = possible_matches(raw.select("*", line), repeated, ["line"], also=stands_out)
+    is_shown = F.col("group_rows").isNotNull() | stands_out
+    shown = materialize(lookup_join(candidates, repeated, ["line"]).where(is_shown).select(*raw.columns))
     _write_together(
         release,
         profile_duplicate_keys=lambda: profiling.duplicate_key_rows(shown),

@@ -44,6 +44,12 @@ def lookup_join(
     return joined.unionByName(screened.where("NOT _may_match").drop("_may_match")) if how == "left_anti" else joined
 
 
+def possible_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str], also: Column) -> DataFrame:
+    """Without shuffling `rows`: those with a key of the stored frame `lookup` or meeting `also`, and a few others."""
+    screened = _screened(rows, lookup, on, measured_bytes(lookup))
+    return screened.where(F.col("_may_match") | also).select(*rows.columns)
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """About how much memory the rows take. File sizes would not do: Parquet may compress them fifty times."""
     variable = (StringType, ArrayType, MapType, StructType)

@@ -80,6 +80,15 @@ def test_the_profile_reads_the_raw_orders_five_times(spark, tmp_path):
     assert moved["read"] // 10_000 == 5
 
 
+def test_keys_too_many_to_broadcast_do_not_make_the_profile_shuffle_every_row(spark, strained_spark, tmp_path):
+    inputs = write_tables(tmp_path, orders_raw=[order(order_id=f"o{number % 9950}") for number in range(10_000)])
+    with rows_moved(spark) as broadcast:
+        expected = rows_of(plans.profile_raw_orders(spark, inputs))
+    with rows_moved(strained_spark) as joined:
+        assert rows_of(plans.profile_raw_orders(strained_spark, inputs)) == expected
+    assert joined["shuffled"] - broadcast["shuffled"] < 2000
+
+
 def test_the_sample_is_the_same_for_any_order_of_the_rows_and_changes_with_the_seed(spark, tmp_path):
     rows = [order(order_id=f"o{number}") for number in range(200)]
     folders = [write_tables(tmp_path / f"{step}", orders_raw=rows[::step]) for step in (1, -1)]
