@@ -7,11 +7,13 @@ many tasks as their number calls for, so a larger table takes more tasks and not
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import content_hash
+from orderloom.sources.files import Files
 
 TASK_ROWS_SETTING = "spark.orderloom.rowsPerTask"
 COPIES = "_copies"
@@ -28,7 +30,7 @@ def gather(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Bring equal `keys` together, in enough tasks for grouping `size` rows by them without another shuffle."""
     spark = rows.sparkSession
     cores = min(size // _SMALLEST_TASK_ROWS, spark.sparkContext.defaultParallelism)
-    return rows.repartition(max(ceil(size / _task_rows(spark)), cores, 1), *keys)
+    return rows.repartition(max(ceil(size / _task_rows(spark)), cores, 2), *keys)
 
 
 def count_copies(rows: DataFrame, form: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -36,7 +38,7 @@ def count_copies(rows: DataFrame, form: Callable[[DataFrame], DataFrame] = lambd
 
     `form` brings them into the form in which they are compared. It must work row by row and keep `COPIES`.
     """
-    size = rows.count()
+    size = _size(rows)
     formed = form(_with_busy_rows_merged(rows, size))
     columns = [column for column in formed.columns if column != COPIES]
     return gather(formed, columns, size).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
@@ -58,5 +60,15 @@ def _with_busy_rows_merged(rows: DataFrame, size: int) -> DataFrame:
     return single.where(~key.isin(busy)).unionByName(merged)
 
 
+def _size(rows: DataFrame) -> int:
+    """The number of rows. Files too small to fill a task with distinct rows are not read: a byte stands for a row."""
+    spark, size = rows.sparkSession, 0
+    for path in map(unquote, rows.inputFiles()):
+        size += Files(spark, path).size(path)
+        if size > _task_rows(spark):
+            return rows.count()
+    return size or rows.count()
+
+
 def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS)

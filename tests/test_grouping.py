@@ -14,6 +14,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "snapshot_replay",
     "cleaning_rule_overlap",
     "clean_audit",
+    "clean_orders",
 ]
 
 
