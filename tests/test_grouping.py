@@ -16,6 +16,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "clean_audit",
     "clean_orders",
     "customer_spend_eur",
+    "daily_refresh",
 ]
 
 
