@@ -17,6 +17,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "clean_orders",
     "customer_spend_eur",
     "daily_refresh",
+    "incremental_customer_spend",
 ]
 
 
