@@ -18,6 +18,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "customer_spend_eur",
     "daily_refresh",
     "incremental_customer_spend",
+    "merge_order_feed",
 ]
 
 
