@@ -19,6 +19,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "daily_refresh",
     "incremental_customer_spend",
     "merge_order_feed",
+    "recover_missing_customers",
 ]
 
 
