@@ -20,6 +20,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "incremental_customer_spend",
     "merge_order_feed",
     "recover_missing_customers",
+    "refresh_catch_up",
 ]
 
 
