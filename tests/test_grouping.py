@@ -21,6 +21,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "merge_order_feed",
     "recover_missing_customers",
     "refresh_catch_up",
+    "refund_risk_scores",
 ]
 
 
