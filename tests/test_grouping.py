@@ -22,6 +22,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "recover_missing_customers",
     "refresh_catch_up",
     "refund_risk_scores",
+    "restate_daily_revenue",
 ]
 
 
