@@ -23,6 +23,7 @@ PLANS_OVER_DISTINCT_LINES = [
     "refresh_catch_up",
     "refund_risk_scores",
     "restate_daily_revenue",
+    "approx_rolling_customers",
 ]
 
 
