@@ -1,19 +1,27 @@
 """Token ids of many texts, with a `tokenizers` vocabulary."""
 
-from collections.abc import Iterator
-from itertools import batched, islice, pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from orderloom.llm.arrays import ArrowColumn, bounds_of, pack, text_chunks, unpack
 from orderloom.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
 
+# Latin, Greek and Cyrillic letters that NFC leaves alone and that have a single letter as their lower case.
+PLAIN_LETTERS = "".join(
+    filter(str.isalpha, map(chr, [*range(0x130), *range(0x131, 0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)]))
+)
+
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 500
+_BATCH_BYTES = 32 << 20
+_MARKS = ".,;:!?"
 _SPACING_PROBE = " It's  two\twords,\n\n3 4 .\r\né \u0301e\x0bend "
 
 
@@ -27,34 +35,90 @@ def load_tokenizer(vocabulary_path: str) -> Tokenizer:
 class TextEncoder:
     """Encodes whole texts, adding no special tokens.
 
-    A tokenizer that discards white space gives a word the same ids wherever it stands. Its words are encoded once
-    and a fixed number of them remembered in `known`, which is several times faster than encoding the running text.
+    A tokenizer that discards white space gives a word the same ids wherever it stands. The distinct words of a batch
+    of texts are then encoded once, which is several times faster than encoding the running text. A fixed number of
+    them are remembered for later batches in `known`, which starts empty and may be passed on to another encoder.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, pa.Array]):
         self._tokenizer, self._known = tokenizer, known
+        if not known:
+            known.update(words=pa.array([], pa.string()), ids=pa.array([], pa.large_binary()))
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._ignores_spacing = by_word == self._ids(_SPACING_PROBE)
 
     def encode(self, texts: ArrowColumn) -> Iterator[np.ndarray]:
         """The ids of every text; none for null."""
-        for chunk in text_chunks(texts):
+        for batch in text_chunks(texts, _BATCH_BYTES):
             if self._ignores_spacing:
-                words = split_words(chunk)
-                ids, word_bounds = unpack(self._encode_words(words.vocabulary).take(words.ids), TOKEN)
-                yield from (ids[first:end] for first, end in pairwise(word_bounds[words.bounds].tolist()))
+                yield from self._encode_by_word(batch)
             else:
-                yield from (np.array(self._ids(text), TOKEN) for text in chunk.to_pylist())
+                yield from (np.array(self._ids(text.as_py()), TOKEN) for text in batch)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found, fresh = list(map(self._known.get, words)), {}
-        for unknown in batched((word for word, ids in zip(words, found) if ids is None), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(unknown))
-            fresh.update(zip(unknown, pack(np.array(encoded.ids, TOKEN), bounds_of(lengths)).to_numpy(False)))
-        self._known.update(islice(fresh.items(), _CACHED_WORDS - len(self._known)))
-        return pa.array([fresh[word] if ids is None else ids for word, ids in zip(words, found)], pa.large_binary())
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        chunks = [split_words(chunk) for chunk in text_chunks(texts)]
+        encoded, places = self._look_up([words.vocabulary.cast(pa.string()) for words in chunks])
+        for words, place in zip(chunks, places):
+            ids, word_bounds = unpack(encoded.take(place).take(words.ids), TOKEN)
+            yield from (ids[first:end] for first, end in pairwise(word_bounds[words.bounds].tolist()))
+
+    def _look_up(self, vocabularies: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+        """The ids of all known and new words, and for each vocabulary the places of its words among them."""
+        parts = [self._known["words"], *vocabularies]
+        # Words are numbered as they first appear, so the known ones keep their places and the new ones follow.
+        numbered = pa.concat_arrays(parts).dictionary_encode()
+        fresh = self._encode_words(numbered.dictionary[len(parts[0]) :])
+        ids = pa.concat_arrays([self._known["ids"], fresh.cast(pa.large_binary())])
+        self._known.update(words=numbered.dictionary[:_CACHED_WORDS], ids=ids[:_CACHED_WORDS])
+        return ids, np.split(numbered.indices.to_numpy(), np.cumsum([len(part) for part in parts]))[1:-1]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of every word. Normalising and splitting one costs more than its merges, so plain words skip both.
+
+        A plain word is made of `PLAIN_LETTERS`, with at most one punctuation mark after them.
+        """
+        if not _splits_into_letter_runs(self._tokenizer):
+            return _once_each(self._pipeline_ids, words)
+        endings = pc.utf8_ltrim(words, PLAIN_LETTERS)
+        is_plain = pc.is_in(endings, pa.array(["", *_MARKS]))
+        runs = _once_each(self._model_ids, pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""))
+        rests = _once_each(self._pipeline_ids, pc.if_else(is_plain, endings, words))
+        return pc.binary_join_element_wise(runs, rests, b"")
+
+    def _pipeline_ids(self, words: list[str]) -> pa.Array:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return pack(np.array(encoded.ids, TOKEN), bounds_of(lengths))
+
+    def _model_ids(self, runs: list[str]) -> pa.Array:
+        tokenize, as_bytes = self._tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
+        ids, bounds = [], [0]
+        for run in runs:
+            ids += [token.id for token in tokenize(run if run.isascii() else as_bytes(run))]
+            bounds.append(len(ids))
+        return pack(np.array(ids, TOKEN), np.array(bounds))
+
+
+def _once_each(encode: Callable[[list[str]], pa.Array], words: pa.Array) -> pa.Array:
+    """The ids of every word, from calls to `encode` with the distinct ones."""
+    numbered, parts = words.dictionary_encode(), [pa.array([], pa.binary())]
+    for first in range(0, len(numbered.dictionary), _WORDS_PER_CALL):
+        parts.append(encode(numbered.dictionary[first : first + _WORDS_PER_CALL].to_numpy(False).tolist()))
+    return pa.concat_arrays(parts).take(numbered.indices)
+
+
+def _splits_into_letter_runs(tokenizer: Tokenizer) -> bool:
+    """Whether it is set up exactly as CLIP's, which hands every run of letters to the model whole and in lower case."""
+    pieces = Regex(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    splitting = [pre_tokenizers.Split(pieces, "removed", invert=True), to_bytes]
+    normalising = [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    return (
+        isinstance(tokenizer.model, models.BPE)
+        and repr(tokenizer.normalizer) == repr(normalizers.Sequence(normalising))
+        and repr(tokenizer.pre_tokenizer) == repr(pre_tokenizers.Sequence(splitting))
+        and all("<" in token.content for token in tokenizer.get_added_tokens_decoder().values())
+    )

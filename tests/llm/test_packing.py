@@ -1,21 +1,23 @@
 import os
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from orderloom.llm.corpus import read_corpus_table
 from orderloom.llm.packing import OpenWindows, Piece, pack_documents, pack_windows, training_sequences
 from orderloom.llm.queries import packed_pieces
 from orderloom.llm.recipe import vocabulary_path
-from orderloom.llm.tokenizing import TextEncoder, load_tokenizer
+from orderloom.llm.tokenizing import PLAIN_LETTERS, TextEncoder, load_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -31,6 +33,13 @@ def encoders(request):
     return TextEncoder(load_tokenizer(path), {}), Tokenizer.from_file(path)
 
 
+@pytest.fixture
+def watched_tokenizer():
+    """The tokenizer as an executor receives it, recording the calls to it."""
+    own = pickle.loads(pickle.dumps(load_tokenizer(vocabulary_path())))
+    return Mock(wraps=own, model=own.model, normalizer=own.normalizer, pre_tokenizer=own.pre_tokenizer)
+
+
 def piece_of(size):
     return Piece(0, 0, size, 0, np.zeros(size))
 
@@ -53,6 +62,46 @@ def test_encoding_equals_the_tokenizers_own(encoders, parts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_plain_letter_and_ending_keeps_its_ids(encoders):
+    # Words made up for the test.
+    encoder, tokenizer = encoders
+    endings = ["", *".,;:!?", "..", ".a", "'s", "7", "\u0301", "İ", "<|endoftext|>"]
+    texts = [f"{letter}{end} {letter}aB{letter * 2}{end} {end}" for letter in PLAIN_LETTERS for end in endings]
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.large_string()))]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["ardv"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("a", "o")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+)
+def test_plain_words_follow_a_tokenizer_with_other_rules(change):
+    tokenizer, text = load_tokenizer(vocabulary_path()), "Aardvark, café and buffalo."
+    change(tokenizer)
+    [found] = TextEncoder(tokenizer, {}).encode(pa.array([text]))
+    assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_go_straight_to_the_model(watched_tokenizer, ids_of):
+    text = "Aardvark, café and R2D2."
+    [found] = TextEncoder(watched_tokenizer, {}).encode(pa.array([text]))
+    assert found.tolist() == ids_of(text)[:-1].tolist()
+    assert [word for word in text.split() if word in str(watched_tokenizer.encode.mock_calls)] == ["R2D2."]
+
+
+def test_a_block_encodes_a_word_once_even_if_it_cannot_be_remembered(monkeypatch, watched_tokenizer, ids_of):
+    monkeypatch.setattr("orderloom.llm.tokenizing._CACHED_WORDS", 2)
+    text, known = "1aardvark 2buffalo 3capercaillie " * 1000, {}
+    for _ in range(2):
+        found = [ids.tobytes() for ids in TextEncoder(watched_tokenizer, known).encode(pa.array([text] * 120))]
+        assert found == [ids_of(text)[:-1].tobytes()] * 120
+    assert [str(watched_tokenizer.encode.mock_calls).count(word) for word in ("aardvark", "capercaillie")] == [1, 2]
+
+
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_every_placement_minimises_the_sum_of_squares(sizes):
     windows = OpenWindows(12)
